@@ -13,8 +13,11 @@ def data_dir():
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", shuffle_partitions=4, app="wrenchbay-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="wrenchbay-test-ckpt-"))
+    session = build_session(
+        "local[4]",
+        shuffle_partitions=4,
+        app="wrenchbay-tests",
+        checkpoint_dir=tempfile.mkdtemp(prefix="wrenchbay-test-ckpt-"),
+    )
     yield session
     session.stop()

@@ -86,10 +86,24 @@ def _blocked_keys(tables: Tables, table: str) -> DataFrame | None:
 class Merge:
     table: DataFrame
     skipped: DataFrame
-
-
-def merge_changes(tables: Tables, change_log: DataFrame, table: str, as_of: dt.datetime | None = None) -> Merge:
-    """The table after applying its logged changes, and the changes skipped (with reason)."""
+    removed: DataFrame  # (row_key, removed_at): keys deleted and when
+
+
+def merge_changes(
+    tables: Tables,
+    change_log: DataFrame,
+    table: str,
+    as_of: dt.datetime | None = None,
+    delete_gate: DataFrame | None = None,
+) -> Merge:
+    """The table after applying its logged changes, and the changes skipped (with reason).
+
+    By default a key referred to by any child row can never be deleted.
+    `delete_gate` (row_key, clear_at, never) replaces that rule when child
+    rows are themselves removed over time: a delete takes effect only after
+    `clear_at`, the moment the last referring row was removed, and never if
+    some referring row stays.
+    """
     spec = TABLES[table]
     editable = editable_columns(table)
     base = tables[table]
@@ -97,10 +111,18 @@ def merge_changes(tables: Tables, change_log: DataFrame, table: str, as_of: dt.d
     existing = base.select(F.col(spec.key).alias("row_key"))
     known = changes.join(existing, "row_key", "left_semi")
 
-    blocked = _blocked_keys(tables, table)
     deletes = known.filter(F.col("op") == "delete")
-    if blocked is not None:
-        deletes = deletes.join(blocked, "row_key", "left_anti")
+    if delete_gate is None:
+        blocked = _blocked_keys(tables, table)
+        if blocked is not None:
+            deletes = deletes.join(blocked, "row_key", "left_anti")
+    else:
+        blocked = delete_gate.filter(F.col("never")).select("row_key")
+        gate = delete_gate.select("row_key", "clear_at", "never")
+        deletes = deletes.join(gate, "row_key", "left").filter(
+            F.col("never").isNull()
+            | (~F.col("never") & (F.struct(*_ORDER) > F.col("clear_at")))
+        ).drop("clear_at", "never")
     removed = deletes.groupBy("row_key").agg(F.min(F.struct(*_ORDER)).alias("removed_at"))
 
     updates = known.filter((F.col("op") == "update") & F.col("column_name").isin(*editable))
@@ -111,7 +133,7 @@ def merge_changes(tables: Tables, change_log: DataFrame, table: str, as_of: dt.d
         ]
     )
     merged = _apply_latest(base, removed, latest, spec, editable)
-    return Merge(merged, _skipped(changes, existing, blocked, removed, editable))
+    return Merge(merged, _skipped(changes, existing, blocked, removed, editable), removed)
 
 
 def _apply_latest(base: DataFrame, removed: DataFrame, latest: DataFrame, spec, editable) -> DataFrame:
@@ -163,4 +185,32 @@ def service_status_as_of(tables: Tables, change_log: DataFrame, as_of: dt.dateti
     )
 
 
-__all__ = ["editable_columns", "Merge", "merge_changes", "changes_for", "service_status_as_of"]
+def apply_change_log(tables: Tables, change_log: DataFrame) -> dict[str, Merge]:
+    """Apply the whole log to all seven edited tables, keeping references intact.
+
+    Link tables are not edited, so deletes of jobs, bills, vehicles,
+    mechanics and parts are blocked or not once and for all, and
+    appointments are never blocked.  A customer is referred to by
+    appointments, vehicles, bills and mechanics, which the log itself may
+    delete earlier, so a customer delete takes effect once every referring
+    row is gone by then.
+    """
+    merges = {name: merge_changes(tables, change_log, name) for name in TARGET_OF if name != "customers"}
+    referring = None
+    for child in ("appointments", "vehicles", "bills", "mechanics"):
+        rows = (
+            tables[child].filter(F.col("customer_id").isNotNull())
+            .select(F.col(TABLES[child].key).alias("row_key"), "customer_id")
+            .join(merges[child].removed, "row_key", "left")
+            .select(F.col("customer_id").alias("row_key"), "removed_at")
+        )
+        referring = rows if referring is None else referring.unionByName(rows)
+    gate = referring.groupBy("row_key").agg(
+        F.max("removed_at").alias("clear_at"),
+        (F.count_if(F.col("removed_at").isNull()) > 0).alias("never"),
+    )
+    merges["customers"] = merge_changes(tables, change_log, "customers", delete_gate=gate)
+    return merges
+
+
+__all__ = ["editable_columns", "Merge", "merge_changes", "changes_for", "service_status_as_of", "apply_change_log"]

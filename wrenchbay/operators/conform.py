@@ -99,8 +99,10 @@ def _rules(table: Table) -> list[tuple[Column, str]]:
     return rules
 
 
-def label_rows(raw: DataFrame, table: Table) -> DataFrame:
-    """Every raw row with its typed values, quarantine reason and status."""
+def typed_rows(raw: DataFrame, table: Table) -> DataFrame:
+    """Row-local part of conforming: typed columns, `_reason` (null when the
+    row keeps every rule) and the raw row in `_raw`.  Needs no shuffle, so it
+    also runs on a stream."""
     names = table.column_names
     typed = raw.select(*_typed_columns(table), F.struct(*[F.col(n) for n in names]).alias(RAW))
     reason = F.coalesce(*[F.when(broken, F.lit(text)) for broken, text in _rules(table)])
@@ -109,6 +111,14 @@ def label_rows(raw: DataFrame, table: Table) -> DataFrame:
         F.col(c.name).try_cast(MONEY_TYPE).alias(c.name) if c.kind == MONEY else F.col(c.name)
         for c in table.columns
     ]
+    return typed.select(*final, REASON, RAW)
+
+
+def label_rows(raw: DataFrame, table: Table) -> DataFrame:
+    """Every raw row with its typed values, quarantine reason and status."""
+    names = table.column_names
+    typed = typed_rows(raw, table)
+    final = names
 
     if table.key is None:
         status = F.when(F.col(REASON).isNull(), F.lit(KEPT)).otherwise(F.lit(INVALID))
