@@ -13,9 +13,9 @@ from wrenchbay.schema import MONEY_LIMIT, MONEY_TYPE
 # name a real calendar day.
 DATE_TEXT = r"^[0-9]{4}(-[0-9]{2}-|/[0-9]{2}/)[0-9]{2}$"
 # A price: optional minus sign, digits, optionally a point and one or two digits.
-PRICE_TEXT = r"^-?[0-9]+(\.[0-9]{1,2})?$"
+PRICE_TEXT = r"^-?[0-9]+([.][0-9]{1,2})?$"
 # A quantity read as a number: optional minus, digits, optional decimal part.
-PLAIN_NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER = r"^-?[0-9]+([.][0-9]+)?$"
 
 _WIDE_DECIMAL = "decimal(38,2)"
 

@@ -5,11 +5,19 @@ dates and prices, and names the first rule the row breaks (its quarantine
 reason).  Entity tables then keep one row per key: identical copies collapse,
 and a key whose valid rows disagree is quarantined whole.
 
-Plan shape: scan -> project -> one hash exchange on the key -> sort -> window.
-The window computes, per key, whether all valid rows are the same version
-(min and max of the row agree) and numbers the rows, so de-duplication and
-conflict detection share one shuffle.  A key holds only its own copies, so no
-task receives more than one key's repeats; the window buffer spills to disk.
+Two plans share these rules:
+
+* `kept_rows` (what reports read) shuffles only valid, typed columns.  Per key
+  it aggregates the least and greatest version, partially before the
+  exchange so repeated copies collapse map-side; a key whose least and
+  greatest version agree has exactly one version.
+* `label_rows` (what the nightly load writes) keeps every raw row with its
+  status and reason, for the quarantine and the row accounting.  One hash
+  exchange on the key feeds a window that compares the least and greatest
+  valid version and numbers the rows.
+
+The row rules are written as SQL expressions generated from the table spec,
+so building a plan costs a few calls into the JVM rather than hundreds.
 """
 
 from __future__ import annotations
@@ -17,11 +25,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wrenchbay.functions import clean_key, clean_text, fits_money, parse_date, price_problem
-from wrenchbay.schema import DATE, MONEY, MONEY_TYPE, TABLES, Table
+from wrenchbay.functions.parse import DATE_TEXT, PRICE_TEXT
+from wrenchbay.schema import DATE, MONEY, MONEY_LIMIT, TABLES, Table
 
 KEPT = "kept"
 COLLAPSED = "collapsed"
@@ -39,9 +47,12 @@ class Conformed:
 
     table: Table
     labelled: DataFrame  # every raw row: typed columns, _status, _reason, _raw
+    raw: DataFrame | None = None
 
     @property
     def kept(self) -> DataFrame:
+        if self.raw is not None:
+            return kept_rows(self.raw, self.table)
         return self.labelled.filter(F.col(STATUS) == KEPT).select(*self.table.column_names)
 
     @property
@@ -49,84 +60,154 @@ class Conformed:
         return quarantine_rows(self.table, self.labelled)
 
     def persist(self) -> "Conformed":
+        """Keep the labelled rows for several outputs; `kept` then reads them."""
         return Conformed(self.table, self.labelled.persist(StorageLevel.MEMORY_AND_DISK))
 
     def unpersist(self) -> None:
         self.labelled.unpersist()
 
 
-def _typed_columns(table: Table) -> list[Column]:
-    cols = []
+def _q(name: str) -> str:
+    return f"`{name}`"
+
+
+def _is_text(c) -> bool:
+    return c.raw_type.typeName() == "string"
+
+
+def _date_sql(text: str) -> str:
+    return (
+        f"CASE WHEN {text} RLIKE '{DATE_TEXT}' "
+        f"THEN try_to_date(translate({text}, '/', '-'), 'yyyy-MM-dd') END"
+    )
+
+
+def _price_problem_sql(text: str) -> str:
+    wide = f"try_cast({text} AS decimal(38,2))"
+    return (
+        f"CASE WHEN {text} IS NULL THEN NULL "
+        f"WHEN NOT ({text} RLIKE '{PRICE_TEXT}') THEN 'unparsable' "
+        f"WHEN {wide} IS NULL OR abs({wide}) > {MONEY_LIMIT} THEN 'out_of_range' END"
+    )
+
+
+def _cleaned_sql(table: Table) -> list[str]:
+    """Step 1: trimmed text (keys upper-cased) next to the raw row."""
+    out = []
     for c in table.columns:
-        if c.kind == DATE:
-            value = parse_date(clean_text(c.name))
-        elif c.kind == MONEY:
-            if c.raw_type == MONEY_TYPE or c.raw_type.typeName() == "decimal":
-                value = F.col(c.name)
-            else:
-                text = clean_text(c.name)
-                value = F.when(price_problem(text).isNull(), text.try_cast("decimal(38,2)"))
+        if not _is_text(c):
+            out.append(f"{_q(c.name)} AS {_q('_t_' + c.name)}")
         elif c.upper:
-            value = clean_key(c.name)
+            out.append(f"upper(trim({_q(c.name)})) AS {_q('_t_' + c.name)}")
+        else:
+            out.append(f"trim({_q(c.name)}) AS {_q('_t_' + c.name)}")
+    fields = ", ".join(f"'{c.name}', {_q(c.name)}" for c in table.columns)
+    out.append(f"named_struct({fields}) AS {RAW}")
+    return out
+
+
+def _typed_sql(table: Table) -> list[str]:
+    """Step 2: declared types (dates parsed, prices checked) and price problems."""
+    out = []
+    for c in table.columns:
+        t = _q("_t_" + c.name)
+        if c.kind == DATE:
+            out.append(f"{_date_sql(t)} AS {_q(c.name)}")
+        elif c.kind == MONEY and _is_text(c):
+            problem = _q("_p_" + c.name)
+            out.append(f"{_price_problem_sql(t)} AS {problem}")
+            out.append(f"{t} AS {_q('_text_' + c.name)}")
+        else:
+            out.append(f"{t} AS {_q(c.name)}")
+    out.append(RAW)
+    return out
+
+
+def _priced_sql(table: Table) -> list[str]:
+    """Step 3: price texts become decimals where they passed their check."""
+    out = []
+    for c in table.columns:
+        if c.kind == MONEY and _is_text(c):
+            p, t = _q("_p_" + c.name), _q("_text_" + c.name)
+            out.append(f"CASE WHEN {p} IS NULL THEN try_cast({t} AS decimal(38,2)) END AS {_q(c.name)}")
+            out.append(p)
         else:
-            value = clean_text(c.name)
-        cols.append(value.alias(c.name))
-    return cols
+            out.append(_q(c.name))
+    out.append(RAW)
+    return out
 
 
-def _rules(table: Table) -> list[tuple[Column, str]]:
-    """(broken, reason) pairs in the order they are reported."""
-    rules: list[tuple[Column, str]] = []
+def _reason_sql(table: Table) -> str:
+    """The first rule a row breaks, as text; NULL when it keeps them all."""
+    cases = []
     for c in table.columns:
-        value = F.col(c.name)  # typed value (after _typed_columns)
+        v, raw = _q(c.name), f"{RAW}.{_q(c.name)}"
         if c.required:
-            rules.append((F.col(f"{RAW}.{c.name}").isNull(), f"{c.name} is null"))
+            cases.append((f"{raw} IS NULL", f"{c.name} is null"))
         if c.width is not None:
-            rules.append((F.length(value) > c.width, f"{c.name} longer than {c.width}"))
+            cases.append((f"length({v}) > {c.width}", f"{c.name} longer than {c.width}"))
         if c.kind == DATE:
-            rules.append(
-                (F.col(f"{RAW}.{c.name}").isNotNull() & value.isNull(), f"{c.name} is not a valid date")
-            )
+            cases.append((f"{raw} IS NOT NULL AND {v} IS NULL", f"{c.name} is not a valid date"))
         if c.kind == MONEY:
-            if c.raw_type.typeName() == "string":
-                problem = price_problem(clean_text(F.col(f"{RAW}.{c.name}")))
-                rules.append((problem == "unparsable", f"{c.name} is not a valid amount"))
-                rules.append((problem == "out_of_range", f"{c.name} exceeds 99999.99"))
+            if _is_text(c):
+                p = _q("_p_" + c.name)
+                cases.append((f"{p} = 'unparsable'", f"{c.name} is not a valid amount"))
+                cases.append((f"{p} = 'out_of_range'", f"{c.name} exceeds 99999.99"))
             else:
-                rules.append((value.isNotNull() & ~fits_money(value), f"{c.name} exceeds 99999.99"))
+                cases.append((f"abs({v}) > {MONEY_LIMIT}", f"{c.name} exceeds 99999.99"))
     if table.key is not None:
-        rules.append((F.col(table.key).isNull(), f"{table.key} is null"))
-    return rules
+        cases.append((f"{_q(table.key)} IS NULL", f"{table.key} is null"))
+    whens = " ".join(f"WHEN {cond} THEN '{text}'" for cond, text in cases)
+    return f"CASE {whens} END"
+
+
+def _final_sql(table: Table) -> list[str]:
+    out = []
+    for c in table.columns:
+        if c.kind == MONEY:
+            out.append(f"try_cast({_q(c.name)} AS decimal(7,2)) AS {_q(c.name)}")
+        else:
+            out.append(_q(c.name))
+    return out
 
 
 def typed_rows(raw: DataFrame, table: Table) -> DataFrame:
     """Row-local part of conforming: typed columns, `_reason` (null when the
     row keeps every rule) and the raw row in `_raw`.  Needs no shuffle, so it
     also runs on a stream."""
-    names = table.column_names
-    typed = raw.select(*_typed_columns(table), F.struct(*[F.col(n) for n in names]).alias(RAW))
-    reason = F.coalesce(*[F.when(broken, F.lit(text)) for broken, text in _rules(table)])
-    typed = typed.withColumn(REASON, reason)
-    final = [
-        F.col(c.name).try_cast(MONEY_TYPE).alias(c.name) if c.kind == MONEY else F.col(c.name)
-        for c in table.columns
-    ]
-    return typed.select(*final, REASON, RAW)
+    typed = raw.selectExpr(*_cleaned_sql(table)).selectExpr(*_typed_sql(table)).selectExpr(*_priced_sql(table))
+    return typed.selectExpr(*_final_sql(table), f"{_reason_sql(table)} AS {REASON}", RAW)
+
+
+def kept_rows(raw: DataFrame, table: Table) -> DataFrame:
+    """The conformed rows alone, without labelling the dropped ones."""
+    typed = typed_rows(raw, table).filter(F.col(REASON).isNull()).select(*table.column_names)
+    if table.key is None:
+        return typed
+    others = [c for c in table.column_names if c != table.key]
+    version = F.struct(*[F.col(c) for c in others])
+    return (
+        typed.groupBy(table.key)
+        .agg(F.min(version).alias("_lo"), F.max(version).alias("_hi"))
+        .filter(F.col("_lo").eqNullSafe(F.col("_hi")))
+        .select(table.key, *[F.col(f"_lo.{c}").alias(c) for c in others])
+    )
 
 
 def label_rows(raw: DataFrame, table: Table) -> DataFrame:
     """Every raw row with its typed values, quarantine reason and status."""
     names = table.column_names
     typed = typed_rows(raw, table)
-    final = names
 
     if table.key is None:
         status = F.when(F.col(REASON).isNull(), F.lit(KEPT)).otherwise(F.lit(INVALID))
-        return typed.select(*final, status.alias(STATUS), REASON, RAW)
+        return typed.select(*names, status.alias(STATUS), REASON, RAW)
 
     valid = F.col(REASON).isNull()
     version = F.when(valid, F.struct(*[F.col(n) for n in names]))
-    by_key = Window.partitionBy(table.key).orderBy(F.col(REASON).asc_nulls_first(), *names)
+    # Valid rows first; when a key has one version its valid rows are all
+    # equal, so which of them is kept does not change the output.
+    by_key = Window.partitionBy(table.key).orderBy(F.col(REASON).asc_nulls_first())
     whole_key = by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     one_version = F.min(version).over(whole_key).eqNullSafe(F.max(version).over(whole_key))
     first = F.row_number().over(by_key) == 1
@@ -136,7 +217,7 @@ def label_rows(raw: DataFrame, table: Table) -> DataFrame:
         .when(first, F.lit(KEPT))
         .otherwise(F.lit(COLLAPSED))
     )
-    labelled = typed.select(*final, REASON, RAW, status.alias(STATUS))
+    labelled = typed.select(*names, REASON, RAW, status.alias(STATUS))
     conflict_reason = F.lit(f"{table.key} has disagreeing versions")
     return labelled.select(
         *names,
@@ -148,12 +229,13 @@ def label_rows(raw: DataFrame, table: Table) -> DataFrame:
 
 def conform(raw: DataFrame, table: Table | str) -> Conformed:
     spec = TABLES[table] if isinstance(table, str) else table
-    return Conformed(spec, label_rows(raw, spec))
+    return Conformed(spec, label_rows(raw, spec), raw)
 
 
 def conform_table(raw: DataFrame, table: Table | str) -> DataFrame:
     """The conformed table alone: declared columns and types, one row per key."""
-    return conform(raw, table).kept
+    spec = TABLES[table] if isinstance(table, str) else table
+    return kept_rows(raw, spec)
 
 
 def quarantine_rows(table: Table, labelled: DataFrame) -> DataFrame:

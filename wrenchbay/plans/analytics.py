@@ -312,7 +312,7 @@ def part_price_outliers(t: Tables, threshold: int = 5) -> DataFrame:
             "part_category",
             "purchase_price",
             F.col("m").cast("double").alias("category_median"),
-            (F.col("dev") / F.col("d")).cast("double").alias("deviation_score"),
+            (F.col("dev").cast("double") / F.col("d").cast("double")).alias("deviation_score"),
         )
     )
 
