@@ -169,10 +169,10 @@ def insert_appointments_batch(spark, root):
     batch A is the raw rows conformed into July-September 2023 whose customer
     is null or known, batch B the raw rows conformed into October 2023 or later.
     """
-    shop = Shop(spark, root)
+    shop = Shop(spark, root).persist("appointments", "customers")
     conformed = shop["appointments"]
     stored = conformed.filter(F.col("appt_date") < F.lit(dt.date(2023, 7, 1)))
-    labelled = shop.conformed("appointments").labelled
+    labelled = shop.conformed("appointments").labelled.persist()
     has_row = F.col("_status").isin("kept", "collapsed")
     raw_cols = [F.col(f"_raw.{c}").alias(c) for c in TABLES["appointments"].column_names]
     known = shop["customers"].select("customer_id", F.lit(True).alias("_known"))
@@ -183,19 +183,28 @@ def insert_appointments_batch(spark, root):
         .select(*raw_cols)
     )
     batch_b = labelled.filter(has_row & (F.col("appt_date") >= F.lit(dt.date(2023, 10, 1)))).select(*raw_cols)
-    after_a = mutations.insert_batch(stored, batch_a, "appointments", shop)
-    after_b = mutations.insert_batch(after_a.table, batch_b, "appointments", shop)
-    return after_b.table
+    try:
+        after_a = mutations.insert_batch(stored, batch_a, "appointments", shop)
+        after_b = mutations.insert_batch(after_a.table, batch_b, "appointments", shop)
+        return replace_table(after_b.table, f"{_work_dir(spark, 'appointments-insert', root)}/table")
+    finally:
+        labelled.unpersist()
+        shop.unpersist()
 
 
 # --- change log ------------------------------------------------------------
 
 def _merge(spark, root, table: str, out: str | None = None) -> DataFrame:
-    shop = Shop(spark, root)
-    merged = changelog_ops.merge_changes(shop, shop.change_log(), table)
-    out = out or _work_dir(spark, f"merge-{table}", root)
-    write_versioned(merged.skipped, f"{out}/skipped")
-    return replace_table(merged.table, f"{out}/table")
+    """Merge the logged edits of one table; store the table and the skipped edits."""
+    shop = Shop(spark, root).persist(table)
+    try:
+        merged = changelog_ops.merge_changes(shop, shop.change_log(), table)
+        out = out or _work_dir(spark, f"merge-{table}", root)
+        stored = replace_table(merged.table, f"{out}/table")
+        write_versioned(merged.skipped, f"{out}/skipped")
+        return stored
+    finally:
+        shop.unpersist()
 
 
 def merge_customer_changes(spark, root): return _merge(spark, root, "customers")
@@ -215,14 +224,17 @@ def service_status_as_of(spark, root, as_of: dt.datetime | None = None):
 
 def apply_change_log(spark, root, out: str | None = None):
     """Apply the whole log to all tables; store them; one summary row per table."""
-    shop = Shop(spark, root)
+    shop = Shop(spark, root).persist()
     out = out or _work_dir(spark, "apply-log", root)
-    merges = changelog_ops.apply_change_log(shop, shop.change_log())
-    rows = []
-    for name, merge in merges.items():
-        stored = replace_table(merge.table, f"{out}/tables/{name}")
-        skipped = spark.read.parquet(write_versioned(merge.skipped, f"{out}/skipped/{name}"))
-        rows.append((name, shop[name].count(), stored.count(), merge.removed.count(), skipped.count()))
+    try:
+        merges = changelog_ops.apply_change_log(shop, shop.change_log())
+        rows = []
+        for name, merge in merges.items():
+            stored = replace_table(merge.table, f"{out}/tables/{name}")
+            skipped = spark.read.parquet(write_versioned(merge.skipped, f"{out}/skipped/{name}"))
+            rows.append((name, shop[name].count(), stored.count(), merge.removed.count(), skipped.count()))
+    finally:
+        shop.unpersist()
     return spark.createDataFrame(
         rows, "table_name string, rows_before bigint, rows_after bigint, rows_deleted bigint, changes_skipped bigint"
     )

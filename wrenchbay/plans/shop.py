@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from wrenchbay.operators.conform import Conformed, conform
@@ -22,6 +23,20 @@ class Shop(Mapping):
         self.spark = spark
         self.root = root
         self._conformed: dict[str, Conformed] = {}
+        self._kept: dict[str, DataFrame] = {}
+
+    def persist(self, *names: str) -> "Shop":
+        """Keep these conformed tables (memory, spilling to disk) for jobs that
+        read them several times; call `unpersist` when done."""
+        for name in names or tuple(TABLES):
+            if name not in self._kept:
+                self._kept[name] = self.conformed(name).kept.persist(StorageLevel.MEMORY_AND_DISK)
+        return self
+
+    def unpersist(self) -> None:
+        for df in self._kept.values():
+            df.unpersist()
+        self._kept.clear()
 
     def raw(self, name: str) -> DataFrame:
         return read_raw(self.spark, self.root, name)
@@ -37,6 +52,8 @@ class Shop(Mapping):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in TABLES:
             raise KeyError(name)
+        if name in self._kept:
+            return self._kept[name]
         return self.conformed(name).kept
 
     def __iter__(self) -> Iterator[str]:
