@@ -137,3 +137,12 @@ def test_exact_median_even_and_odd(spark):
     for g in ("big", "even", "one"):
         values = [v for k, v in rows if k == g and v is not None]
         assert Decimal(got[g]) == Decimal(statistics.median(values))
+
+
+def test_neighbour_with_null_bucket(spark):
+    rows = [("E1", "K", None, 1), ("E2", "K", dt.date(2021, 1, 2), 2), ("E3", "K", dt.date(2021, 1, 2), 3)]
+    df = spark.createDataFrame(rows, "id string, k string, d date, v int")
+    nxt = {r.id: r.next_v for r in with_neighbour(df, "k", F.col("d"), ["d", "id"], ["v"], "next").collect()}
+    prev = {r.id: r.prev_v for r in with_neighbour(df, "k", F.col("d"), ["d", "id"], ["v"], "previous").collect()}
+    assert nxt == {"E1": 2, "E2": 3, "E3": None}
+    assert prev == {"E1": None, "E2": 1, "E3": 2}

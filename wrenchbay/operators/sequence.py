@@ -52,9 +52,14 @@ def with_neighbour(
     per_bucket = b.groupBy(key, "_bucket").agg(edge.alias("_edge"))
     across = Window.partitionBy(key).orderBy("_bucket")
     neighbour_bucket = F.lag("_edge").over(across) if before else F.lead("_edge").over(across)
-    per_bucket = per_bucket.select(key, "_bucket", neighbour_bucket.alias("_other"))
+    per_bucket = per_bucket.select(
+        F.col(key).alias("_k"), F.col("_bucket").alias("_b"), neighbour_bucket.alias("_other")
+    )
 
-    joined = b.join(per_bucket, [key, "_bucket"], "left")
+    # A null bucket (for example an initial version without a date) is a
+    # bucket like any other, so it is matched null-safely.
+    same = (F.col(key) == F.col("_k")) & F.col("_bucket").eqNullSafe(F.col("_b"))
+    joined = b.join(per_bucket, same, "left")
     found = F.coalesce(F.col("_near"), F.col("_other"))
     found = F.when(F.col(key).isNotNull(), found)
     return joined.select(
