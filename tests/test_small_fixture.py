@@ -217,3 +217,12 @@ def test_constraint_checks(raw):
     assert summary.filter((F.col("rule") == "primary_key") & (F.col("table_name") == "customers")).first().violations == 2
     with pytest.raises(integrity.ConstraintViolation):
         integrity.validate_shop_tables(raw, max_violations=0)
+
+
+def test_omitted_status_takes_default_but_null_does_not(spark, t):
+    omitted = spark.createDataFrame([("S9", "2021-05-01", None)], "service_id string, start_date string, finish_date string")
+    added = mutations.insert_batch(t["services"], omitted, "services")
+    assert added.applied
+    assert added.table.filter("service_id = 'S9'").first().service_status == "incomeplete"
+    explicit = spark.createDataFrame([("S8", "2021-05-01", None, None)], TABLES["services"].raw_schema)
+    assert not mutations.insert_batch(t["services"], explicit, "services").applied

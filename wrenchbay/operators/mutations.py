@@ -242,6 +242,27 @@ def delete_part(t: Tables, part_id: str = "P-0000000021") -> Outcome:
 
 # --- insert ----------------------------------------------------------------
 
+def apply_defaults(batch_raw: DataFrame, table: str) -> DataFrame:
+    """Bind a raw batch to the table's columns by name.
+
+    A column the batch omits takes its declared default (a job's status
+    defaults to the shop's 'incomeplete'); other omitted columns are null.
+    A null the batch states explicitly stays null, and so still breaks a
+    required column.
+    """
+    spec = TABLES[table]
+    present = {c.lower(): c for c in batch_raw.columns}
+    cols = []
+    for c in spec.columns:
+        if c.name in present:
+            cols.append(F.col(present[c.name]).cast(c.raw_type).alias(c.name))
+        elif c.name == "service_status" and spec.default_status is not None:
+            cols.append(F.lit(spec.default_status).alias(c.name))
+        else:
+            cols.append(F.lit(None).cast(c.raw_type).alias(c.name))
+    return batch_raw.select(*cols)
+
+
 def insert_batch(stored: DataFrame, batch_raw: DataFrame, table: str, parents: Tables | None = None) -> Outcome:
     """Append a raw batch (columns bound by name) to a conformed table, all or nothing.
 
@@ -250,7 +271,7 @@ def insert_batch(stored: DataFrame, batch_raw: DataFrame, table: str, parents: T
     non-null reference names no row of its parent in `parents`.
     """
     spec = TABLES[table]
-    batch = batch_raw.select(*[F.col(c) for c in spec.column_names])
+    batch = apply_defaults(batch_raw, table)
     labelled = label_rows(batch, spec)
     checks = {
         "quarantined rows": labelled.filter(F.col(STATUS) != KEPT).filter(F.col(STATUS) != "collapsed"),
@@ -272,7 +293,7 @@ def insert_batch(stored: DataFrame, batch_raw: DataFrame, table: str, parents: T
 
 
 __all__ = [
-    "Outcome", "update_where", "delete_where", "delete_impact", "insert_batch",
+    "Outcome", "update_where", "delete_where", "delete_impact", "insert_batch", "apply_defaults",
     "set_customer_phone", "rename_mechanic", "complete_service", "discount_bill",
     "reschedule_appointment", "set_vehicle_year", "set_part_price",
     "delete_customer", "delete_mechanic", "delete_services_on", "delete_bills_by_amount",
