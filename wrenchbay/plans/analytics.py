@@ -312,7 +312,8 @@ def part_price_outliers(t: Tables, threshold: int = 5) -> DataFrame:
             "part_category",
             "purchase_price",
             F.col("m").cast("double").alias("category_median"),
-            (F.col("dev").cast("double") / F.col("d").cast("double")).alias("deviation_score"),
+            # Both scaled to whole numbers first, so the ratio is rounded once.
+            ((F.col("dev") * 1000).cast("double") / (F.col("d") * 1000).cast("double")).alias("deviation_score"),
         )
     )
 

@@ -124,14 +124,15 @@ SELECT lower(v.make) AS make, count(*) AS serviced_vehicles,
        count(*) FILTER (WHERE p.jobs >= 2) / count(*) AS repeat_rate
 FROM vehicles_c v JOIN per_vin p ON p.vin = v.vin GROUP BY 1"""
 
+# Medians in whole cents (DuckDB rounds decimal medians to the column's scale).
 PART_PRICE_OUTLIERS_SQL = f"""WITH {PARTS_CTE},
 priced AS (SELECT part_id, lower(part_category) AS part_category, purchase_price,
-                  CAST(purchase_price AS DOUBLE) AS price
+                  CAST(purchase_price * 100 AS BIGINT) AS cents
            FROM parts_c WHERE purchase_price IS NOT NULL),
-m AS (SELECT part_category, quantile_cont(price, 0.5) AS m FROM priced GROUP BY 1),
-dev AS (SELECT p.*, m.m, abs(p.price - m.m) AS dev FROM priced p JOIN m USING (part_category)),
+m AS (SELECT part_category, quantile_cont(cents, 0.5) AS m FROM priced GROUP BY 1),
+dev AS (SELECT p.*, m.m, abs(p.cents - m.m) AS dev FROM priced p JOIN m USING (part_category)),
 d AS (SELECT part_category, quantile_cont(dev, 0.5) AS d FROM dev GROUP BY 1)
-SELECT dev.part_id, dev.part_category, dev.purchase_price, dev.m AS category_median,
+SELECT dev.part_id, dev.part_category, dev.purchase_price, dev.m / 100 AS category_median,
        dev.dev / d.d AS deviation_score
 FROM dev JOIN d USING (part_category) WHERE d.d > 0 AND dev.dev > 5 * d.d"""
 
