@@ -16,10 +16,22 @@ _DATE = (
 )
 
 
-def _date(c: str) -> str:
+def date_sql(c: str) -> str:
+    """SQL for a text date: DATE when it is YYYY-MM-DD or YYYY/MM/DD naming a real day."""
     return _DATE.format(c=c)
 
 
+def price_ok_sql(c: str) -> str:
+    """SQL that is true when a (trimmed) text is a price within decimal(7,2)."""
+    return (
+        f"(regexp_matches({c}, '^-?[0-9]+([.][0-9]{{1,2}})?$') "
+        f"AND abs(TRY_CAST({c} AS DECIMAL(38,2))) <= 99999.99)"
+    )
+
+
+_date = date_sql
+
+
 CUSTOMERS_CTE = """customers_c AS (
   WITH typed AS (
     SELECT upper(trim(customer_id)) AS customer_id, trim(customer_name) AS customer_name,
