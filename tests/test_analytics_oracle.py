@@ -32,6 +32,8 @@ RAW_CASES = {
     "check_not_null": (integrity.check_not_null, sql.CHECK_NOT_NULL_SQL),
     "check_foreign_keys": (integrity.check_foreign_keys, sql.CHECK_FOREIGN_KEYS_SQL),
     "check_primary_keys": (integrity.check_primary_keys, sql.CHECK_PRIMARY_KEYS_SQL),
+    "check_types": (integrity.check_types, sql.CHECK_TYPES_SQL),
+    "validate_shop_tables": (integrity.validate_shop_tables, sql.VALIDATE_SHOP_TABLES_SQL),
 }
 
 

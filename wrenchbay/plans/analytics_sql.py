@@ -15,6 +15,7 @@ from wrenchbay.operators.conform_sql import (
     SERVICES_CTE,
     VEHICLE_RECEIVES_CTE,
     VEHICLES_CTE,
+    date_sql,
 )
 
 CUSTOMER_REVENUE_SUMMARY_SQL = f"""WITH {CUSTOMERS_CTE}, {BILLS_CTE}
@@ -222,3 +223,65 @@ CHECK_PRIMARY_KEYS_SQL = "\nUNION ALL\n".join(
 FROM {table} GROUP BY 2 HAVING count(*) > 1 OR upper(trim({key})) IS NULL"""
     for table, key, cols in _KEYS
 )
+
+# (table, column, declared width) for every text column with a width.
+_WIDTHS = (
+    ("customers", "customer_id", 15), ("customers", "customer_name", 20), ("customers", "telephone_number", 13),
+    ("appointments", "appt_number", 10), ("appointments", "customer_id", 15), ("appointments", "appt_time", 20),
+    ("vehicles", "vin", 17), ("vehicles", "customer_id", 15), ("vehicles", "make", 20), ("vehicles", "model", 20),
+    ("vehicles", "year", 5),
+    ("bills", "bill_number", 20), ("bills", "customer_id", 15), ("bills", "payment_type", 15),
+    ("services", "service_id", 15), ("services", "service_status", 15),
+    ("mechanics", "mechanic_id", 15), ("mechanics", "customer_id", 15), ("mechanics", "mechanic_name", 20),
+    ("mechanics", "phone_number", 13),
+    ("parts", "part_id", 15), ("parts", "part_category", 25), ("parts", "part_quantity", 10),
+)
+# (table, column) of every text date.
+_DATES = (("appointments", "appt_date"), ("services", "start_date"), ("services", "finish_date"),
+          ("bills", "payment_date"))
+
+_TYPE_PROBLEMS = (
+    [f"SELECT '{t}' AS table_name, '{c}' AS column_name, 'too_long' AS problem, trim({c}) AS value "
+     f"FROM {t} WHERE length(trim({c})) > {w}" for t, c, w in _WIDTHS]
+    + [f"SELECT '{t}', '{c}', 'unparsable', trim({c}) FROM {t} "
+       f"WHERE {c} IS NOT NULL AND ({date_sql(c)}) IS NULL" for t, c in _DATES]
+    + ["SELECT 'bills', 'total_bill', 'out_of_range', CAST(total_bill AS VARCHAR) FROM bills "
+       "WHERE abs(total_bill) > 99999.99",
+       "SELECT 'parts', 'purchase_price', 'unparsable', trim(purchase_price) FROM parts "
+       "WHERE purchase_price IS NOT NULL AND NOT regexp_matches(trim(purchase_price), '^-?[0-9]+([.][0-9]{1,2})?$')",
+       "SELECT 'parts', 'purchase_price', 'out_of_range', trim(purchase_price) FROM parts "
+       "WHERE regexp_matches(trim(purchase_price), '^-?[0-9]+([.][0-9]{1,2})?$') "
+       "AND coalesce(abs(TRY_CAST(trim(purchase_price) AS DECIMAL(38,2))) > 99999.99, true)"]
+)
+
+CHECK_TYPES_SQL = (
+    "SELECT table_name, column_name, problem, value, count(*) AS bad_rows FROM (\n"
+    + "\nUNION ALL\n".join(_TYPE_PROBLEMS)
+    + "\n) t GROUP BY ALL"
+)
+
+VALIDATE_SHOP_TABLES_SQL = f"""WITH
+pk AS (SELECT table_name, count(*) AS n FROM ({CHECK_PRIMARY_KEYS_SQL}) t GROUP BY 1),
+fk AS (SELECT child_table, child_column, sum(orphan_rows) AS n FROM ({CHECK_FOREIGN_KEYS_SQL}) t GROUP BY 1, 2),
+nn AS ({CHECK_NOT_NULL_SQL}),
+ty AS (SELECT table_name, column_name, CASE WHEN problem = 'too_long' THEN 'width' ELSE 'type' END AS rule,
+              sum(bad_rows) AS n FROM ({CHECK_TYPES_SQL}) t GROUP BY ALL),
+declared AS (
+  SELECT * FROM (VALUES
+    ('customers', 'primary_key', 'customer_id'), ('appointments', 'primary_key', 'appt_number'),
+    ('vehicles', 'primary_key', 'vin'), ('bills', 'primary_key', 'bill_number'),
+    ('services', 'primary_key', 'service_id'), ('mechanics', 'primary_key', 'mechanic_id'),
+    ('parts', 'primary_key', 'part_id')) v(table_name, rule, column_name)
+  UNION ALL SELECT table_name, 'not_null', column_name FROM nn
+  UNION ALL SELECT table_name, 'width', column_name FROM (VALUES {", ".join(f"('{t}', '{c}')" for t, c, _ in _WIDTHS)}) w(table_name, column_name)
+  UNION ALL SELECT table_name, 'type', column_name FROM (VALUES {", ".join(f"('{t}', '{c}')" for t, c in _DATES)},
+      ('bills', 'total_bill'), ('parts', 'purchase_price')) d(table_name, column_name)
+  UNION ALL SELECT DISTINCT child_table, 'foreign_key', child_column FROM (VALUES {", ".join(f"('{c}', '{col}')" for c, col, _, _ in _REFERENCES)}) r(child_table, child_column))
+SELECT d.table_name, d.rule, d.column_name,
+       CAST(coalesce(CASE d.rule
+         WHEN 'primary_key' THEN (SELECT n FROM pk WHERE pk.table_name = d.table_name)
+         WHEN 'foreign_key' THEN (SELECT n FROM fk WHERE fk.child_table = d.table_name AND fk.child_column = d.column_name)
+         WHEN 'not_null' THEN (SELECT null_count FROM nn WHERE nn.table_name = d.table_name AND nn.column_name = d.column_name)
+         ELSE (SELECT n FROM ty WHERE ty.table_name = d.table_name AND ty.column_name = d.column_name AND ty.rule = d.rule)
+       END, 0) AS BIGINT) AS violations
+FROM declared d"""
