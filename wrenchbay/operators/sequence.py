@@ -5,15 +5,14 @@ The walk-in account holds a tenth of all appointments, so that task would hold
 a tenth of the table.  Here the history is cut into buckets (for example
 days) that are monotone in the order:
 
-1. Within (key, bucket) an ordinary window gives the neighbour for all rows
-   but the bucket's first (or last).
-2. Per (key, bucket) an aggregation keeps the bucket's last (first) row; it
-   combines map-side and leaves one row per bucket.
-3. A window over those bucket rows, per key, finds the neighbouring non-empty
-   bucket: per key that is one row per bucket (at most a few thousand days),
-   not one per event.
-4. The bucket edge rows take their neighbour from step 3 by an equi-join on
-   (key, bucket).
+1. Within (key, bucket) an ordinary window gives the neighbour of every row
+   but the bucket's first (or last), and, for each row, the bucket's last
+   (or first) row.
+2. The bucket edge rows - one per bucket - take their neighbour from the
+   neighbouring bucket with a window per key over those edge rows only: per
+   key that is one row per bucket (at most a few thousand days), not one per
+   event.
+3. The two sets of rows are unioned; there is no join.
 
 The result is exactly the neighbour in the full order.
 """
@@ -45,24 +44,18 @@ def with_neighbour(
 
     b = df.withColumn("_bucket", bucket)
     within = Window.partitionBy(key, "_bucket").orderBy(*order)
+    whole_bucket = Window.partitionBy(key, "_bucket")
     near = F.lag(payload).over(within) if before else F.lead(payload).over(within)
-    b = b.withColumn("_near", near)
+    # The edge of a bucket, as seen from the neighbouring bucket.
+    edge = F.max(payload).over(whole_bucket) if before else F.min(payload).over(whole_bucket)
+    b = b.withColumn("_near", near).withColumn("_edge", edge)
 
-    edge = F.max(payload) if before else F.min(payload)
-    per_bucket = b.groupBy(key, "_bucket").agg(edge.alias("_edge"))
+    inner = b.filter(F.col("_near").isNotNull()).withColumn("_found", F.col("_near"))
     across = Window.partitionBy(key).orderBy("_bucket")
-    neighbour_bucket = F.lag("_edge").over(across) if before else F.lead("_edge").over(across)
-    per_bucket = per_bucket.select(
-        F.col(key).alias("_k"), F.col("_bucket").alias("_b"), neighbour_bucket.alias("_other")
-    )
-
-    # A null bucket (for example an initial version without a date) is a
-    # bucket like any other, so it is matched null-safely.
-    same = (F.col(key) == F.col("_k")) & F.col("_bucket").eqNullSafe(F.col("_b"))
-    joined = b.join(per_bucket, same, "left")
-    found = F.coalesce(F.col("_near"), F.col("_other"))
-    found = F.when(F.col(key).isNotNull(), found)
-    return joined.select(
+    other = F.lag("_edge").over(across) if before else F.lead("_edge").over(across)
+    edges = b.filter(F.col("_near").isNull()).withColumn("_found", other)
+    found = F.when(F.col(key).isNotNull(), F.col("_found"))
+    return inner.unionByName(edges).select(
         *[F.col(c) for c in df.columns],
         *[found[c].alias(f"{prefix}{c}") for c in carry],
     )
