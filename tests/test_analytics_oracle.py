@@ -26,6 +26,7 @@ CASES = {
     "part_price_outliers": (analytics.part_price_outliers, sql.PART_PRICE_OUTLIERS_SQL),
     "appointment_hour_profile": (analytics.appointment_hour_profile, sql.APPOINTMENT_HOUR_PROFILE_SQL),
     "delete_impact_customers": (integrity.delete_impact_customers, sql.DELETE_IMPACT_CUSTOMERS_SQL),
+    "lapsed_customers": (analytics.lapsed_customers, sql.LAPSED_CUSTOMERS_SQL),
 }
 
 RAW_CASES = {

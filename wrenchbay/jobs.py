@@ -126,6 +126,7 @@ def job_bill_reconciliation(spark, root): return analytics.job_bill_reconciliati
 def top_customers_by_revenue(spark, root): return analytics.top_customers_by_revenue(Shop(spark, root))
 def vehicles_never_serviced(spark, root): return analytics.vehicles_never_serviced(Shop(spark, root))
 def customers_without_appointments(spark, root): return analytics.customers_without_appointments(Shop(spark, root))
+def lapsed_customers(spark, root): return analytics.lapsed_customers(Shop(spark, root))
 def repeat_visit_rate_by_make(spark, root): return analytics.repeat_visit_rate_by_make(Shop(spark, root))
 def part_price_outliers(spark, root): return analytics.part_price_outliers(Shop(spark, root))
 def appointment_hour_profile(spark, root): return analytics.appointment_hour_profile(Shop(spark, root))

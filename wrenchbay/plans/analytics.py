@@ -443,3 +443,26 @@ def customer_phone_history(t: Tables, change_log: DataFrame) -> DataFrame:
         F.col("next_valid_from").alias("valid_to"),
         F.col("next_change_id").isNull().alias("is_current"),
     )
+
+
+def lapsed_customers(t: Tables, as_of: str | dt.date = "2023-12-31", min_days: int = 365) -> DataFrame:
+    """Customers whose latest appointment on or before `as_of` is more than
+    `min_days` old, for win-back outreach.
+
+    Appointments are reduced to one row per customer (count and latest date)
+    map-side before the join, so the walk-in account costs one row per task.
+    """
+    day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
+    visits = (
+        t["appointments"]
+        .filter(F.col("customer_id").isNotNull() & (F.col("appt_date") <= F.lit(day)))
+        .groupBy("customer_id")
+        .agg(F.count(F.lit(1)).alias("appointments"), F.max("appt_date").alias("last_appointment"))
+    )
+    return (
+        t["customers"]
+        .join(visits, "customer_id")
+        .withColumn("days_since", F.datediff(F.lit(day), F.col("last_appointment")))
+        .filter(F.col("days_since") > min_days)
+        .select("customer_id", "customer_name", "telephone_number", "appointments", "last_appointment", "days_since")
+    )

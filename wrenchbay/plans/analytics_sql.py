@@ -285,3 +285,11 @@ SELECT d.table_name, d.rule, d.column_name,
          ELSE (SELECT n FROM ty WHERE ty.table_name = d.table_name AND ty.column_name = d.column_name AND ty.rule = d.rule)
        END, 0) AS BIGINT) AS violations
 FROM declared d"""
+
+LAPSED_CUSTOMERS_SQL = f"""WITH {CUSTOMERS_CTE}, {APPOINTMENTS_CTE},
+v AS (SELECT customer_id, count(*) AS appointments, max(appt_date) AS last_appointment
+      FROM appointments_c WHERE customer_id IS NOT NULL AND appt_date <= DATE '2023-12-31' GROUP BY 1)
+SELECT c.customer_id, c.customer_name, c.telephone_number, v.appointments, v.last_appointment,
+       CAST(DATE '2023-12-31' - v.last_appointment AS INTEGER) AS days_since
+FROM customers_c c JOIN v ON v.customer_id = c.customer_id
+WHERE DATE '2023-12-31' - v.last_appointment > 365"""
