@@ -17,7 +17,7 @@ from wrenchbay.operators.conform import kept_rows
 from wrenchbay.schema import CHANGE_LOG_SCHEMA, TABLES
 from wrenchbay.sources.raw import read_change_log, read_raw
 from wrenchbay.streaming import changelog as stream_log
-from wrenchbay.streaming.keyed import daily_table, run_to_end, start_keyed_ingest, typed_table
+from wrenchbay.streaming.keyed import daily_table, run_to_end, start_daily_totals, start_keyed_ingest, typed_table
 
 
 def _split(src: str, parts: int, seed: int) -> list[pa.Table]:
@@ -55,11 +55,17 @@ def test_keyed_ingest_survives_restart(spark, data_dir, dirs, table, totals):
     spec = TABLES[table]
     daily = totals()
 
+    def run(max_files):
+        run_to_end([
+            *start_keyed_ingest(spark, dirs["in"], table, dirs["out"], dirs["ckpt"], max_files=max_files),
+            start_daily_totals(spark, dirs["in"], table, dirs["out"], dirs["ckpt"], daily, max_files=max_files),
+        ])
+
     _drop(dirs["in"], chunks, 0, 3)
-    run_to_end(start_keyed_ingest(spark, dirs["in"], table, dirs["out"], dirs["ckpt"], daily, max_files=1))
+    run(1)
     # The job stops here and is started again on the same checkpoint.
     _drop(dirs["in"], chunks, 3, 6)
-    run_to_end(start_keyed_ingest(spark, dirs["in"], table, dirs["out"], dirs["ckpt"], daily, max_files=2))
+    run(2)
 
     expected = kept_rows(read_raw(spark, root, table), spec)
     _same(typed_table(spark, dirs["out"], spec), expected)

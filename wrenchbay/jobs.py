@@ -23,7 +23,14 @@ from wrenchbay.schema import BILLS, TABLES, WALK_IN_CUSTOMER
 from wrenchbay.session import checkpoint_root
 from wrenchbay.sources.store import replace_table, write_versioned
 from wrenchbay.streaming import changelog as stream_log
-from wrenchbay.streaming.keyed import DailyTotals, daily_table, run_to_end, start_keyed_ingest, typed_table
+from wrenchbay.streaming.keyed import (
+    DailyTotals,
+    daily_table,
+    run_to_end,
+    start_daily_totals,
+    start_keyed_ingest,
+    typed_table,
+)
 
 SUM_MONEY = "decimal(17,2)"
 
@@ -255,9 +262,11 @@ def stream_bills_ingest(spark, root):
 
 
 def daily_revenue_totals() -> DailyTotals:
+    """Revenue and bill count per payment day."""
     return DailyTotals(
         "payment_date",
-        lambda: [F.sum("total_bill").cast(SUM_MONEY).alias("revenue"), F.count(F.lit(1)).alias("bill_count")],
+        lambda: {"revenue": F.col("total_bill"), "bill_count": F.lit(1)},
+        {"revenue": SUM_MONEY, "bill_count": "bigint"},
         "daily_revenue",
     )
 
@@ -265,7 +274,7 @@ def daily_revenue_totals() -> DailyTotals:
 def stream_daily_revenue(spark, root):
     out, ckpt = _stream_dirs(spark, "daily-revenue", root)
     totals = daily_revenue_totals()
-    run_to_end(start_keyed_ingest(spark, root, "bills", out, ckpt, totals, file_glob="bills.parquet"))
+    run_to_end([start_daily_totals(spark, root, "bills", out, ckpt, totals, file_glob="bills.parquet")])
     table = daily_table(spark, out, totals)
     if table is None:
         return spark.createDataFrame([], "payment_date date, revenue decimal(17,2), bill_count bigint")
@@ -273,12 +282,14 @@ def stream_daily_revenue(spark, root):
 
 
 def appointment_demand_totals() -> DailyTotals:
+    """Appointments per day, and those of the walk-in account."""
     return DailyTotals(
         "appt_date",
-        lambda: [
-            F.count(F.lit(1)).alias("appointments"),
-            F.count_if(F.col("customer_id") == WALK_IN_CUSTOMER).alias("walk_in_appointments"),
-        ],
+        lambda: {
+            "appointments": F.lit(1),
+            "walk_in_appointments": F.when(F.col("customer_id") == WALK_IN_CUSTOMER, 1).otherwise(0),
+        },
+        {"appointments": "bigint", "walk_in_appointments": "bigint"},
         "daily_demand",
     )
 
@@ -286,9 +297,7 @@ def appointment_demand_totals() -> DailyTotals:
 def stream_appointment_demand(spark, root):
     out, ckpt = _stream_dirs(spark, "appointment-demand", root)
     totals = appointment_demand_totals()
-    run_to_end(
-        start_keyed_ingest(spark, root, "appointments", out, ckpt, totals, file_glob="appointments.parquet")
-    )
+    run_to_end([start_daily_totals(spark, root, "appointments", out, ckpt, totals, file_glob="appointments.parquet")])
     table = daily_table(spark, out, totals)
     if table is None:
         return spark.createDataFrame([], "appt_date date, appointments bigint, walk_in_appointments bigint")

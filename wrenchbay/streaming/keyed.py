@@ -11,9 +11,13 @@ streaming aggregation keeps, per key, the least and greatest version seen
 (`min`/`max` of the row struct; equal means one version) in the checkpointed
 state store.  Each micro-batch emits only the keys it changed; `foreachBatch`
 writes them to a folder named by the batch id (rewritten whole if the batch
-is retried), and, for every day those keys touch, the day's totals
-recomputed from the stored key states.  Readers take the newest row per key
-(and per day).
+is retried).  Readers take the newest row per key.
+
+Daily totals use a second stateful step per key (`applyInPandasWithState`)
+that remembers the first version and whether another arrived, and emits the
+key's signed contribution only when it starts or stops counting.  A batch
+adds those contributions to the totals of the days it touched, so its cost
+grows with the batch, not with the history.
 
 State grows with the number of distinct keys, because copies and conflicts
 may arrive arbitrarily late; the RocksDB state store keeps it on local disk
@@ -57,12 +61,18 @@ def read_stream(
 
 @dataclass(frozen=True)
 class DailyTotals:
-    """Per-day totals kept next to the key states: day column and aggregates."""
+    """Per-day totals of a keyed table: the day column and, per measure, the
+    column expression of one row's contribution and its SQL type (a sum of
+    contributions gives the measure)."""
 
     day: str
-    measures: Callable[[], list[Column]]
+    contributions: Callable[[], dict[str, Column]]
+    types: dict[str, str]
     name: str = "daily"
 
+    def measures(self) -> list[Column]:
+        return [F.sum(expr).cast(self.types[n]).alias(n) for n, expr in self.contributions().items()]
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     if "://" not in path or path.startswith("file:"):
@@ -106,7 +116,6 @@ def start_keyed_ingest(
     table: Table | str,
     out: str,
     checkpoint: str,
-    totals: DailyTotals | None = None,
     max_files: int | None = None,
     available_now: bool = True,
     file_glob: str | None = None,
@@ -139,13 +148,7 @@ def start_keyed_ingest(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            batch.write.mode("overwrite").parquet(f"{out}/keys/batch={batch_id}")
-            if totals is not None:
-                _write_daily(batch.sparkSession, batch, batch_id, out, spec, totals)
-        finally:
-            batch.unpersist()
+        batch.write.mode("overwrite").parquet(f"{out}/keys/batch={batch_id}")
 
     keyed = (
         states.writeStream.outputMode("update")
@@ -157,25 +160,115 @@ def start_keyed_ingest(
     return quarantine, keyed
 
 
-def _write_daily(spark, batch: DataFrame, batch_id: int, out: str, spec: Table, totals: DailyTotals) -> None:
-    """Recompute the totals of every day touched by this batch's keys."""
-    day = totals.day
-    touched = (
-        batch.select(F.col(f"lo.{day}").alias(day))
-        .unionByName(batch.select(F.col(f"hi.{day}").alias(day)))
-        .filter(F.col(day).isNotNull())
-        .distinct()
+def _contribution_tracker(measures: list[str]):
+    """Per key: remember the first version seen and whether another arrived.
+
+    Emits the key's contribution to its day when it starts to count, and the
+    negated contribution when a disagreeing version makes it stop counting.
+    Identical copies change nothing.  Runs once per key and micro-batch on
+    that key's new rows only.
+    """
+    import pandas as pd
+
+    columns = ["day", *measures, "_rows"]
+
+    def plain(x):
+        return x.item() if hasattr(x, "item") else x
+
+    def step(key, batches, state):
+        if state.exists:
+            version, day, *values, conflict = state.get
+        else:
+            version, day, values, conflict = None, None, [None] * len(measures), False
+        was_counted = version is not None and not conflict
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            seen = pdf["_0"].tolist()
+            if version is None:
+                version, day = seen[0], plain(pdf["_1"].iloc[0])
+                values = [plain(pdf[f"_{i + 2}"].iloc[0]) for i in range(len(measures))]
+            if any(v != version for v in seen):
+                conflict = True
+        state.update((version, day, *values, conflict))
+        counted = version is not None and not conflict
+        out = []
+        if counted and not was_counted:
+            out.append([day, *values, 1])
+        if was_counted and not counted:
+            out.append([day, *[-v for v in values], -1])
+        yield pd.DataFrame(out, columns=columns)
+
+    return step
+
+
+def start_daily_totals(
+    spark: SparkSession,
+    source: str,
+    table: Table | str,
+    out: str,
+    checkpoint: str,
+    totals: DailyTotals,
+    max_files: int | None = None,
+    available_now: bool = True,
+    file_glob: str | None = None,
+):
+    """Keep per-day totals of a keyed table up to date as its rows arrive.
+
+    Rows are typed and checked; per key, a stateful step tracks whether the
+    key counts (exactly one version seen) and emits signed contributions
+    only when that changes.  Each micro-batch adds its contributions to the
+    totals of the days it touched and writes those days' new totals under
+    its batch id, so a batch reads and writes only its own days.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    spec = TABLES[table] if isinstance(table, str) else table
+    use_rocksdb_state(spark)
+    trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
+    contributions = totals.contributions()
+    names = list(contributions)
+    typed = typed_rows(read_stream(spark, source, spec.raw_schema, max_files, file_glob), spec)
+    valid = typed.filter(F.col(REASON).isNull())
+    rows = valid.select(
+        F.col(spec.key).alias("_key"),
+        F.to_json(F.struct(*[F.col(c) for c in spec.column_names])).alias("_0"),
+        F.col(totals.day).alias("_1"),
+        *[expr.cast(totals.types[n]).alias(f"_{i + 2}") for i, (n, expr) in enumerate(contributions.items())],
     )
-    states = _latest(spark.read.parquet(f"{out}/keys").filter(F.col("batch") <= batch_id), spec.key)
-    current = states.filter(F.col("lo").eqNullSafe(F.col("hi"))).select("lo.*")
-    per_day = (
-        current.join(touched, day, "left_semi")
-        .groupBy(day)
-        .agg(*totals.measures(), F.count(F.lit(1)).alias("_rows"))
+    day_type = spec.column(totals.day).output_type.simpleString()
+    measure_fields = ", ".join(f"{n} {totals.types[n]}" for n in names)
+    deltas = rows.groupBy("_key").applyInPandasWithState(
+        _contribution_tracker(names),
+        f"day {day_type}, {measure_fields}, _rows bigint",
+        f"version string, day {day_type}, {measure_fields}, conflict boolean",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        day = totals.day
+        change = batch.groupBy(F.col("day").alias(day)).agg(
+            *[F.sum(n).alias(n) for n in names], F.sum("_rows").alias("_rows")
+        )
+        path = f"{out}/{totals.name}"
+        parts = [change]
+        if _exists(session, path):
+            previous = _latest(session.read.parquet(path).filter(F.col("batch") < batch_id), day)
+            parts.append(previous.join(change.select(day), day, "left_semi").select(day, *names, "_rows"))
+        merged = (
+            parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0]
+        ).groupBy(day).agg(*[F.sum(n).cast(totals.types[n]).alias(n) for n in names], F.sum("_rows").alias("_rows"))
+        merged.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+    return (
+        deltas.writeStream.outputMode("append")
+        .foreachBatch(write_batch)
+        .option("checkpointLocation", f"{checkpoint}/daily")
+        .trigger(**trigger)
+        .start()
     )
-    # Touched days that lost all their rows are written with _rows = 0.
-    result = touched.join(per_day, day, "left").withColumn("_rows", F.coalesce("_rows", F.lit(0)))
-    result.write.mode("overwrite").parquet(f"{out}/{totals.name}/batch={batch_id}")
 
 
 def run_to_end(queries) -> None:
@@ -187,6 +280,6 @@ def run_to_end(queries) -> None:
 
 
 __all__ = [
-    "DailyTotals", "start_keyed_ingest", "typed_table", "daily_table", "run_to_end",
+    "DailyTotals", "start_keyed_ingest", "start_daily_totals", "typed_table", "daily_table", "run_to_end",
     "key_states", "use_rocksdb_state", "read_stream",
 ]
