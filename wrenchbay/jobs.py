@@ -143,8 +143,33 @@ def approx_serviced_vehicles_by_month(spark, root):
     return analytics.approx_serviced_vehicles_by_month(Shop(spark, root))
 def approx_turnaround_percentiles(spark, root): return analytics.approx_turnaround_percentiles(Shop(spark, root))
 def approx_bill_quantiles(spark, root): return analytics.approx_bill_quantiles(Shop(spark, root))
-def predict_turnaround_days(spark, root): return learn.predict_turnaround_days(Shop(spark, root))
-def forecast_daily_appointments(spark, root): return learn.forecast_daily_appointments(Shop(spark, root))
+
+
+def predict_turnaround_days(spark, root, out: str | None = None):
+    """Predicted days to finish for every open job; the held-out error of the
+    model and of the median baseline are stored next to the predictions."""
+    model = learn.fit_turnaround(Shop(spark, root))
+    out = out or _work_dir(spark, "turnaround-model", root)
+    metrics = spark.createDataFrame(
+        [(model.feature or "none", model.heldout_mae, model.baseline_mae)],
+        "feature string, heldout_mae double, baseline_mae double",
+    )
+    write_versioned(metrics, f"{out}/evaluation")
+    stored = replace_table(model.predictions, f"{out}/predictions")
+    model.release()
+    return stored
+
+
+def forecast_daily_appointments(spark, root, out: str | None = None):
+    """Four-week daily appointment forecast; its error and the seasonal naive
+    error (where actual counts exist) are stored next to it."""
+    result = learn.forecast_appointments(Shop(spark, root))
+    out = out or _work_dir(spark, "appointment-forecast", root)
+    metrics = spark.createDataFrame(
+        [(result.mae, result.seasonal_naive_mae)], "forecast_mae double, seasonal_naive_mae double"
+    )
+    write_versioned(metrics, f"{out}/evaluation")
+    return replace_table(result.forecast, f"{out}/forecast")
 
 
 def customer_phone_history(spark, root):

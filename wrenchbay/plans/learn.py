@@ -20,6 +20,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,11 +89,19 @@ class TurnaroundModel:
     predictions: DataFrame
     heldout_mae: float | None
     baseline_mae: float | None
+    features: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the cached job features once the predictions are stored."""
+        if self.features is not None:
+            self.features.unpersist()
 
 
 def fit_turnaround(t: Tables, min_support: int = 100, validation_share: int = 5) -> TurnaroundModel:
     """Fit, choose and evaluate the turnaround model; predict every open job."""
-    jobs = job_features(t)
+    # Features are used by every candidate model: computed once and kept in
+    # memory (spilling to disk) until `release`.
+    jobs = job_features(t).persist(StorageLevel.MEMORY_AND_DISK)
     finished = jobs.filter(F.col("complete") & F.col("days").isNotNull() & (F.col("days") >= 0))
     heldout = finished.filter(F.col("service_id").endswith("0"))
     train = finished.filter(~F.col("service_id").endswith("0"))
@@ -112,7 +121,7 @@ def fit_turnaround(t: Tables, min_support: int = 100, validation_share: int = 5)
     log.info("turnaround model: feature=%s held-out MAE=%s baseline MAE=%s", best, heldout_mae, baseline_mae)
     open_jobs = jobs.filter(F.col("open"))
     predictions = _predict(open_jobs, best, groups, overall).select("service_id", "predicted_days")
-    return TurnaroundModel(best, predictions, heldout_mae, baseline_mae)
+    return TurnaroundModel(best, predictions, heldout_mae, baseline_mae, jobs)
 
 
 def predict_turnaround_days(t: Tables) -> DataFrame:
