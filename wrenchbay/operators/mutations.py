@@ -7,7 +7,7 @@ writes a new version and never overwrites the files being read.
 
 * An update is one projection: `when(predicate, new).otherwise(old)` for each
   assigned column.  Parameter values are checked against the declared limits
-  on the driver before any job runs; a value that breaks one refuses the
+  in the Spark driver before any job runs; a value that breaks one refuses the
   update and the table is returned unchanged.
 * A delete first counts, per child table, the rows that still refer to a
   matched key (children are reduced to per-key counts, then joined to the
@@ -50,7 +50,7 @@ class Outcome:
             log.warning("mutation refused: %s %s", self.reason, self.details or "")
 
 
-# --- parameter checks (driver side: they look at one literal, not at data) ---
+# --- parameter checks (they look at one literal value, not at data) ---
 
 def _key(value: str | None) -> str | None:
     return None if value is None else value.strip().upper()
