@@ -21,3 +21,15 @@ def con(data_dir):
 @pytest.mark.parametrize("name", list(REPORTS))
 def test_report_matches_sql(shop, con, name):
     assert assert_same_rows(REPORTS[name](shop), con, REPORTS_SQL[name]) > 0
+
+
+@pytest.mark.parametrize(
+    "name", ["open_services", "completed_services", "parts_usage_detail", "appointment_schedule", "appointments_after"]
+)
+def test_reports_with_hot_keys_salted(shop, con, name, monkeypatch):
+    """With a low threshold the walk-in account and busy mechanics take the salted path."""
+    from wrenchbay.operators import skew
+
+    monkeypatch.setattr(skew, "HOT_ROWS", 50)
+    monkeypatch.setattr(skew, "SPLITS", 5)
+    assert assert_same_rows(REPORTS[name](shop), con, REPORTS_SQL[name]) > 0

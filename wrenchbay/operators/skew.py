@@ -1,0 +1,65 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+The walk-in account holds a tenth of all appointments and bills, and a few
+mechanics draw most parts.  In a sort-merge join every row of such a key
+lands in one task.  `skew_safe_join` spreads them:
+
+1. Rows per key of the large side are counted (map-side combined, one small
+   row per key and task).  Keys with at least `hot_rows` rows are hot; there
+   are at most (rows of the large side) / `hot_rows` of them, which is the
+   bound that makes broadcasting the hot-key list safe.
+2. A large-side row of a hot key gets a salt in [0, splits) from a hash of
+   its own columns (deterministic, so a retried task sees the same split);
+   other rows get salt 0.
+3. Rows of hot keys on the other side are repeated once per salt; other rows
+   keep salt 0.  The join on (key, salt) then matches every pair exactly once
+   while a hot key's rows are spread over `splits` tasks.
+
+When no key is hot the plan is an ordinary join plus one small aggregation,
+which shares its input exchange with the join.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+HOT_ROWS = 1_000_000
+SPLITS = 32
+
+
+def hot_keys(df: DataFrame, key: str, hot_rows: int | None = None) -> DataFrame:
+    """Keys of `df` held by at least `hot_rows` rows (at most len(df) / hot_rows keys)."""
+    hot_rows = HOT_ROWS if hot_rows is None else hot_rows
+    return (
+        df.filter(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .filter(F.col("_rows") >= hot_rows)
+        .select(key, F.lit(True).alias("_hot"))
+    )
+
+
+def skew_safe_join(
+    large: DataFrame,
+    other: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot_rows: int | None = None,
+    splits: int | None = None,
+) -> DataFrame:
+    """`large.join(other, key, how)` with the rows of hot keys spread over tasks.
+
+    `how` is "inner" or "left" (rows of `large` are kept).
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("skew_safe_join supports inner and left joins")
+    splits = SPLITS if splits is None else splits
+    hot = F.broadcast(hot_keys(large, key, hot_rows))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in large.columns]), F.lit(splits))
+    big = large.join(hot, key, "left").withColumn(
+        "_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0)).cast("int")
+    ).drop("_hot")
+    replicas = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(splits - 1))).otherwise(F.array(F.lit(0)))
+    small = other.join(hot, key, "left").withColumn("_salt", F.explode(replicas)).drop("_hot")
+    return big.join(small, [key, "_salt"], how).drop("_salt")
