@@ -160,3 +160,16 @@ def test_skew_safe_join_equals_plain_join(spark):
         got = sorted((tuple(r) for r in skew_safe_join(fact, dim, "k", how, hot_rows=50, splits=4).collect()),
                      key=str)
         assert got == expected, how
+
+
+def test_connected_components_with_salted_hubs(spark, monkeypatch):
+    from wrenchbay.operators import skew
+
+    monkeypatch.setattr(skew, "HOT_ROWS", 10)
+    monkeypatch.setattr(skew, "SPLITS", 3)
+    nodes = [f"N{i:03d}" for i in range(120)]
+    edges = [("N050", f"N{i:03d}") for i in range(60, 110)] + [(f"N{i:03d}", f"N{i + 1:03d}") for i in range(10, 30)]
+    node_df = spark.createDataFrame([(n,) for n in nodes], "node string")
+    edge_df = spark.createDataFrame(edges, "a string, b string")
+    got = {r.node: (r.group_id, r.group_size) for r in connected_components(node_df, edge_df).collect()}
+    assert got == _components_by_brute_force(nodes, edges)

@@ -11,8 +11,8 @@ of its component.
 * Edges are kept as (a, b) with a > b; nodes are compared as strings
   (character code order).
 * A node with millions of neighbours (a hub) is only ever aggregated, which
-  combines map-side, and joined to its one-row minimum, which adaptive
-  execution either broadcasts or splits as a skewed partition.
+  combines map-side, and joined to its one-row minimum with
+  `skew_safe_join`, which spreads the hub's edges over many tasks.
 * Groups of nodes that share a property are linked as a star to the group's
   least member (`star_edges`), never as all pairs.
 * The edge set is checkpointed to the session's checkpoint folder every
@@ -24,6 +24,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wrenchbay.operators.skew import skew_safe_join
 from wrenchbay.session import checkpoint_root
 
 
@@ -42,7 +43,7 @@ def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
         F.col("g").isNotNull() & F.col("n").isNotNull()
     )
     roots = m.groupBy("g").agg(F.min("n").alias("root"))
-    return m.join(roots, "g").select(F.col("n").alias("a"), F.col("root").alias("b"))
+    return skew_safe_join(m, roots, "g").select(F.col("n").alias("a"), F.col("root").alias("b"))
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -51,14 +52,14 @@ def _large_star(e: DataFrame) -> DataFrame:
         "a", F.least(F.col("a"), F.col("m")).alias("m")
     )
     # For every neighbour v above u, link v to the least node around u.
-    return _orient(both.filter(F.col("b") > F.col("a")).join(least, "a").select(
-        F.col("b").alias("a"), F.col("m").alias("b")))
+    upward = skew_safe_join(both.filter(F.col("b") > F.col("a")), least, "a")
+    return _orient(upward.select(F.col("b").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     # e is oriented: b < a, so b is a lower neighbour of a.
     least = e.groupBy("a").agg(F.min("b").alias("m"))
-    lower = e.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    lower = skew_safe_join(e, least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     centre = least.select("a", F.col("m").alias("b"))
     return _orient(lower.unionByName(centre))
 
@@ -94,4 +95,5 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
         "node", F.coalesce(F.col("b"), F.col("node")).alias("group_id")
     )
     sizes = label.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return label.join(sizes, "group_id").select("node", "group_id", "group_size")
+    # One group may hold a large share of all nodes (the walk-in account's).
+    return skew_safe_join(label, sizes, "group_id").select("node", "group_id", "group_size")
