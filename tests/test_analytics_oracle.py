@@ -27,6 +27,7 @@ CASES = {
     "appointment_hour_profile": (analytics.appointment_hour_profile, sql.APPOINTMENT_HOUR_PROFILE_SQL),
     "delete_impact_customers": (integrity.delete_impact_customers, sql.DELETE_IMPACT_CUSTOMERS_SQL),
     "lapsed_customers": (analytics.lapsed_customers, sql.LAPSED_CUSTOMERS_SQL),
+    "customer_lifetime_value": (analytics.customer_lifetime_value, sql.CUSTOMER_LIFETIME_VALUE_SQL),
 }
 
 RAW_CASES = {

@@ -466,3 +466,52 @@ def lapsed_customers(t: Tables, as_of: str | dt.date = "2023-12-31", min_days: i
         .filter(F.col("days_since") > min_days)
         .select("customer_id", "customer_name", "telephone_number", "appointments", "last_appointment", "days_since")
     )
+
+
+def customer_lifetime_value(t: Tables, months: int = 12, as_of: str | dt.date = LAST_DAY) -> DataFrame:
+    """Revenue per customer in the first `months` months after the first bill,
+    for cohort reports, with the lifetime totals up to `as_of` beside it.
+
+    A bill counts in the window when it is paid before the first payment day
+    plus `months` months.  `window_complete` is false while that window still
+    reaches past `as_of`, so young customers are not read as low-value ones.
+    Bills without a customer or payment day cannot be placed and are left out.
+
+    Bills are summed per customer and day first (map-side, then an exchange
+    on customer and day that spreads the walk-in account's bills over
+    tasks).  The first day comes from a window over those day rows: its
+    exchange on customer_id moves one narrow row per customer and day, so a
+    hot customer weighs its number of days, not its number of bills.  The
+    per-customer sums reuse that partitioning.
+    """
+    day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
+    daily = (
+        t["bills"]
+        .filter(
+            F.col("customer_id").isNotNull()
+            & F.col("payment_date").isNotNull()
+            & (F.col("payment_date") <= F.lit(day))
+        )
+        .groupBy("customer_id", "payment_date")
+        .agg(F.count(F.lit(1)).alias("bills"), F.sum("total_bill").alias("billed"))
+        .withColumn("first_payment", F.min("payment_date").over(Window.partitionBy("customer_id")))
+    )
+    in_window = F.col("payment_date") < F.add_months("first_payment", months)
+    per_customer = daily.groupBy("customer_id", "first_payment").agg(
+        F.sum(F.when(in_window, F.col("bills")).otherwise(F.lit(0))).alias("window_bills"),
+        F.sum(F.when(in_window, F.col("billed"))).cast(SUM_MONEY).alias("window_revenue"),
+        F.sum("bills").alias("lifetime_bills"),
+        F.sum("billed").cast(SUM_MONEY).alias("lifetime_revenue"),
+    )
+    customers = t["customers"].select("customer_id", "customer_name")
+    return customers.join(per_customer, "customer_id").select(
+        "customer_id",
+        "customer_name",
+        "first_payment",
+        F.date_format("first_payment", "yyyy-MM").alias("cohort_month"),
+        "window_bills",
+        "window_revenue",
+        "lifetime_bills",
+        "lifetime_revenue",
+        (F.add_months("first_payment", months) <= F.date_add(F.lit(day), 1)).alias("window_complete"),
+    )

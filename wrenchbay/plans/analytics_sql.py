@@ -293,3 +293,16 @@ SELECT c.customer_id, c.customer_name, c.telephone_number, v.appointments, v.las
        CAST(DATE '2023-12-31' - v.last_appointment AS INTEGER) AS days_since
 FROM customers_c c JOIN v ON v.customer_id = c.customer_id
 WHERE DATE '2023-12-31' - v.last_appointment > 365"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""WITH {CUSTOMERS_CTE}, {BILLS_CTE},
+b AS (SELECT customer_id, payment_date, total_bill FROM bills_c
+      WHERE customer_id IS NOT NULL AND payment_date IS NOT NULL AND payment_date <= DATE '2023-12-31'),
+f AS (SELECT customer_id, min(payment_date) AS first_payment FROM b GROUP BY 1)
+SELECT c.customer_id, c.customer_name, f.first_payment, strftime(f.first_payment, '%Y-%m') AS cohort_month,
+       count(*) FILTER (WHERE b.payment_date < f.first_payment + INTERVAL 12 MONTH) AS window_bills,
+       CAST(sum(b.total_bill) FILTER (WHERE b.payment_date < f.first_payment + INTERVAL 12 MONTH)
+            AS DECIMAL(17,2)) AS window_revenue,
+       count(*) AS lifetime_bills, CAST(sum(b.total_bill) AS DECIMAL(17,2)) AS lifetime_revenue,
+       f.first_payment + INTERVAL 12 MONTH <= DATE '2024-01-01' AS window_complete
+FROM customers_c c JOIN f ON f.customer_id = c.customer_id JOIN b ON b.customer_id = c.customer_id
+GROUP BY c.customer_id, c.customer_name, f.first_payment"""
