@@ -28,6 +28,7 @@ CASES = {
     "delete_impact_customers": (integrity.delete_impact_customers, sql.DELETE_IMPACT_CUSTOMERS_SQL),
     "lapsed_customers": (analytics.lapsed_customers, sql.LAPSED_CUSTOMERS_SQL),
     "customer_lifetime_value": (analytics.customer_lifetime_value, sql.CUSTOMER_LIFETIME_VALUE_SQL),
+    "cohort_retention": (analytics.cohort_retention, sql.COHORT_RETENTION_SQL),
 }
 
 RAW_CASES = {

@@ -1,5 +1,5 @@
-"""Customer lifetime value on small typed tables built here (all names and
-amounts are made up), checked against a plain Python count."""
+"""Customer lifetime value and cohort retention on small typed tables built
+here (all names and amounts are made up), checked against plain Python counts."""
 
 import datetime as dt
 from decimal import Decimal
@@ -55,13 +55,17 @@ def brute_force(months):
     return out
 
 
-def test_lifetime_value_matches_brute_force(spark):
-    t = {
+def tables(spark):
+    return {
         "customers": spark.createDataFrame(CUSTOMERS, "customer_id string, customer_name string"),
         "bills": spark.createDataFrame(
             BILLS, "customer_id string, payment_date date, total_bill decimal(7,2)"
         ).repartition(3),
     }
+
+
+def test_lifetime_value_matches_brute_force(spark):
+    t = tables(spark)
     for months in (1, 12):
         got = {
             r["customer_id"]: tuple(r)[1:]
@@ -73,3 +77,28 @@ def test_lifetime_value_matches_brute_force(spark):
     assert twelve["C-2"]["window_bills"] == 2 and twelve["C-2"]["window_revenue"] == D("3.00")
     assert twelve["C-3"]["window_revenue"] is None and not twelve["C-3"]["window_complete"]
     assert twelve["C-0"]["lifetime_bills"] == 2000
+
+
+def test_cohort_retention_matches_brute_force(spark):
+    names = dict(CUSTOMERS)
+    months = {}
+    for c, p, _ in BILLS:
+        if c in names and p is not None and p <= AS_OF:
+            months.setdefault(c, set()).add((p.year, p.month))
+    counts = {}
+    for seen in months.values():
+        first = min(seen)
+        for y, m in seen:
+            key = (f"{first[0]}-{first[1]:02d}", (y - first[0]) * 12 + m - first[1])
+            counts[key] = counts.get(key, 0) + 1
+    expected = {
+        (cohort, since): (n, counts[(cohort, 0)], n / counts[(cohort, 0)])
+        for (cohort, since), n in counts.items()
+    }
+    got = {
+        (r["cohort_month"], r["months_since"]): (r["active_customers"], r["cohort_customers"], r["retention"])
+        for r in analytics.cohort_retention(tables(spark), as_of=AS_OF).collect()
+    }
+    assert got == expected
+    assert got[("2021-01", 0)] == (2, 2, 1.0)
+    assert got[("2021-01", 12)] == (2, 2, 1.0)

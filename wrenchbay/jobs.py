@@ -135,6 +135,7 @@ def vehicles_never_serviced(spark, root): return analytics.vehicles_never_servic
 def customers_without_appointments(spark, root): return analytics.customers_without_appointments(Shop(spark, root))
 def lapsed_customers(spark, root): return analytics.lapsed_customers(Shop(spark, root))
 def customer_lifetime_value(spark, root): return analytics.customer_lifetime_value(Shop(spark, root))
+def cohort_retention(spark, root): return analytics.cohort_retention(Shop(spark, root))
 def repeat_visit_rate_by_make(spark, root): return analytics.repeat_visit_rate_by_make(Shop(spark, root))
 def part_price_outliers(spark, root): return analytics.part_price_outliers(Shop(spark, root))
 def appointment_hour_profile(spark, root): return analytics.appointment_hour_profile(Shop(spark, root))

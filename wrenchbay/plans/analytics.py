@@ -515,3 +515,45 @@ def customer_lifetime_value(t: Tables, months: int = 12, as_of: str | dt.date =
         "lifetime_revenue",
         (F.add_months("first_payment", months) <= F.date_add(F.lit(day), 1)).alias("window_complete"),
     )
+
+
+def cohort_retention(t: Tables, as_of: str | dt.date = LAST_DAY) -> DataFrame:
+    """Per first-payment month (cohort) and months since it, the customers
+    who paid in that month and their share of the cohort, for retention
+    curves.  Bills up to `as_of` of customers on file count.
+
+    Bills are reduced to distinct (customer, month) pairs first, with an
+    exchange on both columns so a hot customer's bills spread over tasks;
+    after that a customer weighs at most its number of active months.  The
+    cohort window and the join to the (unique) customer ids share one
+    exchange on customer_id; an inner join is used rather than a semi join
+    because the optimizer would push a semi join below the distinct, onto
+    the raw bills.  Cohort sizes come from a window over the small
+    per-offset counts, so the bills are read once.
+    """
+    day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
+    active_months = (
+        t["bills"]
+        .filter(
+            F.col("customer_id").isNotNull()
+            & F.col("payment_date").isNotNull()
+            & (F.col("payment_date") <= F.lit(day))
+        )
+        .select("customer_id", F.trunc("payment_date", "month").alias("month"))
+        .distinct()
+        .withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+        .join(t["customers"].select("customer_id"), "customer_id")
+    )
+    per_offset = active_months.groupBy(
+        "cohort", F.months_between("month", "cohort").cast("int").alias("months_since")
+    ).agg(F.count(F.lit(1)).alias("active_customers"))
+    first_month = F.when(F.col("months_since") == 0, F.col("active_customers"))
+    return per_offset.withColumn(
+        "cohort_customers", F.max(first_month).over(Window.partitionBy("cohort"))
+    ).select(
+        F.date_format("cohort", "yyyy-MM").alias("cohort_month"),
+        "months_since",
+        "active_customers",
+        "cohort_customers",
+        (F.col("active_customers") / F.col("cohort_customers")).alias("retention"),
+    )

@@ -306,3 +306,15 @@ SELECT c.customer_id, c.customer_name, f.first_payment, strftime(f.first_payment
        f.first_payment + INTERVAL 12 MONTH <= DATE '2024-01-01' AS window_complete
 FROM customers_c c JOIN f ON f.customer_id = c.customer_id JOIN b ON b.customer_id = c.customer_id
 GROUP BY c.customer_id, c.customer_name, f.first_payment"""
+
+COHORT_RETENTION_SQL = f"""WITH {CUSTOMERS_CTE}, {BILLS_CTE},
+m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', payment_date) AS DATE) AS month FROM bills_c
+      WHERE customer_id IN (SELECT customer_id FROM customers_c)
+        AND payment_date IS NOT NULL AND payment_date <= DATE '2023-12-31'),
+a AS (SELECT month, min(month) OVER (PARTITION BY customer_id) AS cohort FROM m),
+p AS (SELECT cohort, CAST(datediff('month', cohort, month) AS INTEGER) AS months_since,
+             count(*) AS active_customers FROM a GROUP BY 1, 2)
+SELECT strftime(p.cohort, '%Y-%m') AS cohort_month, p.months_since, p.active_customers,
+       s.active_customers AS cohort_customers,
+       CAST(p.active_customers AS DOUBLE) / s.active_customers AS retention
+FROM p JOIN p s ON s.cohort = p.cohort AND s.months_since = 0"""
