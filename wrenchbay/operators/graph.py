@@ -11,8 +11,8 @@ of its component.
 * Edges are kept as (a, b) with a > b; nodes are compared as strings
   (character code order).
 * A node with millions of neighbours (a hub) is only ever aggregated, which
-  combines map-side, and joined to its one-row minimum with
-  `skew_safe_join`, which spreads the hub's edges over many tasks.
+  combines map-side, and joined to its one-row minimum, where adaptive
+  execution splits the hub's edges over many tasks.
 * Groups of nodes that share a property are linked as a star to the group's
   least member (`star_edges`), never as all pairs.
 * The edge set is checkpointed to the session's checkpoint folder every
@@ -24,7 +24,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wrenchbay.operators.skew import skew_safe_join
 from wrenchbay.session import checkpoint_root
 
 
@@ -43,7 +42,7 @@ def star_edges(members: DataFrame, group: str, node: str) -> DataFrame:
         F.col("g").isNotNull() & F.col("n").isNotNull()
     )
     roots = m.groupBy("g").agg(F.min("n").alias("root"))
-    return skew_safe_join(m, roots, "g").select(F.col("n").alias("a"), F.col("root").alias("b"))
+    return m.join(roots, "g").select(F.col("n").alias("a"), F.col("root").alias("b"))
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -52,14 +51,14 @@ def _large_star(e: DataFrame) -> DataFrame:
         "a", F.least(F.col("a"), F.col("m")).alias("m")
     )
     # For every neighbour v above u, link v to the least node around u.
-    upward = skew_safe_join(both.filter(F.col("b") > F.col("a")), least, "a")
+    upward = both.filter(F.col("b") > F.col("a")).join(least, "a")
     return _orient(upward.select(F.col("b").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     # e is oriented: b < a, so b is a lower neighbour of a.
     least = e.groupBy("a").agg(F.min("b").alias("m"))
-    lower = skew_safe_join(e, least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    lower = e.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
     centre = least.select("a", F.col("m").alias("b"))
     return _orient(lower.unionByName(centre))
 
@@ -73,27 +72,30 @@ def _is_star_forest(e: DataFrame) -> bool:
     return chained == 0
 
 
+def component_roots(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """(a, b): every node that an edge (a, b) links to a smaller one, and the least node it can reach."""
+    checkpoint_root(edges.sparkSession)
+    e = _orient(edges.select("a", "b")).checkpoint()
+    for _ in range(max_rounds):
+        if _is_star_forest(e):
+            return e
+        e = _small_star(_large_star(e)).checkpoint()
+    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """(node, group_id, group_size) for every node; group_id is the least node.
 
     `nodes` has one column `node`; `edges` has columns `a` and `b`.  Edges
     touching a node that is not in `nodes` are ignored.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
     node_ids = nodes.select(F.col("node")).distinct()
     e = edges.select("a", "b").join(node_ids.withColumnRenamed("node", "a"), "a", "left_semi")
     e = e.join(node_ids.withColumnRenamed("node", "b"), "b", "left_semi")
-    e = _orient(e).checkpoint()
-    for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
-        if _is_star_forest(e):
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    e = component_roots(e, max_rounds)
     label = node_ids.join(e.withColumnRenamed("a", "node"), "node", "left").select(
         "node", F.coalesce(F.col("b"), F.col("node")).alias("group_id")
     )
     sizes = label.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     # One group may hold a large share of all nodes (the walk-in account's).
-    return skew_safe_join(label, sizes, "group_id").select("node", "group_id", "group_size")
+    return label.join(sizes, "group_id").select("node", "group_id", "group_size")
