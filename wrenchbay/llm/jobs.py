@@ -3,10 +3,23 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wrenchbay.llm import byte_pairs, language, near_text, packing, personal_data, quality
+from wrenchbay.llm import (
+    archive,
+    byte_pairs,
+    language,
+    licences,
+    near_text,
+    near_vectors,
+    packing,
+    personal_data,
+    quality,
+    secret_scan,
+)
+from wrenchbay.session import checkpoint_root
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,3 +56,25 @@ def encoding_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to byte-pair tokens and decoded again, as digests."""
     return byte_pairs.encoding_digests(
         _table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+
+
+def near_vector_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's links and group of near duplicates."""
+    return near_vectors.near_vector_groups(_table(spark, folder, "embeddings"))
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence that each document's notices name."""
+    return licences.find_licences(_table(spark, folder, "documents"))
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, and how many of them look live."""
+    return secret_scan.find_secrets(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page archived as a WARC record and read back."""
+    place = f"{checkpoint_root(spark)}/archive-{uuid.uuid4().hex}"
+    archive.write_archive(_table(spark, folder, "pages"), place)
+    return archive.record_figures(archive.read_records(spark, place))
