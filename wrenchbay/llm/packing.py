@@ -33,7 +33,7 @@ from wrenchbay.session import checkpoint_root
 SIZE = 4096
 END_ID = 1
 _SPLITS = 64  # parts that the pieces of one length are numbered in
-_CACHE_WORDS = 600_000
+_CACHE_WORDS = 1_000_000
 _CONTROL = re.compile("[\x1c-\x1f]")
 _TAIL = ".,!|$%&*#"
 _encoders: dict[int, "WordEncoder"] = {}
@@ -58,26 +58,26 @@ class WordEncoder:
             self.last[i] = token.endswith("</w>")
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, words: set[str]) -> None:
-        split = {}
-        for word in words:
-            low = word.lower() if _simple(word) else word
-            body = low.rstrip(_TAIL)
-            split[word] = (body, low[len(body):]) if body != low and body[-1:].isalnum() else (low, "")
-        parts = sorted({p for pair in split.values() for p in pair if p and p not in self.known})
-        letters = [p for p in parts if p.isalpha() and _simple(p)]
+    def _learn(self, words: list[str]) -> None:
+        known, joined = self.known, "\n".join(words)
+        low = joined.lower().split("\n") if _simple(joined) else [w.lower() if _simple(w) else w for w in words]
+        bodies = [w.rstrip(_TAIL) for w in low]
+        bodies = [b if b[-1:].isalnum() else w for b, w in zip(bodies, low)]
+        tails = [w[len(b):] for b, w in zip(bodies, low)]
+        known[""] = b""
+        parts = [p for p in {*bodies, *tails} if p not in known]
+        letters = [p for p in parts if p.isalpha()]
         groups = [letters[i: i + 1000] for i in range(0, len(letters), 1000)]
+        groups = [g for g in groups if _simple("".join(g))]
         for group, encoded in zip(groups, self.plain.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
             ids = np.array(encoded.ids, dtype="<u4")
             ends = ((np.flatnonzero(self.last[ids]) + 1) * 4).tolist()  # a word's last token says that it ends there
             found = ids.tobytes()
-            self.known.update(zip(group, [found[a:b] for a, b in zip([0, *ends], ends)]))
-        others = [p for p in parts if p not in self.known]
-        for part, found in zip(others, self.whole.encode_batch_fast(others, add_special_tokens=False)):
-            self.known[part] = np.array(found.ids, dtype="<u4").tobytes()
-        self.known[""] = b""
-        for word, (body, tail) in split.items():
-            self.known[word] = self.known[body] + self.known[tail]
+            known.update(zip(group, [found[a:b] for a, b in zip([0, *ends], ends)]))
+        others = [p for p in parts if p not in known]
+        for part, encoded in zip(others, self.whole.encode_batch_fast(others, add_special_tokens=False)):
+            known[part] = np.array(encoded.ids, dtype="<u4").tobytes()
+        known.update(zip(words, [known[b] + known[t] for b, t in zip(bodies, tails)]))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Every text's ids as little-endian unsigned 32-bit integers."""
@@ -92,7 +92,8 @@ class WordEncoder:
             if len(self.known) + len(new) > _CACHE_WORDS:
                 self.known.clear()
                 new = {w for own in words for w in own or ()}
-            self._learn(new)
+            if new:
+                self._learn(list(new))
             known = self.known
             for text, own in zip(part, words):
                 if own is None:
@@ -104,7 +105,7 @@ class WordEncoder:
 
 def _simple(word: str) -> bool:
     """Whether every character is Latin as far as U+017F, where lower case is the same everywhere and text is composed."""
-    return word.isascii() or (max(word) < "ƀ" and "İ" not in word)
+    return not word or word.isascii() or (max(word) < "ƀ" and "İ" not in word)
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, size: int = SIZE, end_id: int = END_ID) -> DataFrame:
