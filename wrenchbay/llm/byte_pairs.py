@@ -24,7 +24,7 @@ from wrenchbay.llm.merges import MergeTable, merge_words
 
 # A contraction, a run of letters, digits or marks with the space before it, or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CACHE = 500_000
+_CACHE = 900_000
 _SPACE_THEN_SPACE = re.compile(r" \s")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 _encoders: dict[int, "TextEncoder"] = {}
@@ -44,7 +44,8 @@ class TextEncoder:
 
         self.table = MergeTable(ranks)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.known: dict[str, bytes] = {}  # by what follows the space before the stretch
+        # Stretches by what follows the space before them (str), and the words of the split pattern (bytes).
+        self.known: dict[str | bytes, bytes] = {}
 
     def _stretches(self, text: str) -> tuple[str, list[str]]:
         """The text up to the first cut, and the later stretches without the space before them."""
@@ -56,20 +57,19 @@ class TextEncoder:
 
     def _ids(self, stretches: list[str]) -> list[bytes]:
         pieces = [[p.encode("utf-8", "surrogatepass") for p in self.split(s)] for s in stretches]
-        ranks = self.table.ranks
-        new = list({p for own in pieces for p in own if p not in ranks})
-        ids = dict(zip(new, merge_words(new, self.table)))
-        for own in pieces:
-            for p in own:
-                if p in ranks:
-                    ids[p] = ranks[p].to_bytes(4, "little")
-        return [b"".join([ids[p] for p in own]) for own in pieces]
+        known, ranks = self.known, self.table.ranks
+        new = {p for own in pieces for p in own if p not in known}
+        whole = {p: ranks[p].to_bytes(4, "little") for p in new if p in ranks}  # a word that is a token is not merged
+        known.update(whole)
+        new = list(new - whole.keys())
+        known.update(zip(new, merge_words(new, self.table)))
+        return [b"".join([known[p] for p in own]) for own in pieces]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text."""
         out = []
-        for start in range(0, len(texts), 2000):
-            cut = [self._stretches(t) for t in texts[start: start + 2000]]
+        for start in range(0, len(texts), 4000):
+            cut = [self._stretches(t) for t in texts[start: start + 4000]]
             new: set[str] = set()
             for _, rest in cut:
                 new.update(s for s in rest if s not in self.known)

@@ -102,14 +102,16 @@ def find_licences(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
 
     found = (
         docs.select("doc_id", "text").filter(may_match("text"))
-        .select("doc_id", F.explode(units).alias("line")).filter(may_match("line"))
-        .select("doc_id", _word_pairs(F.col("line")).alias("own"))
+        .select("doc_id", F.size(lines).alias("n_lines"), F.posexplode(units).alias("at", "line")).filter(may_match("line"))
+        .select("doc_id", "at", "n_lines", _word_pairs(F.col("line")).alias("own"))
         .withColumn("pairs", F.size("own")).filter("pairs > 0")
         .join(F.broadcast(known), "pairs")
         .withColumn("likeness", 2.0 * F.size(F.array_intersect("own", "template")) / (F.size("own") + F.size("template")))
         .filter(F.col("likeness") >= likeness)
         .groupBy("doc_id").agg(
-            F.min(F.struct((-F.col("likeness")).alias("unlike"), "licence")).alias("best"), F.count(F.lit(1)).alias("n_notices"))
+            F.min(F.struct((-F.col("likeness")).alias("unlike"), "licence")).alias("best"), 
+            # A notice over several lines is only found in the text as a whole.
+            F.greatest(F.countDistinct(F.when(F.col("at") < F.col("n_lines"), F.col("at"))), F.lit(1)).alias("n_notices"))
     )
     return docs.select("doc_id").distinct().join(found, "doc_id", "left").select(
         "doc_id", "best.licence", (-F.col("best.unlike")).alias("likeness"), F.coalesce("n_notices", F.lit(0)).alias("n_notices"))
