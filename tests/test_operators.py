@@ -148,25 +148,7 @@ def test_neighbour_with_null_bucket(spark):
     assert prev == {"E1": None, "E2": 1, "E3": 2}
 
 
-def test_skew_safe_join_equals_plain_join(spark):
-    from wrenchbay.operators.skew import skew_safe_join
-
-    facts = [(f"A{i:04d}", "HOT" if i % 3 else f"K{i % 7}", i) for i in range(600)] + [("A9999", None, 0)]
-    dims = [("HOT", "walk-in"), ("HOT", "counter"), ("K1", "one"), ("K2", "two"), ("K9", "nine")]
-    fact = spark.createDataFrame(facts, "id string, k string, v int")
-    dim = spark.createDataFrame(dims, "k string, name string")
-    for how in ("inner", "left"):
-        expected = sorted((tuple(r) for r in fact.join(dim, "k", how).collect()), key=str)
-        got = sorted((tuple(r) for r in skew_safe_join(fact, dim, "k", how, hot_rows=50, splits=4).collect()),
-                     key=str)
-        assert got == expected, how
-
-
-def test_connected_components_with_salted_hubs(spark, monkeypatch):
-    from wrenchbay.operators import skew
-
-    monkeypatch.setattr(skew, "HOT_ROWS", 10)
-    monkeypatch.setattr(skew, "SPLITS", 3)
+def test_connected_components_with_hubs(spark):
     nodes = [f"N{i:03d}" for i in range(120)]
     edges = [("N050", f"N{i:03d}") for i in range(60, 110)] + [(f"N{i:03d}", f"N{i + 1:03d}") for i in range(10, 30)]
     node_df = spark.createDataFrame([(n,) for n in nodes], "node string")

@@ -26,10 +26,19 @@ def test_report_matches_sql(shop, con, name):
 @pytest.mark.parametrize(
     "name", ["open_services", "completed_services", "parts_usage_detail", "appointment_schedule", "appointments_after"]
 )
-def test_reports_with_hot_keys_salted(shop, con, name, monkeypatch):
-    """With a low threshold the walk-in account and busy mechanics take the salted path."""
-    from wrenchbay.operators import skew
-
-    monkeypatch.setattr(skew, "HOT_ROWS", 50)
-    monkeypatch.setattr(skew, "SPLITS", 5)
-    assert assert_same_rows(REPORTS[name](shop), con, REPORTS_SQL[name]) > 0
+def test_reports_with_hot_keys_split(spark, shop, con, name):
+    """Without broadcasts and with a low threshold, the rows of the walk-in account and busy mechanics are split."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.1",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        assert assert_same_rows(REPORTS[name](shop), con, REPORTS_SQL[name]) > 0
+    finally:
+        for key in settings:
+            spark.conf.unset(key)

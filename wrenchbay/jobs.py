@@ -89,8 +89,11 @@ def check_types(spark, root): return integrity.check_types(_raw(spark, root))
 
 def validate_shop_tables(spark, root, max_violations=None, out: str | None = None):
     """Violation counts per declared constraint, stored as a table."""
-    summary = integrity.validate_shop_tables(_raw(spark, root), max_violations)
-    return replace_table(summary, out or _work_dir(spark, "validation", root))
+    summary = integrity.validate_shop_tables(_raw(spark, root))
+    stored = replace_table(summary, out or _work_dir(spark, "validation", root))
+    if max_violations is not None:  # the summary is kept also when the run fails
+        integrity.enforce_limits(stored, max_violations)
+    return stored
 
 
 def delete_impact_customers(spark, root): return integrity.delete_impact_customers(Shop(spark, root))
@@ -133,9 +136,9 @@ def job_bill_reconciliation(spark, root): return analytics.job_bill_reconciliati
 def top_customers_by_revenue(spark, root): return analytics.top_customers_by_revenue(Shop(spark, root))
 def vehicles_never_serviced(spark, root): return analytics.vehicles_never_serviced(Shop(spark, root))
 def customers_without_appointments(spark, root): return analytics.customers_without_appointments(Shop(spark, root))
-def lapsed_customers(spark, root): return analytics.lapsed_customers(Shop(spark, root))
-def customer_lifetime_value(spark, root): return analytics.customer_lifetime_value(Shop(spark, root))
-def cohort_retention(spark, root): return analytics.cohort_retention(Shop(spark, root))
+def lapsed_customers(spark, root, as_of="2023-12-31"): return analytics.lapsed_customers(Shop(spark, root), as_of=as_of)
+def customer_lifetime_value(spark, root, as_of=analytics.LAST_DAY): return analytics.customer_lifetime_value(Shop(spark, root), as_of=as_of)
+def cohort_retention(spark, root, as_of=analytics.LAST_DAY): return analytics.cohort_retention(Shop(spark, root), as_of=as_of)
 def repeat_visit_rate_by_make(spark, root): return analytics.repeat_visit_rate_by_make(Shop(spark, root))
 def part_price_outliers(spark, root): return analytics.part_price_outliers(Shop(spark, root))
 def appointment_hour_profile(spark, root): return analytics.appointment_hour_profile(Shop(spark, root))
@@ -277,6 +280,11 @@ def apply_change_log(spark, root, out: str | None = None):
 
 # --- streams ---------------------------------------------------------------
 
+def _arriving(root: str, table: str) -> str:
+    """The table's file, or all files in its folder; written as a pattern, which streams accept for both."""
+    return f"{root.rstrip('/')}/{table}.parque[t]"
+
+
 def _stream_dirs(spark, job, root):
     base = _work_dir(spark, f"stream-{job}", root)
     return f"{base}/out", f"{base}/checkpoint"
@@ -284,7 +292,7 @@ def _stream_dirs(spark, job, root):
 
 def stream_bills_ingest(spark, root):
     out, ckpt = _stream_dirs(spark, "bills", root)
-    run_to_end(start_keyed_ingest(spark, root, "bills", out, ckpt, file_glob="bills.parquet"))
+    run_to_end(start_keyed_ingest(spark, _arriving(root, "bills"), "bills", out, ckpt))
     return typed_table(spark, out, BILLS)
 
 
@@ -301,7 +309,7 @@ def daily_revenue_totals() -> DailyTotals:
 def stream_daily_revenue(spark, root):
     out, ckpt = _stream_dirs(spark, "daily-revenue", root)
     totals = daily_revenue_totals()
-    run_to_end([start_daily_totals(spark, root, "bills", out, ckpt, totals, file_glob="bills.parquet")])
+    run_to_end([start_daily_totals(spark, _arriving(root, "bills"), "bills", out, ckpt, totals)])
     table = daily_table(spark, out, totals)
     if table is None:
         return spark.createDataFrame([], "payment_date date, revenue decimal(17,2), bill_count bigint")
@@ -324,7 +332,7 @@ def appointment_demand_totals() -> DailyTotals:
 def stream_appointment_demand(spark, root):
     out, ckpt = _stream_dirs(spark, "appointment-demand", root)
     totals = appointment_demand_totals()
-    run_to_end([start_daily_totals(spark, root, "appointments", out, ckpt, totals, file_glob="appointments.parquet")])
+    run_to_end([start_daily_totals(spark, _arriving(root, "appointments"), "appointments", out, ckpt, totals)])
     table = daily_table(spark, out, totals)
     if table is None:
         return spark.createDataFrame([], "appt_date date, appointments bigint, walk_in_appointments bigint")
@@ -333,11 +341,11 @@ def stream_appointment_demand(spark, root):
 
 def stream_change_log_dedupe(spark, root):
     out, ckpt = _stream_dirs(spark, "change-log", root)
-    run_to_end([stream_log.start_change_log_landing(spark, root, out, ckpt, file_glob="change_log.parquet")])
+    run_to_end([stream_log.start_change_log_landing(spark, _arriving(root, "change_log"), out, ckpt)])
     return stream_log.landed_changes(spark, out)
 
 
 def stream_service_status(spark, root):
     out, ckpt = _stream_dirs(spark, "service-status", root)
-    run_to_end([stream_log.start_service_status(spark, root, out, ckpt, file_glob="change_log.parquet")])
+    run_to_end([stream_log.start_service_status(spark, _arriving(root, "change_log"), out, ckpt)])
     return stream_log.service_status_table(spark, out)

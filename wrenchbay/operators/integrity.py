@@ -184,7 +184,7 @@ def validate_shop_tables(raw: Raw, max_violations: Mapping[str, int] | int | Non
                 F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"))
     )
     if max_violations is not None:
-        _enforce(summary, max_violations)
+        enforce_limits(summary, max_violations)
     return summary
 
 
@@ -192,12 +192,12 @@ class ConstraintViolation(RuntimeError):
     pass
 
 
-def _enforce(summary: DataFrame, limits: Mapping[str, int] | int) -> None:
+def enforce_limits(summary: DataFrame, limits: Mapping[str, int] | int) -> None:
     if isinstance(limits, int):
         limit = F.lit(limits)
     else:
         limit = F.create_map(*[x for k, v in limits.items() for x in (F.lit(k), F.lit(int(v)))])[F.col("rule")]
-    over = summary.filter(limit.isNotNull() & (F.col("violations") > limit)).limit(20).collect()
+    over = summary.filter(limit.isNotNull() & (F.col("violations") > limit)).collect()
     if over:
         detail = ", ".join(f"{r.table_name}.{r.column_name} {r.rule}={r.violations}" for r in over)
         raise ConstraintViolation(f"violations above the limit: {detail}")

@@ -232,6 +232,8 @@ def delete_appointments_at(t: Tables, time: str = "4:42 PM") -> Outcome:
 
 
 def delete_vehicles(t: Tables, make: str = "Mazda", model: str = "Griyo GT") -> Outcome:
+    if make is None or model is None:  # nothing equals a null
+        return delete_where(t, "vehicles", F.lit(False))
     where = (F.lower("make") == F.lit(_text(make).lower())) & (F.lower("model") == F.lit(_text(model).lower()))
     return delete_where(t, "vehicles", where)
 
@@ -275,8 +277,9 @@ def insert_batch(stored: DataFrame, batch_raw: DataFrame, table: str, parents: T
     labelled = label_rows(batch, spec)
     checks = {
         "quarantined rows": labelled.filter(F.col(STATUS) != KEPT).filter(F.col(STATUS) != "collapsed"),
-        "keys already stored": labelled.select(spec.key).join(stored.select(spec.key), spec.key, "left_semi"),
     }
+    if spec.key:  # link tables have none; their rows may repeat
+        checks["keys already stored"] = labelled.select(spec.key).join(stored.select(spec.key), spec.key, "left_semi")
     for ref in spec.references:
         if parents is not None and ref.parent in parents:
             known = parents[ref.parent].select(F.col(ref.parent_column).alias(ref.column))

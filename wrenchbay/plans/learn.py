@@ -9,8 +9,8 @@ job whose cost grows with the data and whose state is a small table.
   month), falling back to the overall median for groups with few jobs.  The
   feature (or none) is chosen on a validation split of the training jobs;
   the held-out jobs are never seen before the final evaluation.
-* Demand: a weekday profile — the mean count of each weekday over the last
-  `weeks` weeks of history (days without bookings count as 0).
+* Demand: a weekday profile — the mean count of each weekday over all
+  history (days without bookings count as 0).
 """
 
 from __future__ import annotations
@@ -155,13 +155,11 @@ def forecast_appointments(
     history_start: dt.date = dt.date(2020, 1, 1),
     history_end: dt.date = dt.date(2023, 12, 3),
     horizon: int = 28,
-    weeks: int = 52,
 ) -> Forecast:
     """Weekday-profile forecast for the `horizon` days after `history_end`,
     with its error and the seasonal-naive error where actual counts exist."""
     history = daily_counts(t, history_start, history_end)
-    recent = history.filter(F.col("day") > F.lit(history_end - dt.timedelta(weeks=weeks)))
-    profile = recent.groupBy(F.dayofweek("day").alias("dow")).agg(F.avg("n").alias("forecast"))
+    profile = history.groupBy(F.dayofweek("day").alias("dow")).agg(F.avg("n").alias("forecast"))
     last_week = history.filter(F.col("day") > F.lit(history_end - dt.timedelta(days=7))).select(
         F.dayofweek("day").alias("dow"), F.col("n").cast("double").alias("naive")
     )

@@ -16,7 +16,7 @@ Scale notes, shared by all reports:
 * No join carries a broadcast hint on a data side.  Adaptive execution turns
   a join into a broadcast once the real size of a side is known to be small.
   Where a hot key (the walk-in account, busy mechanics) meets a lookup side,
-  `skew_safe_join` spreads the hot key's rows over tasks by salting.
+  adaptive execution splits the hot key's rows over tasks.
 * Reports that list rows end in a global sort; ties are broken by the other
   output columns so that reruns give the same order.
 """
@@ -31,7 +31,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wrenchbay.functions import equals_ignore_case, parse_number, whole_days
-from wrenchbay.operators.skew import skew_safe_join
 
 Tables = Mapping[str, DataFrame]
 
@@ -42,8 +41,8 @@ OPEN = "incomeplete"
 
 
 def _avg(c) -> F.Column:
-    """Exact mean of decimal values, rounded half up to six places, as double."""
-    return F.avg(c).cast("double")
+    """Mean of decimal values as double: their exact sum divided by their number."""
+    return F.sum(c).cast("double") / F.count(c)
 
 
 def _mechanic_customers(t: Tables) -> DataFrame:
@@ -121,7 +120,7 @@ def _jobs_with_mechanic_customer(t: Tables, status: str) -> DataFrame:
     jobs = t["services"].filter(equals_ignore_case("service_status", status))
     links = t["mechanic_performs"].join(jobs, "service_id")
     # A few mechanics work most jobs: their rows are spread over tasks.
-    return skew_safe_join(links, _mechanic_customers(t), "mechanic_id")
+    return links.join(_mechanic_customers(t), "mechanic_id")
 
 
 def open_services(t: Tables, status: str = OPEN) -> DataFrame:
@@ -173,7 +172,7 @@ def _usage_combinations(t: Tables) -> DataFrame:
     uses = t["mechanic_uses"].join(
         t["parts"].select("part_id", "part_category", "part_quantity", "purchase_price"), "part_id"
     )
-    return skew_safe_join(uses, combos, "mechanic_id")
+    return uses.join(combos, "mechanic_id")
 
 
 def parts_usage_detail(t: Tables) -> DataFrame:
@@ -281,7 +280,7 @@ def appointment_schedule(t: Tables, start: str = "2021-01-01", end: str = "2021-
     owners = customers.join(vehicles, "customer_id")
     # The walk-in account's many appointments are spread over tasks.
     return (
-        skew_safe_join(appts.select("customer_id", "appt_date"), owners, "customer_id")
+        appts.select("customer_id", "appt_date").join(owners, "customer_id")
         .select("appt_date", "customer_name", "telephone_number", "make", "model", "year")
         .orderBy("appt_date", "customer_name", "make", "model", "year")
     )
@@ -321,7 +320,7 @@ def appointments_after(t: Tables, after: str = "2021-08-01") -> DataFrame:
     appts = t["appointments"].filter(F.col("appt_date") > _day(after)).select("customer_id", "appt_date")
     customers = t["customers"].select("customer_id", "customer_name")
     return (
-        skew_safe_join(appts, customers, "customer_id")
+        appts.join(customers, "customer_id")
         .select("appt_date", "customer_name")
         .orderBy(F.desc("appt_date"), "customer_name")
     )

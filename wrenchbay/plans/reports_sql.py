@@ -23,11 +23,8 @@ from wrenchbay.operators.conform_sql import (
 
 # Quantity text read as a number when it is a plain decimal number.
 _QTY = r"CASE WHEN regexp_matches(part_quantity, '^-?[0-9]+(\.[0-9]+)?$') THEN TRY_CAST(part_quantity AS DOUBLE) END"
-# Exact mean of a money column, rounded half away from zero to 6 places.
-_MONEY_AVG = (
-    "CASE WHEN count({c}) > 0 THEN sign(sum({c})) * "
-    "((2 * abs(CAST(sum({c}) * 100 AS HUGEINT)) * 10000 + count({c})) // (2 * count({c}))) / 1e6 END"
-)
+# Mean of a money column: the exact sum divided by the number of values.
+_MONEY_AVG = "CAST(sum({c}) AS DOUBLE) / nullif(count({c}), 0)"
 
 MECHANIC_PARTS_SPEND_SQL = f"""WITH {MECHANICS_CTE}, {MECHANIC_USES_CTE}, {PARTS_CTE}
 SELECT m.mechanic_name, lower(p.part_category) AS part_category,

@@ -54,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="wrenchbay-checkpoint-"))
         current = sc.getCheckpointDir()
     return current.rstrip("/")

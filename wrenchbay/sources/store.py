@@ -9,7 +9,6 @@ disk while the new one is written.
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 _POINTER = "_CURRENT"
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path
-
-
 def write_versioned(df: DataFrame, location: str, partition_by: list[str] | None = None) -> str:
     """Write `df` as a new version of the table at `location`; return its path."""
     version = f"{location.rstrip('/')}/v-{uuid.uuid4().hex}"
@@ -37,34 +28,25 @@ def write_versioned(df: DataFrame, location: str, partition_by: list[str] | None
 
 
 def _set_pointer(spark: SparkSession, location: str, version: str) -> None:
-    local = _local(location)
-    if local is not None:
-        os.makedirs(local, exist_ok=True)
-        tmp = os.path.join(local, f".{_POINTER}.{uuid.uuid4().hex}")
-        with open(tmp, "w") as fh:
-            fh.write(version)
-        os.replace(tmp, os.path.join(local, _POINTER))
-        return
-    # Remote storage: write the pointer through the Hadoop file system API.
-    jvm = spark.sparkContext._jvm
+    """Write the pointer beside the old one and rename it over, so that a reader never finds it empty."""
+    fs = spark.sparkContext._jvm.org.apache.hadoop.fs
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/{_POINTER}")
-    fs = path.getFileSystem(conf)
-    out = fs.create(path, True)
+    target = fs.Path(f"{location.rstrip('/')}/{_POINTER}")
+    fresh = fs.Path(f"{location.rstrip('/')}/.{_POINTER}.{uuid.uuid4().hex}")
+    out = fresh.getFileSystem(conf).create(fresh, True)
     out.write(bytearray(version.encode()))
     out.close()
+    rename = getattr(fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = fs.FileContext.getFileContext(target.getFileSystem(conf).getUri(), conf)
+    files.rename(files.makeQualified(fresh), files.makeQualified(target), options)
 
 
 def current_version(spark: SparkSession, location: str) -> str:
-    local = _local(location)
-    if local is not None:
-        with open(os.path.join(local, _POINTER)) as fh:
-            return fh.read().strip()
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/{_POINTER}")
-    fs = path.getFileSystem(conf)
-    stream = fs.open(path)
+    stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(path)
     reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream))
     version = reader.readLine()
     reader.close()
