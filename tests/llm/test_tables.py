@@ -40,7 +40,7 @@ def test_near_vectors_equal_brute_force(spark):
     pick = np.random.default_rng(1)
     base = pick.standard_normal((300, 16))
     near = np.repeat(base[:20], 12, axis=0) + 0.05 * pick.standard_normal((240, 16))
-    x = np.concatenate([base, near, base[:3]])
+    x = np.concatenate([base, near, base[:3], np.repeat(near[:2], 40, axis=0)])
     odd = [None, [], [0.0] * 16, [None] * 16, [float("nan")] * 16, [float("inf")] * 16, [1.0] * 5]
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(len(x) + i, v) for i, v in enumerate(odd)]
     got = {r.vec_id: r for r in near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}

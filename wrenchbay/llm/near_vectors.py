@@ -1,5 +1,8 @@
 """Near-duplicate embeddings by counting collisions in one-dimensional projections.
 
+Equal vectors count as one with a weight, so a group of copies costs no more
+than a single vector, however large it is.
+
 1. Every vector is projected on many random directions and dealt to the cells
    of the `CELLS_EACH` directions in which it lies furthest out.  Vectors at
    the wanted cosine share a cell all but surely, while unrelated ones rarely do.
@@ -12,10 +15,10 @@
    links per vector and a star per group, never its pairs.
 
 The number of directions grows with the table, so cells keep their size; a
-crowded cell, such as that of a vector copied many times, is dealt out as a
-triangle of blocks.  Defined results: null and zero vectors, and those with a
-null or non-finite component or an unusual length, link with nothing.  Rows
-that repeat an id share the sum of their links.
+crowded cell, such as that of many near copies, is dealt out as a triangle of
+blocks.  Defined results: null and zero vectors, and those with a null or
+non-finite component or an unusual length, link with nothing.  Rows that repeat
+an id each follow their own vector.
 """
 
 from __future__ import annotations
@@ -71,12 +74,19 @@ def colliding_pairs(x: np.ndarray, window: float, least: int, seed: int = 5) ->
         yield order[a[after] + i], order[b[after] + i]
 
 
+def _unit(x: np.ndarray) -> np.ndarray:
+    """The rows scaled to length one, in double precision."""
+    x = x.astype(np.float64)
+    x /= np.abs(x).max(axis=1, keepdims=True)
+    return x / np.sqrt((x * x).sum(axis=1, keepdims=True))
+
+
 def _link_cell(cosine: float, window: float, least: int):
     def link(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         cell, low, high = (k.as_py() for k in key)
-        ids, block = table["vec_id"].to_numpy(), table["block"].to_numpy()
+        ids, block, copies = (table[c].to_numpy() for c in ("vec_id", "block", "copies"))
         cells = table["cells"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
-        x = table["x"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+        x = _unit(table["x"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1))
         label, links = np.arange(len(ids)), np.zeros(len(ids), dtype=np.int64)
         for a, b in colliding_pairs(x, window, least):
             for i in range(0, len(a), 50_000):
@@ -87,7 +97,8 @@ def _link_cell(cosine: float, window: float, least: int):
                 shared = (cells[p][:, :, None] == cells[q][:, None, :]).any(axis=2)
                 first = np.where(shared, cells[p], np.iinfo(np.int32).max).min(axis=1) == cell
                 p, q = p[first], q[first]
-                links += np.bincount(p, minlength=len(ids)) + np.bincount(q, minlength=len(ids))
+                np.add.at(links, p, copies[q])
+                np.add.at(links, q, copies[p])
                 merge_labels(label, p, q)
         own = np.flatnonzero(links)
         return pa.table({"vec_id": ids[own], "links": links[own], "root": ids[label[own]]})
@@ -98,29 +109,30 @@ def _link_cell(cosine: float, window: float, least: int):
 def near_vector_groups(embeddings: DataFrame, cosine: float = 0.95, key: str = "vec_id", vector: str = "embedding") -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every vector; links join vectors of at least `cosine`."""
     checkpoint_root(embeddings.sparkSession)
-    rows = embeddings.select(F.col(key).alias("vec_id"), F.col(vector).cast("array<double>").alias("x"))
+    rows = embeddings.select(F.col(key).alias("vec_id"), F.col(vector).alias("x"))
     usable = rows.filter("vec_id IS NOT NULL AND size(x) > 0").filter(F.forall(
         "x", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))).filter(F.exists("x", lambda v: v != 0))
     sizes = {r["n"]: r["count"] for r in usable.groupBy(F.size("x").alias("n")).count().collect()}
     width = max(sizes, key=lambda n: (sizes[n], n), default=1)
     total = sizes.get(width, 0)
     directions = max(CELLS_EACH, total * CELLS_EACH // CELL_ROWS)
+    named = usable.filter(F.size("x") == width).withColumn("address", F.unhex(F.md5(F.col("x").cast("string"))))
+    classes = named.groupBy("address").agg(
+        F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"), F.first("x").alias("x"))
 
     def deal(batches) -> Iterator[pa.RecordBatch]:
         axes = np.random.default_rng(3).standard_normal((width, directions)).astype(np.float32)
         for batch in batches:
-            x = batch.column("x").flatten().to_numpy().reshape(len(batch), width)
-            for i in range(0, len(x), 1000):
-                part = x[i: i + 1000]
-                part = part / np.abs(part).max(axis=1, keepdims=True)
-                part /= np.sqrt((part * part).sum(axis=1, keepdims=True))
-                out = part.astype(np.float32) @ axes
+            for i in range(0, len(batch), 1000):
+                part = batch.slice(i, 1000)
+                x = _unit(part.column("x").flatten().to_numpy().reshape(len(part), width))
+                out = x.astype(np.float32) @ axes
                 top = np.argpartition(-out, CELLS_EACH - 1, axis=1)[:, :CELLS_EACH].astype(np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("vec_id")[i: i + 1000], pa.array(list(top)), pa.array(list(part))], names=["vec_id", "cells", "x"])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(list(top))], names=[*part.schema.names, "cells"])
 
-    dealt = usable.filter(F.size("x") == width).mapInArrow(deal, "vec_id long, cells array<int>, x array<double>").checkpoint()
-    spread = dealt.withColumn("cell", F.explode("cells"))
+    kind = rows.schema["x"].dataType.simpleString()
+    dealt = classes.mapInArrow(deal, f"address binary, vec_id long, copies long, x {kind}, cells array<int>").checkpoint()
+    spread = dealt.drop("address").withColumn("cell", F.explode("cells"))
     # At most 50,000 cells can hold this many rows, whatever the size of the table.
     crowd = max(_BLOCK_ROWS, total * CELLS_EACH // 50_000)
     crowded = spread.groupBy("cell").count().filter(F.col("count") > crowd).select(
@@ -130,14 +142,19 @@ def near_vector_groups(embeddings: DataFrame, cosine: float = 0.95, key: str = "
     spread = spread.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
     window, least = collision_rule(cosine)
     linked = spread.select(
-        "cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "vec_id", "cells", "x"
+        "cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"), "block", "vec_id", "copies", "cells", "x"
     ).groupBy("cell", "low", "high").applyInArrow(
         _link_cell(cosine, window, least), "vec_id long, links long, root long").checkpoint()
 
     roots = component_roots(linked.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     links = linked.groupBy("vec_id").agg(F.sum("links").alias("links"))
+    groups = (
+        dealt.select("address", "vec_id", "copies").join(links, "vec_id", "left").join(roots.withColumnRenamed("a", "vec_id"), "vec_id", "left")
+        .select("address", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("b", "vec_id").alias("root"))
+    )
+    address = F.when(F.col("vec_id").isNotNull(), F.unhex(F.md5(F.col("x").cast("string"))))
     return (
-        rows.select("vec_id").join(links, "vec_id", "left").join(roots.withColumnRenamed("a", "vec_id"), "vec_id", "left")
-        .select("vec_id", F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("b", "vec_id").alias("component_id"))
+        rows.select("vec_id", address.alias("address")).join(groups, "address", "left")
+        .select("vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("root", "vec_id").alias("component_id"))
         .withColumn("kept", F.col("vec_id") == F.col("component_id"))
     )
