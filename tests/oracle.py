@@ -10,7 +10,7 @@ import duckdb
 
 RAW_TABLES = (
     "customers", "vehicles", "appointments", "services", "bills", "service_cost",
-    "vehicle_receives", "mechanics", "parts", "mechanic_uses", "mechanic_performs", "change_log",
+    "vehicle_receives", "mechanics", "parts", "mechanic_uses", "mechanic_performs", "change_log", "part_issues",
 )
 
 

@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from wrenchbay.operators import changes as changelog_ops
 from wrenchbay.operators import integrity, mutations
-from wrenchbay.plans import analytics, learn, nightly, reports
+from wrenchbay.plans import analytics, learn, nightly, operations, reports
 from wrenchbay.plans.shop import Shop
 from wrenchbay.schema import BILLS, TABLES, WALK_IN_CUSTOMER
 from wrenchbay.session import checkpoint_root
+from wrenchbay.sources.raw import table_path
 from wrenchbay.sources.store import replace_table, write_versioned
 from wrenchbay.streaming import changelog as stream_log
 from wrenchbay.streaming.keyed import (
@@ -150,6 +151,11 @@ def approx_turnaround_percentiles(spark, root): return analytics.approx_turnarou
 def approx_bill_quantiles(spark, root): return analytics.approx_bill_quantiles(Shop(spark, root))
 
 
+def job_margins(spark, root): return operations.job_margins(Shop(spark, root), spark.read.parquet(table_path(root, "part_issues")))
+def appointment_outcomes(spark, root, days=7): return operations.appointment_outcomes(Shop(spark, root), days)
+def mechanic_peak_jobs(spark, root): return operations.mechanic_peak_jobs(Shop(spark, root))
+
+
 def predict_turnaround_days(spark, root, out: str | None = None):
     """Predicted days to finish for every open job; the held-out error of the
     model and of the median baseline are stored next to the predictions."""
@@ -230,6 +236,81 @@ def insert_appointments_batch(spark, root):
         shop.unpersist()
 
 
+def insert_new_jobs(spark, root, since=dt.date(2023, 11, 1), strict_since=dt.date(2023, 12, 1), out: str | None = None):
+    """Append the shop's own later repair jobs, which arrive without a status, in two batches.
+
+    The first, from `since`, leaves the status out, so its jobs take the
+    declared default.  The second, from `strict_since`, states a null status,
+    which rejects it whole.  The reason is stored next to the table.
+    """
+    out = out or _work_dir(spark, "jobs-insert", root)
+    shop = Shop(spark, root).persist("services")
+    try:
+        jobs, start = shop["services"], F.col("start_date")
+        silent = jobs.filter((start >= F.lit(since)) & (start < F.lit(strict_since))).select("service_id", "start_date")
+        stated = jobs.filter(start >= F.lit(strict_since)).select(
+            "service_id", "start_date", F.lit(None).cast("string").alias("service_status"))
+        stored = replace_table(jobs.filter(start < F.lit(since)), f"{out}/table")
+        report = []
+        for name, batch in (("without status", silent), ("null status", stated)):
+            outcome = mutations.insert_batch(stored, batch, "services")
+            report.append((name, outcome.applied, outcome.reason))
+            if outcome.applied:
+                stored = replace_table(outcome.table, f"{out}/table")
+        write_versioned(spark.createDataFrame(report, "batch string, applied boolean, reason string"), f"{out}/report")
+        return stored
+    finally:
+        shop.unpersist()
+
+
+def _parents_first() -> list[str]:
+    order: list[str] = []
+    while len(order) < len(TABLES):
+        order += [n for n, spec in TABLES.items() if n not in order and all(r.parent in order for r in spec.references)]
+    return order
+
+
+def insert_shop_batch(spark, root, ending: str = "7", out: str | None = None):
+    """Append new rows to each of the eleven stored tables, parents before children.
+
+    New are the rows whose key, or in link tables whose part or job, has this
+    ending.  Those whose references are all stored by then form the first
+    batch of a table, the others the second; a batch goes in whole or not at
+    all.  The reasons for rejected batches are stored next to the tables.
+    """
+    out = out or _work_dir(spark, "shop-insert", root)
+    shop = Shop(spark, root)
+    stored: dict[str, DataFrame] = {}
+    rows, report = [], []
+    for name in _parents_first():
+        spec = TABLES[name]
+        key = spec.key or ("part_id" if name == "mechanic_uses" else "service_id")
+        is_new = F.coalesce(F.col(key).endswith(ending), F.lit(False))
+        marked = shop[name].withColumn("_new", is_new).withColumn("_known", F.lit(True))
+        for ref in spec.references:
+            parents = stored[ref.parent].select(F.col(ref.parent_column).alias(ref.column), F.lit(True).alias("_found"))
+            marked = marked.join(parents, ref.column, "left").withColumn(
+                "_known", F.col("_known") & (F.col(ref.column).isNull() | F.col("_found").isNotNull())).drop("_found")
+        marked = marked.select(*spec.column_names, "_new", "_known").persist()
+        table = replace_table(marked.filter(~F.col("_new")).select(*spec.column_names), f"{out}/tables/{name}")
+        before, rejected = table.count(), 0
+        for known in (True, False):
+            batch = marked.filter(F.col("_new") & (F.col("_known") == known)).select(*reversed(spec.column_names))
+            outcome = mutations.insert_batch(table, batch, name, stored)
+            if outcome.applied:
+                table = replace_table(outcome.table, f"{out}/tables/{name}")
+            else:
+                rejected += batch.count()
+                report.append((name, outcome.reason))
+        marked.unpersist()
+        stored[name] = table
+        after = table.count()
+        rows.append((name, before, after - before, rejected, after))
+    write_versioned(spark.createDataFrame(report, "table_name string, reason string"), f"{out}/rejected")
+    return spark.createDataFrame(
+        rows, "table_name string, rows_before bigint, appended bigint, rejected bigint, rows_after bigint")
+
+
 # --- change log ------------------------------------------------------------
 
 def _merge(spark, root, table: str, out: str | None = None) -> DataFrame:
