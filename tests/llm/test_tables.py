@@ -42,7 +42,7 @@ def test_near_vectors_equal_brute_force(spark):
     near = np.repeat(base[:20], 12, axis=0) + 0.05 * pick.standard_normal((240, 16))
     x = np.concatenate([base, near, base[:3], np.repeat(near[:2], 40, axis=0)])
     odd = [None, [], [0.0] * 16, [None] * 16, [float("nan")] * 16, [float("inf")] * 16, [1.0] * 5]
-    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(len(x) + i, v) for i, v in enumerate(odd)]
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(len(x) + i, v) for i, v in enumerate(odd)] + [(None, x[0].tolist())]
     got = {r.vec_id: r for r in near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     linked = unit @ unit.T >= 0.95
@@ -51,4 +51,5 @@ def test_near_vectors_equal_brute_force(spark):
     assert [got[i].n_links for i in range(len(x))] == (linked.sum(axis=1) - 1).tolist()
     assert [got[i].component_id for i in range(len(x))] == label.tolist()
     assert all((got[len(x) + i].n_links, got[len(x) + i].kept) == (0, True) for i in range(len(odd)))
+    assert (got[None].n_links, got[None].component_id) == (0, None)
     assert near_vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
