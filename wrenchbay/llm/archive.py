@@ -69,12 +69,13 @@ def write_archive(pages: DataFrame, folder: str, min_bytes: int = 0, captured_at
     own = F.col("page_id").eqNullSafe(F.col("keeper")) | (F.col("payload_bytes") < min_bytes)
     records = marked.join(keepers, "address").withColumn("record_type", F.when(own, "response").otherwise("revisit"))
     records.select("page_id", "address", _header(captured_at).alias("header")).write.parquet(f"{folder}/headers")
-    # The narrow list of keepers picks the rows whose payload is stored.
+    # The narrow list of keepers picks the rows whose payload is stored.  Repeated rows are dropped by the
+    # columns that this join deals them by, so payloads are not shuffled again for it.
     stored = pages.withColumn("address", F.sha2("payload", 256)).join(
-        keepers.withColumnRenamed("keeper", "page_id"), ["address", "page_id"], "left_semi")
+        keepers.withColumnRenamed("keeper", "page_id"), ["address", "page_id"], "left_semi").dropDuplicates(["address", "page_id"])
     loose = pages.filter("page_id IS NULL").withColumn("address", F.sha2("payload", 256)).join(
-        keepers.filter("keeper IS NULL"), "address", "left_semi")
-    stored.unionByName(loose).select("address", "payload").dropDuplicates(["address"]).write.parquet(f"{folder}/payloads")
+        keepers.filter("keeper IS NULL"), "address", "left_semi").dropDuplicates(["address"])
+    stored.unionByName(loose).select("address", "payload").write.parquet(f"{folder}/payloads")
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
