@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -192,3 +193,20 @@ def test_licences(spark):
     assert (got[0].licence, got[0].likeness, got[0].n_notices) == ("MIT", 1.0, 1)
     assert got[2].licence == "CC-BY-NC-4.0" and len(got) == len(texts)
     assert all(got[i].licence is None and got[i].n_notices == 0 for i in range(3, len(texts)))
+
+
+def test_licence_notices_within_longer_texts(spark):
+    notices = {(name, len(notice.split()) > 12): notice for name, notice in licences.TEMPLATES}
+    code = "\n\ndef area(width, height):\n    return width * height\n" * 5
+    mit = textwrap.fill(notices["MIT", True], 70)
+    gpl = textwrap.indent(textwrap.fill(notices["GPL-3.0", True], 60), "# ")
+    texts = [
+        f"The MIT Licence\n\nCopyright 2020 A. Baker\n\n{mit}\n\nThe above notice shall be included in all copies.{code}",
+        f"# area.py\n#\n{gpl}{code}",
+        f"// Use of this source code is governed by a BSD-style\n// license that can be found in the LICENSE file.{code}",
+        "We wrote this tool for the shop. Released under the MIT License. It measures doors and windows in a minute.",
+        "First part: released under the MIT License. Second part, with the pictures of it: licensed under CC BY-SA 4.0. That is all.",
+        "Licensed under the Apache License, Version 1.1, as it was then, and released under the old terms of the house.",
+    ]
+    got = {r.doc_id: (r.licence, r.n_notices) for r in licences.find_licences(_docs(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == [("MIT", 1), ("GPL-3.0", 1), ("BSD-3-Clause", 1), ("MIT", 1), ("CC-BY-SA-4.0", 2), (None, 0)]

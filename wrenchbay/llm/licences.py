@@ -1,21 +1,26 @@
 """Licence notices in texts, by likeness to known templates.
 
-Every line of a text, and a short text as a whole, is normalised to lower-case
-words and compared with the licence templates by the Dice coefficient of their
-sets of word pairs.  A line can only reach the wanted likeness if its number
-of pairs is within a fixed factor of the template's, so templates are joined by
-size.  Before that, texts and lines are dropped that hold none of a few words
-without which too many of a template's pairs would be missing.
-
-Everything is DataFrame expressions; the templates are a constant table of a
-few dozen rows.  Defined results: a text without notice, a null and an empty
-text have a null licence and zero notices.  Ties go to the name that comes
-first.
+A notice may fill a line, be wrapped over several or stand inside a paragraph
+or a whole licence file.  So a text is taken as one run of lower-case words, and
+three kinds of stretches are compared with each licence template: every line,
+the whole text, and every window of the template's number of words that starts
+with one of its word pairs.  Likeness is the Dice coefficient of their sets of
+word pairs.
+
+Texts that hold none of a few words without which too many of a template's pairs
+would be missing are passed over, as are templates of which a text has too few
+pairs.  Both tests follow from the wanted likeness, so they lose nothing.
+
+Everything is DataFrame expressions; the templates are a constant.  Stretches
+that overlap are one notice, the most alike one.  Defined results: a text
+without notice, a null and an empty text have a null licence and zero notices.
+Ties go to the name that comes first.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 from functools import reduce
 from math import ceil
 
@@ -56,11 +61,14 @@ TEMPLATES = [
 ]
 
 
-def _word_pairs(text: Column) -> Column:
-    """The set of neighbouring word pairs."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), "[^\\p{L}\\p{N}]+", " ")), " ")
-    pair = F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
-    return F.when(F.size(words) > 1, F.array_distinct(pair)).otherwise(F.array().cast("array<string>"))
+def _bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _word_pairs(words: Column) -> Column:
+    """All neighbouring word pairs, in order."""
+    return F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
 
 
 def needed_words(notices: list[str], likeness: float) -> list[str]:
@@ -82,36 +90,77 @@ def needed_words(notices: list[str], likeness: float) -> list[str]:
     return sorted(needed)
 
 
+def _template(licence: str, notice: str, likeness: float) -> Column:
+    """The notice's words and distinct word pairs, and how many of these an alike stretch has at least."""
+    words = re.findall(r"[^\W_]+", notice.lower())
+    pairs = sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+    return F.struct(
+        F.lit(licence).alias("licence"), F.lit(len(words)).alias("n_words"), F.array(*map(F.lit, pairs)).alias("pairs"),
+        # 2c / (a + b) >= t with c <= a makes c >= b t / (2 - t).
+        F.lit(ceil(len(pairs) * likeness / (2 - likeness) - 1e-9)).alias("least"))
+
+
+def _notices(text: Column, templates: list[tuple[str, str]], likeness: float) -> Column:
+    """All stretches of a text that are alike to a template: (unlike, licence, start, end), in words."""
+    known = F.array(*[_template(name, notice, likeness) for name, notice in templates])
+    all_pairs = sorted({f"{a} {b}" for _, n in templates for w in [re.findall(r"[^\W_]+", n.lower())] for a, b in zip(w, w[1:])})
+
+    def stretches(template: Column, own: Column, lines: Column, n_words: Column) -> Column:
+        # A window that starts at a pair of the template and has enough of them.
+        starts = F.filter(own, lambda at, i: F.get(own, i + template["least"] - 1) - at < template["n_words"] - 1)
+        return F.concat(lines, F.transform(starts, lambda at: F.struct(
+            at.alias("start"), F.least(at + template["n_words"], n_words).alias("end"))))
+
+    def alike(template: Column, own: Column, lines: Column, pairs: Column) -> Column:
+        def compared(s: Column) -> Column:
+            return _bound(F.array_distinct(F.slice(pairs, s["start"] + 1, s["end"] - s["start"] - 1)), lambda part: F.struct(
+                (-2.0 * F.size(F.array_intersect(part, template["pairs"])) / (F.size(part) + F.size(template["pairs"]))).alias("unlike"),
+                template["licence"].alias("licence"), s["start"].alias("start"), s["end"].alias("end")))
+
+        return F.filter(F.transform(stretches(template, own, lines, F.size(pairs) + 1), compared), lambda s: s["unlike"] <= -likeness)
+
+    def in_words(marked: Column) -> Column:
+        return _bound(_word_pairs(F.split(F.translate(marked, "\n", ""), " ")), lambda pairs: _bound(
+            F.array_compact(F.transform(pairs, lambda p, i: F.when(p.isin(all_pairs), i))), lambda hits: _bound(
+                F.filter(F.transform(known, lambda t: F.struct(t.alias("template"), F.filter(
+                    hits, lambda at: F.array_contains(t["pairs"], F.get(pairs, at))).alias("own"))),
+                    lambda c: F.size(c["own"]) >= c["template"]["least"]),
+                lambda near: F.when(F.size(near) > 0, _bound(_lines(marked), lambda lines: F.flatten(
+                    F.transform(near, lambda c: alike(c["template"], c["own"], lines, pairs))))))))
+
+    # Words are parted by one space; the first word of a line has a line feed before it.
+    plain = F.trim(F.regexp_replace(F.lower(text), "[^\\p{L}\\p{N}\n]+", " "), F.lit(" \n"))
+    return _bound(F.regexp_replace(plain, " ?\n[ \n]*", " \n"), in_words)
+
+
+def _lines(marked: Column) -> Column:
+    """(start, end) in words of every line, and of the whole text."""
+    def parts(words: Column) -> Column:
+        first = F.array_compact(F.transform(words, lambda w, i: F.when((i == 0) | w.startswith("\n"), i)))
+        return _bound(first, lambda starts: F.concat(
+            F.array(F.struct(F.lit(0).alias("start"), F.size(words).alias("end"))),
+            F.filter(F.transform(starts, lambda at, i: F.struct(
+                at.alias("start"), F.coalesce(F.get(starts, i + 1), F.size(words)).alias("end"))), lambda s: s["end"] > s["start"] + 1)))
+
+    return _bound(F.split(marked, " "), parts)
+
+
+def _apart(notices: Column) -> Column:
+    """Of stretches that overlap, only the most alike."""
+    def add(kept: Column, s: Column) -> Column:
+        return F.when(F.exists(kept, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])), kept).otherwise(F.concat(kept, F.array(s)))
+
+    return F.aggregate(F.array_sort(notices), F.filter(notices, lambda s: F.lit(False)), add)
+
+
 def find_licences(docs: DataFrame, templates: list[tuple[str, str]] | None = None, likeness: float = MIN_LIKENESS) -> DataFrame:
-    """Per document the licence whose template a line comes closest to, that likeness, and its number of notices."""
-    spark = docs.sparkSession
-    known = spark.createDataFrame(templates or TEMPLATES, "licence string, notice string")
-    size = F.size("template")
-    # 2c / (a + b) >= t with c <= min(a, b) bounds a by b: t / (2 - t) <= a / b <= (2 - t) / t.
-    low, high = F.ceil(size * likeness / (2 - likeness) - 1e-9), F.floor(size * (2 - likeness) / likeness + 1e-9)
-    known = known.select("licence", _word_pairs(F.col("notice")).alias("template")).filter(size > 0).withColumn(
-        "pairs", F.explode(F.sequence(low, high))).withColumn("pairs", F.col("pairs").cast("int"))
-
-    lines = F.split("text", "\n")
-    units = F.when(F.size(lines) > 1, F.concat(lines, F.array("text"))).otherwise(lines)
-    words = needed_words([notice for _, notice in templates or TEMPLATES], likeness)
-
-    def may_match(text: str) -> Column:
-        # The array makes Spark lower the text once for all words.
-        return F.exists(F.array(F.lower(text)), lambda low: reduce(Column.__or__, [low.contains(w) for w in words]))
-
-    found = (
-        docs.select("doc_id", "text").filter(may_match("text"))
-        .select("doc_id", F.size(lines).alias("n_lines"), F.posexplode(units).alias("at", "line")).filter(may_match("line"))
-        .select("doc_id", "at", "n_lines", _word_pairs(F.col("line")).alias("own"))
-        .withColumn("pairs", F.size("own")).filter("pairs > 0")
-        .join(F.broadcast(known), "pairs")
-        .withColumn("likeness", 2.0 * F.size(F.array_intersect("own", "template")) / (F.size("own") + F.size("template")))
-        .filter(F.col("likeness") >= likeness)
-        .groupBy("doc_id").agg(
-            F.min(F.struct((-F.col("likeness")).alias("unlike"), "licence")).alias("best"), 
-            # A notice over several lines is only found in the text as a whole.
-            F.greatest(F.countDistinct(F.when(F.col("at") < F.col("n_lines"), F.col("at"))), F.lit(1)).alias("n_notices"))
-    )
-    return docs.select("doc_id").distinct().join(found, "doc_id", "left").select(
-        "doc_id", "best.licence", (-F.col("best.unlike")).alias("likeness"), F.coalesce("n_notices", F.lit(0)).alias("n_notices"))
+    """Per document the licence whose template a stretch comes closest to, that likeness, and its number of notices."""
+    known = [(name, notice) for name, notice in templates or TEMPLATES if len(re.findall(r"[^\W_]+", notice)) > 1]
+    words = needed_words([notice for _, notice in known], likeness)
+    # The array makes Spark lower the text once for all words.
+    may_match = F.exists(F.array(F.lower("text")), lambda low: reduce(Column.__or__, [low.contains(w) for w in words]))
+    found = docs.select("doc_id", F.when(may_match, _bound(_notices(F.col("text"), known, likeness), lambda notices: F.struct(
+        F.array_min(notices).alias("best"), F.size(_apart(notices)).alias("n")))).alias("found"))
+    best = F.min(F.when(F.col("found.n") > 0, F.struct("found.best.unlike", "found.best.licence")))
+    return found.groupBy("doc_id").agg(best.alias("best"), F.sum(F.greatest("found.n", F.lit(0))).alias("n")).select(
+        "doc_id", "best.licence", (-F.col("best.unlike")).alias("likeness"), F.coalesce("n", F.lit(0)).cast("long").alias("n_notices"))
