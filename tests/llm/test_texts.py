@@ -187,6 +187,18 @@ def test_secrets(spark):
     assert all(got[i].spans == "" for i in range(10, 10 + len(ODD)))
 
 
+def test_secret_copied_widely_by_one_owner_is_an_example(spark):
+    # Made-up credentials.
+    example, own = "Zz9" + "aB3" * 12, "Qq7" + "xY5" * 12
+    rows = [(i, f"see {example} here", "docs") for i in range(30)] + [(30 + i, f"mine {own}", "docs") for i in range(5)]
+    rows += [(None, "token = abcdefgh12", "docs")] * 30 + [(40, own + " " + own, "docs")]
+    got = secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {(r.spans, r.n_live) for r in got if r.doc_id is not None and r.doc_id < 30} == {("", 0)}
+    assert {(r.spans, r.n_live) for r in got if r.doc_id in range(30, 35)} == {(f"opaque:5:{5 + len(own)}", 1)}
+    assert {(r.spans, r.n_live) for r in got if r.doc_id is None} == {("assign:0:18", 0)}
+    assert [r.n_live for r in got if r.doc_id == 40] == [2]
+
+
 def test_licences(spark):
     texts = ["Text.\nReleased under the MIT License.", "released under  the MIT licence", "Licensed under CC BY-NC 4.0.", "under the bridge", *ODD]
     got = {r.doc_id: r for r in licences.find_licences(_docs(spark, texts)).collect()}

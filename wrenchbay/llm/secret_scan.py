@@ -2,15 +2,17 @@
 
 Exact rules find assignments, cloud access keys and long hexadecimal strings;
 those spans are always reported.  Private keys and other opaque tokens are
-candidates only: a value that many owners publish is an example copied from
-documentation, while one that only one or two owners hold looks like a live
-credential.  So every candidate's digest is counted over the whole corpus, by
-distinct documents and owners, and owner-specific ones are added.
+candidates only: a value that many owners publish, or that one owner has in many
+documents, is an example copied from documentation, while one that only one or
+two owners hold in a few places looks like a live credential.  So every
+candidate's digest is counted over the whole corpus, by distinct documents and
+owners, and those that are rare by both counts are added.
 
 Everything is DataFrame expressions.  Texts are read once and never shuffled:
 only digests and positions are, and the counts are combined before the
 shuffle.  Secret values are not stored.  Defined results: a null or empty text
-has no spans; a null owner is an owner of its own.  Positions are code points,
+has no spans; a null owner is an owner of its own, and a row without an id a
+document of its own.  Positions are code points,
 the end is exclusive.
 """
 
@@ -85,28 +87,40 @@ def _joined(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
 
-def find_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 2) -> DataFrame:
+def _holders(each: DataFrame) -> DataFrame:
+    """Per value the number of its owners and documents.
+
+    Repeats are dropped by value, owner and document first and then counted per
+    owner, so that a value in very many documents is never gathered in one task.
+    """
+    places = each.select(
+        F.col("span.value").alias("value"), "owner", "place", F.when(F.col("place").isNull(), F.col("row")).alias("unnamed")).distinct()
+    return places.groupBy("value", "owner").agg(F.count(F.lit(1)).alias("documents")).groupBy("value").agg(
+        F.count(F.lit(1)).alias("owners"), F.sum("documents").alias("documents"))
+
+
+def find_secrets(docs: DataFrame, owner: str = "source", max_owners: int = 2, document: str = "doc_id", max_documents: int = 20) -> DataFrame:
     """Per document (doc_id, text and `owner`): counts and digest of the exact spans, all spans, and how many look live.
 
-    A secret held by at most `max_owners` owners looks live.
+    A secret looks live if at most `max_owners` owners hold it, in at most
+    `max_documents` documents.  Where a column names the repository of a text,
+    `document` can be that column, so that copies within one count once.
     """
     checkpoint_root(docs.sparkSession)
     # The marks are control characters; where a text has them itself, another one takes their place.
     text = F.translate(F.coalesce("text", F.lit("")), _OPEN + _CLOSE, "\u0003\u0003")
-    marked = docs.select("doc_id", F.col(owner).alias("owner"), text.alias("text"))
+    marked = docs.select("doc_id", F.col(owner).alias("owner"), F.col(document).alias("place"), text.alias("text"))
     # Hexadecimal strings and opaque tokens only stand in long runs of such characters.
     marked = marked.withColumn("long_run", F.col("text").rlike("(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{32}")).select(
-        "doc_id", "owner", *[_marked(F.col("text"), k).alias(k) for k in KINDS])
-    spans = marked.select("doc_id", "owner", F.concat(*[_spans(k, i) for i, k in enumerate(KINDS)]).alias("spans"))
+        "doc_id", "owner", "place", *[_marked(F.col("text"), k).alias(k) for k in KINDS])
+    spans = marked.select("doc_id", "owner", "place", F.concat(*[_spans(k, i) for i, k in enumerate(KINDS)]).alias("spans"))
     found = spans.select(
-        F.monotonically_increasing_id().alias("row"), "doc_id", "owner",
+        F.monotonically_increasing_id().alias("row"), "doc_id", "owner", "place",
         F.array_sort(F.transform(F.filter("spans", _holds), _secret)).alias("spans")).checkpoint()
 
-    each = found.select("row", "doc_id", "owner", F.explode("spans").alias("span"))
-    held = each.groupBy(F.col("span.value").alias("value")).agg(
-        F.countDistinct(F.coalesce(F.concat(F.lit("="), F.col("owner").cast("string")), F.lit(""))).alias("owners"))
-    judged = each.withColumn("value", F.col("span.value")).join(held, "value").groupBy("row").agg(
-        F.collect_set(F.when(F.col("owners") <= max_owners, F.col("value"))).alias("live"))
+    each = found.select("row", "owner", "place", F.explode("spans").alias("span"))
+    judged = each.withColumn("value", F.col("span.value")).join(_holders(each), "value").groupBy("row").agg(
+        F.collect_set(F.when((F.col("owners") <= max_owners) & (F.col("documents") <= max_documents), F.col("value"))).alias("live"))
 
     exact = F.filter("spans", lambda s: s["kind"] < len(BASE_KINDS))
     rows = found.join(judged, "row", "left").withColumn("exact", exact)
