@@ -7,7 +7,7 @@ import numpy as np
 
 from wrenchbay.llm.archive import read_records, record_figures, write_archive, write_warc_files
 from wrenchbay.llm.near_text import merge_labels
-from wrenchbay.llm.near_vectors import near_vector_groups
+from wrenchbay.llm.near_vectors import colliding_pairs, collision_rule, near_vector_groups
 
 
 def test_archive_round_trip(spark, tmp_path):
@@ -53,3 +53,22 @@ def test_near_vectors_equal_brute_force(spark):
     assert all((got[len(x) + i].n_links, got[len(x) + i].kept) == (0, True) for i in range(len(odd)))
     assert (got[None].n_links, got[None].component_id) == (0, None)
     assert near_vector_groups(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def _pairs_at(cosine, n, width=64, seed=2):
+    """Two tables of unit vectors whose rows lie at this cosine."""
+    pick = np.random.default_rng(seed)
+    a, b = pick.standard_normal((2, n, width))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b /= np.linalg.norm(b, axis=1, keepdims=True)
+    return a, cosine * a + np.sqrt(1 - cosine**2) * b
+
+
+def test_no_pair_at_the_threshold_is_lost_in_a_large_cell():
+    n = 6_000
+    found = set()
+    for a, b in colliding_pairs(np.concatenate(_pairs_at(0.95, n)), *collision_rule(0.95)):
+        low, high = np.minimum(a, b), np.maximum(a, b)
+        found.update(low[high - low == n].tolist())
+    assert len(found) == n

@@ -7,10 +7,10 @@ than a single vector, however large it is.
    of the `CELLS_EACH` directions in which it lies furthest out.  Vectors at
    the wanted cosine share a cell all but surely, while unrelated ones rarely do.
 2. Within a cell, vectors are projected on a second set of directions.  One
-   projection is sorted; around each query it leaves a window of neighbours,
-   and the other projections count in how many windows a pair collides.
+   projection is sorted, and only neighbours within a wide reach of each other
+   go on; then all projections count in how many narrower windows a pair collides.
 3. Pairs that reach a count are verified by their cosine in double precision.
-   Window and count follow from the recall wanted at the threshold cosine.
+   Reach, window and count follow from the recall wanted at the threshold cosine.
 4. A pair is counted in the first cell that both vectors share.  A cell returns
    links per vector and a star per group, never its pairs.
 
@@ -39,29 +39,33 @@ CELLS_EACH = 10
 CELL_ROWS = 2_000
 PROJECTIONS = 24
 _BLOCK_ROWS = 10_000
+# Half widths in standard deviations of a pair's difference, and what share of pairs lies beyond the reach.
+_WINDOW, _REACH, _BEYOND = 2.576, 5.1, 3.4e-7
 
 
 def collision_rule(cosine: float, projections: int = PROJECTIONS, miss: float = 1e-6) -> tuple[float, int]:
     """(half window, least count) at which a pair at `cosine` is missed with probability `miss` at most.
 
     The difference of such unit vectors in a Gaussian projection has variance
-    2 (1 - cosine); the window holds 99 percent of it.
+    2 (1 - cosine); the window holds 99 percent of it.  The miss includes pairs
+    beyond the reach in the sorted projection.
     """
-    held, missed = 0.99, 0.0
+    held, missed = 0.99, _BEYOND
     for least in range(projections + 1):
         missed += comb(projections, least) * held**least * (1 - held) ** (projections - least)
         if missed > miss:
             break
-    return 2.576 * float(np.sqrt(2 * max(1 - cosine, 1e-9))), least
+    return _WINDOW * float(np.sqrt(2 * max(1 - cosine, 1e-9))), least
 
 
 def colliding_pairs(x: np.ndarray, window: float, least: int, seed: int = 5) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index pairs (i < j) of unit vectors that collide in at least `least` projections."""
     axes = np.random.default_rng(seed).standard_normal((x.shape[1], PROJECTIONS)).astype(np.float32)
+    axes *= np.sqrt(x.shape[1]) / np.linalg.norm(axes, axis=0)  # a long axis would spread pairs further
     places = x.astype(np.float32) @ axes
     order = np.argsort(places[:, 0], kind="stable")
     places = np.ascontiguousarray(places[order].T)
-    last = np.searchsorted(places[0], places[0] + window, side="right")
+    last = np.searchsorted(places[0], places[0] + window * (_REACH / _WINDOW), side="right")
     step = max(16, (1 << 20) // max(len(x), 1))
     for i in range(0, len(x), step):
         j = min(i + step, len(x))
