@@ -7,7 +7,7 @@ import numpy as np
 
 from wrenchbay.llm.archive import read_records, record_figures, write_archive, write_warc_files
 from wrenchbay.llm.near_text import merge_labels
-from wrenchbay.llm.near_vectors import colliding_pairs, collision_rule, near_vector_groups
+from wrenchbay.llm.near_vectors import cell_rule, colliding_pairs, collision_rule, furthest_cells, near_vector_groups
 
 
 def test_archive_round_trip(spark, tmp_path):
@@ -72,3 +72,16 @@ def test_no_pair_at_the_threshold_is_lost_in_a_large_cell():
         low, high = np.minimum(a, b), np.maximum(a, b)
         found.update(low[high - low == n].tolist())
     assert len(found) == n
+
+
+def test_pairs_share_a_cell_as_surely_in_large_tables():
+    a, b = _pairs_at(0.95, 4_000)
+    for total in (10_000, 100_000, 2_000_000):
+        directions, each = cell_rule(total, 0.95, miss=0.01)
+        axes = np.random.default_rng(3).standard_normal((64, directions)).astype(np.float32)
+        lost = 0
+        for i in range(0, len(a), 500):
+            p, q = (furthest_cells(x[i: i + 500], axes, each) for x in (a, b))
+            lost += sum(not set(m) & set(n) for m, n in zip(p.tolist(), q.tolist()))
+        assert lost <= 0.01 * len(a), (total, lost)
+    assert cell_rule(100_000_000, 0.95)[1] > cell_rule(100_000, 0.95)[1]

@@ -4,8 +4,8 @@ Equal vectors count as one with a weight, so a group of copies costs no more
 than a single vector, however large it is.
 
 1. Every vector is projected on many random directions and dealt to the cells
-   of the `CELLS_EACH` directions in which it lies furthest out.  Vectors at
-   the wanted cosine share a cell all but surely, while unrelated ones rarely do.
+   of those few in which it lies furthest out.  Vectors at the wanted cosine
+   share a cell all but surely, while unrelated ones rarely do.
 2. Within a cell, vectors are projected on a second set of directions.  One
    projection is sorted, and only neighbours within a wide reach of each other
    go on; then all projections count in how many narrower windows a pair collides.
@@ -14,8 +14,11 @@ than a single vector, however large it is.
 4. A pair is counted in the first cell that both vectors share.  A cell returns
    links per vector and a star per group, never its pairs.
 
-The number of directions grows with the table, so cells keep their size; a
-crowded cell, such as that of many near copies, is dealt out as a triangle of
+The number of directions grows with the table, so cells keep their size, and the
+number of cells per vector grows with it, so that recall does not fall: at any
+size, a pair at the threshold cosine is missed with a probability of 1.01e-4 at
+most (1e-4 for sharing no cell and 1e-6 within one), and closer pairs less often.
+Tables of up to `CELL_ROWS` vectors are one cell.  A crowded cell, such as that of many near copies, is dealt out as a triangle of
 blocks.  Defined results: null and zero vectors, and those with a null or
 non-finite component or an unusual length, link with nothing.  Rows that repeat
 an id each follow their own vector.
@@ -24,7 +27,8 @@ an id each follow their own vector.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import comb
+from math import ceil, comb, log, sqrt
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +39,6 @@ from wrenchbay.llm.near_text import merge_labels
 from wrenchbay.operators.graph import component_roots
 from wrenchbay.session import checkpoint_root
 
-CELLS_EACH = 10
 CELL_ROWS = 2_000
 PROJECTIONS = 24
 _BLOCK_ROWS = 10_000
@@ -43,6 +46,28 @@ _BLOCK_ROWS = 10_000
 _WINDOW, _REACH, _BEYOND = 2.576, 5.1, 3.4e-7
 
 
+def cell_rule(total: int, cosine: float, miss: float = 1e-4) -> tuple[int, int]:
+    """(directions, cells per vector) at which a pair at `cosine` shares no cell with probability `miss` at most.
+
+    A vector lies in the same share of all cells however many there are, and so
+    beyond the same place on each direction.  The number of cells that a pair
+    shares is close to a Poisson variable, which is zero with probability exp(-mean).
+    """
+    if total <= CELL_ROWS:
+        return 1, 1
+    normal, steps = NormalDist(), 1000
+    share = CELL_ROWS / total
+    edge, apart = -normal.inv_cdf(share), sqrt(max(1 - cosine * cosine, 1e-9))
+    both = sum(normal.cdf((-cosine * normal.inv_cdf(share * (i + 0.5) / steps) - edge) / apart) for i in range(steps)) / steps
+    each = ceil(log(1 / miss) / both)
+    return ceil(each / share), each
+
+
+def furthest_cells(x: np.ndarray, axes: np.ndarray, each: int) -> np.ndarray:
+    """Per row the `each` directions in which it lies furthest out."""
+    return np.argpartition(-(x.astype(np.float32) @ axes), each - 1, axis=1)[:, :each].astype(np.int32)
+
+
 def collision_rule(cosine: float, projections: int = PROJECTIONS, miss: float = 1e-6) -> tuple[float, int]:
     """(half window, least count) at which a pair at `cosine` is missed with probability `miss` at most.
 
@@ -119,7 +144,7 @@ def near_vector_groups(embeddings: DataFrame, cosine: float = 0.95, key: str = "
     sizes = {r["n"]: r["count"] for r in usable.groupBy(F.size("x").alias("n")).count().collect()}
     width = max(sizes, key=lambda n: (sizes[n], n), default=1)
     total = sizes.get(width, 0)
-    directions = max(CELLS_EACH, total * CELLS_EACH // CELL_ROWS)
+    directions, each = cell_rule(total, cosine)
     named = usable.filter(F.size("x") == width).withColumn("address", F.unhex(F.md5(F.col("x").cast("string"))))
     classes = named.groupBy("address").agg(
         F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"), F.first("x").alias("x"))
@@ -127,18 +152,18 @@ def near_vector_groups(embeddings: DataFrame, cosine: float = 0.95, key: str = "
     def deal(batches) -> Iterator[pa.RecordBatch]:
         axes = np.random.default_rng(3).standard_normal((width, directions)).astype(np.float32)
         for batch in batches:
-            for i in range(0, len(batch), 1000):
-                part = batch.slice(i, 1000)
+            step = max(16, min(1000, (1 << 26) // directions))
+            for i in range(0, len(batch), step):
+                part = batch.slice(i, step)
                 x = _unit(part.column("x").flatten().to_numpy().reshape(len(part), width))
-                out = x.astype(np.float32) @ axes
-                top = np.argpartition(-out, CELLS_EACH - 1, axis=1)[:, :CELLS_EACH].astype(np.int32)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(list(top))], names=[*part.schema.names, "cells"])
+                cells = furthest_cells(x, axes, each)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(list(cells))], names=[*part.schema.names, "cells"])
 
     kind = rows.schema["x"].dataType.simpleString()
     dealt = classes.mapInArrow(deal, f"address binary, vec_id long, copies long, x {kind}, cells array<int>").checkpoint()
     spread = dealt.drop("address").withColumn("cell", F.explode("cells"))
     # At most 50,000 cells can hold this many rows, whatever the size of the table.
-    crowd = max(_BLOCK_ROWS, total * CELLS_EACH // 50_000)
+    crowd = max(_BLOCK_ROWS, total * each // 50_000)
     crowded = spread.groupBy("cell").count().filter(F.col("count") > crowd).select(
         "cell", F.ceil(F.col("count") / crowd).cast("int").alias("blocks"))
     blocks = F.coalesce("blocks", F.lit(1))
