@@ -85,3 +85,11 @@ def test_pairs_share_a_cell_as_surely_in_large_tables():
             lost += sum(not set(m) & set(n) for m, n in zip(p.tolist(), q.tolist()))
         assert lost <= 0.01 * len(a), (total, lost)
     assert cell_rule(100_000_000, 0.95)[1] > cell_rule(100_000, 0.95)[1]
+
+
+def test_near_vectors_of_every_length_are_linked(spark):
+    pick = np.random.default_rng(4)
+    x = [pick.standard_normal(width) for width in (8, 8, 8, 5, 12, 12)]
+    rows = [(i, (v * times).tolist()) for i, (v, times) in enumerate([(v, t) for v in x for t in (1, 2)])]
+    got = near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {i: (1, i - i % 2) for i in range(len(rows))}

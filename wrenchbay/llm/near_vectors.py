@@ -18,10 +18,12 @@ The number of directions grows with the table, so cells keep their size, and the
 number of cells per vector grows with it, so that recall does not fall: at any
 size, a pair at the threshold cosine is missed with a probability of 1.01e-4 at
 most (1e-4 for sharing no cell and 1e-6 within one), and closer pairs less often.
-Tables of up to `CELL_ROWS` vectors are one cell.  A crowded cell, such as that of many near copies, is dealt out as a triangle of
-blocks.  Defined results: null and zero vectors, and those with a null or
-non-finite component or an unusual length, link with nothing.  Rows that repeat
-an id each follow their own vector.
+Tables of up to `CELL_ROWS` vectors are one cell.  A crowded cell, such as that of
+many near copies, is dealt out as a triangle of blocks.
+
+Vectors of each length have directions and cells of their own.  Defined results:
+null and zero vectors, and those with a null or non-finite component, link with
+nothing.  Rows that repeat an id each follow their own vector.
 """
 
 from __future__ import annotations
@@ -142,28 +144,37 @@ def near_vector_groups(embeddings: DataFrame, cosine: float = 0.95, key: str = "
     usable = rows.filter("vec_id IS NOT NULL AND size(x) > 0").filter(F.forall(
         "x", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))).filter(F.exists("x", lambda v: v != 0))
     sizes = {r["n"]: r["count"] for r in usable.groupBy(F.size("x").alias("n")).count().collect()}
-    width = max(sizes, key=lambda n: (sizes[n], n), default=1)
-    total = sizes.get(width, 0)
-    directions, each = cell_rule(total, cosine)
-    named = usable.filter(F.size("x") == width).withColumn("address", F.unhex(F.md5(F.col("x").cast("string"))))
+    # Per length: its first cell, its directions and the cells of each vector.
+    plan, cells, copies = {}, 0, 0
+    for width, total in sorted(sizes.items()):
+        directions, each = cell_rule(total, cosine)
+        plan[width] = cells, directions, each
+        cells, copies = cells + directions, copies + total * each
+    named = usable.withColumn("address", F.unhex(F.md5(F.col("x").cast("string"))))
     classes = named.groupBy("address").agg(
         F.min("vec_id").alias("vec_id"), F.count(F.lit(1)).alias("copies"), F.first("x").alias("x"))
 
     def deal(batches) -> Iterator[pa.RecordBatch]:
-        axes = np.random.default_rng(3).standard_normal((width, directions)).astype(np.float32)
+        axes = {}
         for batch in batches:
-            step = max(16, min(1000, (1 << 26) // directions))
-            for i in range(0, len(batch), step):
-                part = batch.slice(i, step)
-                x = _unit(part.column("x").flatten().to_numpy().reshape(len(part), width))
-                cells = furthest_cells(x, axes, each)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(list(cells))], names=[*part.schema.names, "cells"])
+            widths = batch.column("x").value_lengths().to_numpy()
+            for width in np.unique(widths).tolist():
+                first, directions, each = plan[width]
+                if width not in axes:
+                    axes[width] = np.random.default_rng(3).standard_normal((width, directions)).astype(np.float32)
+                own = batch.filter(pa.array(widths == width))
+                step = max(16, min(1000, (1 << 26) // directions))
+                for i in range(0, len(own), step):
+                    part = own.slice(i, step)
+                    x = _unit(part.column("x").flatten().to_numpy().reshape(len(part), width))
+                    cells = furthest_cells(x, axes[width], each) + np.int32(first)
+                    yield pa.RecordBatch.from_arrays([*part.columns, pa.array(list(cells))], names=[*part.schema.names, "cells"])
 
     kind = rows.schema["x"].dataType.simpleString()
     dealt = classes.mapInArrow(deal, f"address binary, vec_id long, copies long, x {kind}, cells array<int>").checkpoint()
     spread = dealt.drop("address").withColumn("cell", F.explode("cells"))
     # At most 50,000 cells can hold this many rows, whatever the size of the table.
-    crowd = max(_BLOCK_ROWS, total * each // 50_000)
+    crowd = max(_BLOCK_ROWS, copies // 50_000)
     crowded = spread.groupBy("cell").count().filter(F.col("count") > crowd).select(
         "cell", F.ceil(F.col("count") / crowd).cast("int").alias("blocks"))
     blocks = F.coalesce("blocks", F.lit(1))
