@@ -108,6 +108,15 @@ def test_simhash_groups_equal_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(label.tolist())) and kept.columns == docs.columns
 
 
+def test_one_row_of_each_group_is_kept_whatever_its_id(spark):
+    one, two, three, four = (_prose([f"{name}{i}" for i in range(50)], 60, 1) for name in ("oak", "elm", "ash", "fir"))
+    rows = [(1, one), (1, one), (2, one), (3, two), (3, three), (0, three), (None, four), (None, four), (None, one), (5, two)]
+    docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, row string")
+    kept = near_text.keep_first_of_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.text, r.doc_id) for r in kept.collect()) == sorted([(one, 1), (two, 3), (three, 0), (four, None)])
+
+
 def test_vantage_point_tree_loses_no_pair(spark):
     pick = np.random.default_rng(2)
     bits = pick.integers(0, 2**63, 3000, dtype=np.int64)

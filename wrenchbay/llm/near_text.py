@@ -22,6 +22,7 @@ are linked like any other text.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -209,7 +210,19 @@ def near_text_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", s
 
 
 def keep_first_of_group(docs: DataFrame) -> DataFrame:
-    """One document of each group of near duplicates, that with the least id; columns are unchanged."""
-    groups = near_text_groups(docs)
-    dropped = groups.filter("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """One row of each group of near duplicates, that with the least id; columns are unchanged.
+
+    Ids may repeat or be null: rows are told apart by a number of their own, and
+    those without an id come last.  The numbered rows are stored, as numbers given
+    anew on a second reading could differ.
+    """
+    place = f"{checkpoint_root(docs.sparkSession)}/numbered-{uuid.uuid4().hex}"
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")).write.parquet(place)
+    rows = docs.sparkSession.read.parquet(place)
+    groups = near_text_groups(rows.select("row", F.col("doc.text").alias("text")), key="row").select(
+        F.col("doc_id").alias("row"), "component_id")
+    named = rows.select("row", F.col("doc.doc_id").alias("doc_id")).join(groups, "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = named.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    dropped = groups.select("row").join(kept, "row", "left_anti")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
