@@ -17,7 +17,10 @@ from wrenchbay.llm import (
     packing,
     personal_data,
     quality,
+    repeats,
     secret_scan,
+    vector_codes,
+    whitening,
 )
 from wrenchbay.session import checkpoint_root
 
@@ -78,3 +81,18 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     place = f"{checkpoint_root(spark)}/archive-{uuid.uuid4().hex}"
     archive.write_archive(_table(spark, folder, "pages"), place)
     return archive.record_figures(archive.read_records(spark, place))
+
+
+def vector_codes_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as a short code, with its error and that of its label."""
+    return vector_codes.vector_code_figures(_table(spark, folder, "embeddings"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first four whitened components of every embedding."""
+    return whitening.whitened_components(_table(spark, folder, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that an earlier one holds too."""
+    return repeats.repeat_figures(_table(spark, folder, "documents"))
