@@ -46,7 +46,7 @@ class Sizes:
     """How the work is spread; results are the same whatever these are."""
 
     pack: int = 16 << 20  # bytes of text that a task sends off together
-    slice: int = 4 << 20  # bytes of text whose windows are named together
+    slice: int = 1 << 20  # bytes of text whose windows are named together
     part: int = 16 << 20  # bytes of segments meant for one part
     sampled: int = 64  # one in so many documents is searched for common names
     common: int = 300  # sampled documents that hold a common name
@@ -82,12 +82,21 @@ def _gram_hashes(data: np.ndarray, gram: int) -> np.ndarray:
 
 
 def _window_hashes(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    """A hash of the whole window from each place in `at`."""
-    words, h = _words(data), np.zeros(len(at), dtype=np.uint64)
-    for offset in _offsets(length):
-        h = (h ^ words[at + offset]) * _A
-        h ^= h >> np.uint64(31)
-    return _mix(h)
+    """A hash of the whole window from each place in `at`, which ascends."""
+    h = np.empty(len(at), dtype=np.uint64)
+    step = 1 << 17
+    cuts = np.searchsorted(at, np.arange(0, len(data) + step, step))
+    for i, (a, b) in enumerate(zip(cuts[:-1].tolist(), cuts[1:].tolist())):
+        if a == b:
+            continue
+        low, span = i * step, 8
+        own = _words(data[low: low + step + length - 1]) * _A
+        while span < length:  # two neighbouring or overlapping stretches make a longer one
+            apart = min(span, length - span)
+            own = own[:-apart] * _B + (own[apart:] ^ (own[apart:] >> np.uint64(31))) * _C
+            span += apart
+        h[a:b] = _mix(own[at[a:b] - low])
+    return h
 
 
 def _offsets(length: int) -> list[int]:
@@ -127,7 +136,9 @@ def _segments(texts: list[bytes], common: list[np.ndarray], length: int, step: i
         breaks = np.flatnonzero(names[1:] != names[:-1]) + 1
         # Windows must not reach into the next text: those that would are segments of their own, left out below.
         edges = np.concatenate([ends, ends - length + 1, ends - sizes]) - low
-        starts = np.unique(np.concatenate([[0], breaks, edges[(edges > 0) & (edges < len(names))]]))
+        begins = np.zeros(len(names), dtype=bool)
+        begins[0] = begins[breaks] = begins[edges[(edges > 0) & (edges < len(names))]] = True
+        starts = np.flatnonzero(begins)
         windows = np.diff(np.append(starts, len(names)))
         text = np.searchsorted(ends, starts + low, side="right")
         inside = starts + low + windows - 1 + length <= ends[text]
@@ -203,35 +214,59 @@ def _send(parts: int, common, length: int, sizes: Sizes):
     return send
 
 
+def _sorted_by(major: np.ndarray, minor: np.ndarray) -> np.ndarray:
+    """The order of rows by two columns of whole numbers from 0 up."""
+    place, inner = len(major).bit_length(), int(minor.max()).bit_length()
+    if place + inner + int(major.max()).bit_length() > 63:
+        return np.lexsort((minor, major))
+    # Both and the row's number fit one value, and plain values sort much faster.
+    return np.sort((major << (inner + place)) | (minor << place) | np.arange(len(major))) & ((1 << place) - 1)
+
+
+def _in_order(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """(order of the rows by their columns, whether each row in that order differs from the one before)."""
+    order = np.argsort(columns[0])
+    new = np.r_[True, columns[0][order][1:] != columns[0][order][:-1]]
+    for column in columns[1:]:
+        tied = np.flatnonzero(~new | np.r_[~new[1:], False])  # only rows that are equal so far are sorted on
+        if not len(tied):
+            break
+        rows, group = order[tied], np.cumsum(new)[tied]
+        order[tied] = rows = rows[np.lexsort((column[rows], group))]
+        new[tied] |= np.r_[True, column[rows][1:] != column[rows][:-1]]
+    return order, new
+
+
 def earlier_matches(text: np.ndarray, at: np.ndarray, owner: np.ndarray, before: np.ndarray, length: int = LENGTH) -> np.ndarray:
     """For windows at the places `at` of `text`, whether an owner with a smaller number has the same window.
 
-    `before` holds the byte in front of each window, or 0 where there is none.
+    Owners are numbered from 0.  `before` holds the byte in front of each window, or 0 where there is none.
     """
     matched = np.zeros(len(at), dtype=bool)
     h = _window_hashes(text, at, length)
-    order = np.argsort(h)
-    same = h[order][1:] == h[order][:-1]
-    twice = np.r_[same, False] | np.r_[False, same]
-    own = order[twice]  # only windows whose hash stands twice go into the index
+    # Only windows whose hash stands twice go into the index.  The upper bits, with the window's number in the
+    # lower ones, find nearly all of the others in a plain sort.
+    low = np.uint64((1 << max(1, len(at).bit_length())) - 1)
+    keys = np.sort((h & ~low) | np.arange(len(at), dtype=np.uint64))
+    same = (keys[1:] ^ keys[:-1]) <= low
+    own = np.sort((keys[np.r_[same, False] | np.r_[False, same]] & low).astype(np.int64))
+    del keys, same
+    own = own[np.argsort(h[own], kind="stable")]
     if not len(own):
         return matched
     heads = np.flatnonzero(np.r_[True, h[own][1:] != h[own][:-1]])
     group = np.repeat(np.arange(len(heads)), np.diff(np.append(heads, len(own))))
     words, offsets = _words(text), _offsets(length)
-    if any((words[at[own] + o] != words[at[own[heads]] + o][group]).any() for o in offsets):
+    columns = [words[at[own] + o].byteswap() for o in offsets]
+    if any((c != c[heads][group]).any() for c in columns):
         heads = group = np.arange(len(own))  # different windows share a hash: sort all by their bytes
-    columns = [words[at[own[heads]] + o].byteswap() for o in offsets]
-    sorted_ = np.lexsort(columns[::-1])
-    new = np.zeros(len(heads), dtype=bool)
-    for column in columns:
-        new[1:] |= column[sorted_][1:] != column[sorted_][:-1]
+    order, new = _in_order([c[heads] for c in columns])
     rank = np.empty(len(heads), dtype=np.int64)
-    rank[sorted_] = np.cumsum(new)
+    rank[order] = np.cumsum(new) - 1
     string = rank[group]
 
     # The transform: the bytes before the windows, in the order of the windows, earlier owners first.
-    order = np.lexsort((owner[own], string))
+    order = _sorted_by(string, owner[own])
     own, string = own[order], string[order]
     ends = np.flatnonzero(np.r_[True, (before[own][1:] != before[own][:-1]) | (string[1:] != string[:-1])])
     run_string, sample = string[ends], owner[own[ends]]  # a run's sample is the first owner in it
@@ -260,7 +295,8 @@ def _find(length: int):
         heads = np.cumsum(sizes) - sizes
         before[heads] = 0
         segment = np.repeat(sent, sizes)
-        matched = earlier_matches(text, at, ids[segment], before, length)
+        owner = np.unique(ids, return_inverse=True)[1]
+        matched = earlier_matches(text, at, owner[segment], before, length)
         # A match goes on from window to window of a segment; only its first window and its length are returned.
         begins, goes_on = matched.copy(), np.r_[False, matched[:-1]]
         goes_on[heads] = False
@@ -299,10 +335,19 @@ def _common_names(rows: DataFrame, length: int, sizes: Sizes) -> list[np.ndarray
     return [np.sort(names[level == i]) for i in range(len(_GRAMS))]
 
 
+def _pack_texts(batches) -> Iterator[pa.RecordBatch]:
+    codec = pa.Codec(_CODEC, 3)
+    for batch in batches:
+        texts = batch.column(2).to_pylist()
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(1), pa.array(map(len, texts), pa.int64()),
+             pa.array([codec.compress(t, asbytes=True) for t in texts], pa.binary())], names=["id", "mark", "size", "packed"])
+
+
 def find_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", text: str = "text", sizes: Sizes = Sizes()) -> DataFrame:
-    """(id, mark, text, spans): every row with its text as bytes and the (start, size) of what an earlier document holds too.
+    """(id, mark, size, packed, spans): every row with its text, and the (start, size) of what an earlier document holds too.
 
-    Spans may overlap; `length` is at least 32 bytes.
+    The text is `size` bytes packed with `_CODEC`.  Spans may overlap; `length` is at least 32 bytes.
     """
     repeated_ids = docs.groupBy(key).count().filter(F.col("count") > 1).limit(1).count() > 0
     rows = docs.select(
@@ -315,7 +360,7 @@ def find_repeats(docs: DataFrame, length: int = LENGTH, key: str = "doc_id", tex
     spans = rows.mapInArrow(_send(total * 3 // sizes.part + 1, common, length, sizes), "part long, segments int, size long, packed binary").groupBy(
         "part").applyInArrow(_find(length), "id long, mark long, start long, size long")
     per_row = spans.groupBy("id", "mark").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
-    return rows.join(per_row, ["id", "mark"], "left")
+    return rows.mapInArrow(_pack_texts, "id long, mark long, size long, packed binary").join(per_row, ["id", "mark"], "left")
 
 
 def drop_repeats(docs: DataFrame, length: int = LENGTH, sizes: Sizes = Sizes()) -> DataFrame:
@@ -323,15 +368,17 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH, sizes: Sizes = Sizes())
     found = find_repeats(docs, length, sizes=sizes)
 
     def cut(batches) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec(_CODEC)
         for batch in batches:
             kept, sizes, removed, spans = [], [], [], []
-            for text, own in zip(batch.column("text").to_pylist(), batch.column("spans")):
+            for size, packed, own in zip(batch.column("size").to_pylist(), batch.column("packed").to_pylist(), batch.column("spans")):
+                text = codec.decompress(packed, decompressed_size=size, asbytes=True)
                 runs = 0
                 left = text
                 if own.is_valid:
-                    start, size = (own.values.field(i).to_numpy() for i in range(2))
+                    start, long = (own.values.field(i).to_numpy() for i in range(2))
                     order = np.argsort(start)
-                    start, end = start[order], np.maximum.accumulate((start + size)[order])
+                    start, end = start[order], np.maximum.accumulate((start + long)[order])
                     first = np.flatnonzero(np.r_[True, start[1:] > end[:-1]])
                     last = np.append(first[1:], len(start)) - 1
                     runs = len(first)
@@ -345,7 +392,7 @@ def drop_repeats(docs: DataFrame, length: int = LENGTH, sizes: Sizes = Sizes())
                 [batch.column("id"), pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in (sizes, removed, spans))],
                 names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    out = found.select("id", "text", "spans").mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
+    out = found.select("id", "size", "packed", "spans").mapInArrow(cut, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
     return out.withColumn("doc_id", F.nullif("doc_id", F.lit(int(_LAST_ID))))
 
 
