@@ -84,7 +84,7 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
         at = text.find("@", free)
     if not _NUMBER.search(text):
         return spans
-    spans += [(*m.span(), "ip") for m in _IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    spans += [(*m.span(), "ip") for m in _IP.finditer(text) if all(len(p) < 4 and int(p or 0) < 256 for p in (q.lstrip("0") for q in m[0].split(".")))]
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 12 and 12 <= len(digits := _digits(m[0])) <= 19 and _luhn(digits):
             spans.append((*m.span(), "card"))
@@ -183,9 +183,17 @@ def find_spans(texts: list[str], model: dict) -> list[list[tuple[int, int, str]]
             x.append(span_features(text, span))
     if x:
         score = predict_trees(model, np.array(x))
+        taken: dict[int, bytearray] = {}  # by text, which characters lie in a span
         for k in np.argsort(-score, kind="stable"):
             i, (start, end, kind) = owners[k], spans[k]
-            if score[k] >= model["threshold"][kind] and all(end <= s or start >= e for s, e, _ in found[i]):
+            if score[k] < model["threshold"][kind]:
+                continue
+            if i not in taken:
+                taken[i] = bytearray(len(texts[i]))
+                for s, e, _ in found[i]:
+                    taken[i][s:e] = b"\1" * (e - s)
+            if 1 not in taken[i][start:end]:
+                taken[i][start:end] = b"\1" * (end - start)
                 found[i].append((start, end, kind))
         for i in set(owners):
             found[i].sort(key=lambda s: (s[0], KINDS.index(s[2])))
