@@ -13,8 +13,9 @@ pairs.  Both tests follow from the wanted likeness, so they lose nothing.
 
 Everything is DataFrame expressions; the templates are a constant.  Stretches
 that overlap are one notice, the most alike one.  Defined results: a text
-without notice, a null and an empty text have a null licence and zero notices.
-Ties go to the name that comes first.
+without notice, a null and an empty text have a null licence and zero notices;
+every row gives one row.  Ties go to the longer template, then to the name that
+comes first.
 """
 
 from __future__ import annotations
@@ -39,16 +40,32 @@ TEMPLATES = [
     ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
     ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
+                     " following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list"
+                     " of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright"
+                     " notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided"
+                     " with the distribution."),
+    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
+                     " following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list"
+                     " of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright"
+                     " notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided"
+                     " with the distribution. 3. Neither the name of the copyright holder nor the names of its contributors may be used to"
+                     " endorse or promote products derived from this software without specific prior written permission."),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General"
+                " Public License as published by the Free Software Foundation; either version 2 of the License, or (at your"
+                " option) any later version."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
                 " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
                 " option) any later version."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby"
+            " granted, provided that the above copyright notice and this permission notice appear in all copies."),
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the terms of the MIT license."),
@@ -101,7 +118,7 @@ def _template(licence: str, notice: str, likeness: float) -> Column:
 
 
 def _notices(text: Column, templates: list[tuple[str, str]], likeness: float) -> Column:
-    """All stretches of a text that are alike to a template: (unlike, licence, start, end), in words."""
+    """All stretches of a text that are alike to a template: (unlike, less, licence, start, end), in words."""
     known = F.array(*[_template(name, notice, likeness) for name, notice in templates])
     all_pairs = sorted({f"{a} {b}" for _, n in templates for w in [re.findall(r"[^\W_]+", n.lower())] for a, b in zip(w, w[1:])})
 
@@ -115,7 +132,7 @@ def _notices(text: Column, templates: list[tuple[str, str]], likeness: float) ->
         def compared(s: Column) -> Column:
             return _bound(F.array_distinct(F.slice(pairs, s["start"] + 1, s["end"] - s["start"] - 1)), lambda part: F.struct(
                 (-2.0 * F.size(F.array_intersect(part, template["pairs"])) / (F.size(part) + F.size(template["pairs"]))).alias("unlike"),
-                template["licence"].alias("licence"), s["start"].alias("start"), s["end"].alias("end")))
+                (-F.size(template["pairs"])).alias("less"), template["licence"].alias("licence"), s["start"].alias("start"), s["end"].alias("end")))
 
         return F.filter(F.transform(stretches(template, own, lines, F.size(pairs) + 1), compared), lambda s: s["unlike"] <= -likeness)
 
@@ -161,6 +178,8 @@ def find_licences(docs: DataFrame, templates: list[tuple[str, str]] | None = Non
     may_match = F.exists(F.array(F.lower("text")), lambda low: reduce(Column.__or__, [low.contains(w) for w in words]))
     found = docs.select("doc_id", F.when(may_match, _bound(_notices(F.col("text"), known, likeness), lambda notices: F.struct(
         F.array_min(notices).alias("best"), F.size(_apart(notices)).alias("n")))).alias("found"))
-    best = F.min(F.when(F.col("found.n") > 0, F.struct("found.best.unlike", "found.best.licence")))
-    return found.groupBy("doc_id").agg(best.alias("best"), F.sum(F.greatest("found.n", F.lit(0))).alias("n")).select(
-        "doc_id", "best.licence", (-F.col("best.unlike")).alias("likeness"), F.coalesce("n", F.lit(0)).cast("long").alias("n_notices"))
+    # A row of its own for what was found keeps Spark from working it out once for each column.
+    found = found.select("doc_id", F.explode(F.array("found")).alias("found"))
+    return found.select(
+        "doc_id", "found.best.licence", (-F.col("found.best.unlike")).alias("likeness"),
+        F.greatest("found.n", F.lit(0)).cast("long").alias("n_notices"))
