@@ -3,7 +3,10 @@
 import hashlib
 import os
 import random
+import re
 import textwrap
+import time
+import zlib
 
 import numpy as np
 import pytest
@@ -147,6 +150,61 @@ def test_personal_data(spark):
     assert masked[1].text == "plain words only" and masked[2].text is None
 
 
+def _base_spans_one_by_one(text):
+    """The exact rules with plain patterns over the whole text."""
+    digits = lambda t: [int(c) for c in t if c in "0123456789"]
+    luhn = lambda d: sum(sum(divmod(2 * n, 10)) if i % 2 else n for i, n in enumerate(d[::-1])) % 10 == 0
+    rules = [
+        ("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+        ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(len(p.lstrip("0")) < 4 and int(p[-9:]) < 256 for p in t.split("."))),
+        ("card", r"[0-9]([\x20-]?[0-9])+", lambda t: 12 <= len(digits(t)) <= 19 and luhn(digits(t))),
+        ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda t: 9 <= len(digits(t)) <= 15),
+    ]
+    spans = [(m.start(), k, m.end(), kind) for k, (kind, pattern, holds) in enumerate(rules) for m in re.finditer(pattern, text) if holds(m[0])]
+    return [f"{kind}:{start}:{end}" for start, _, end, kind in sorted(spans)]
+
+
+def test_exact_personal_data_equals_brute_force(spark):
+    # Made up for the test: random runs of the characters that the rules look at, and numbers of great length.
+    pick = random.Random(8)
+    texts = ["".join(pick.choice(["1", "4", "0", "12", "255", "@", ".", ".", "-", " ", "+", "(", ")", "a", "é", "b.c", "4111111111111111"])
+                     for _ in range(pick.randrange(120))) for _ in range(1500)]
+    texts += ["1.2.3." + "0" * 5_000, "1.2.3." + "0" * 5_000 + "7", "9" * 6_000, "1.2.3.4.5.6.7.8", "+" + "1" * 5_000]
+    got = {r.doc_id: r for r in personal_data.personal_data_spans(_docs(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        want = _base_spans_one_by_one(text)
+        assert got[i].base_sha256 == hashlib.sha256(",".join(want).encode()).hexdigest(), text
+        assert (got[i].n_email, got[i].n_ip) == tuple(sum(s.startswith(k) for s in want) for k in ("email", "ip"))
+
+
+def test_many_candidates_in_one_text_take_linear_time():
+    model = personal_data.fit_candidate_model()
+    text = "phone 555-010-9999 and " * 10_000  # made-up number
+    personal_data.find_spans([text[:2300]], model)
+    start = time.process_time()
+    few = personal_data.find_spans([text[: len(text) // 4]], model)
+    quarter = time.process_time() - start
+    all_ = personal_data.find_spans([text], model)
+    assert len(all_[0]) == 10_000 and len(few[0]) == 2_500
+    assert time.process_time() - start - quarter < 8 * quarter
+
+
+def test_packed_ids_are_those_of_the_tokenizer(spark):
+    from tokenizers import Tokenizer
+
+    path = f"{TOKENIZERS}/word_bpe_49k.json"
+    whole = Tokenizer.from_file(path)
+    pick = random.Random(6)
+    parts = ["TARİHİ.", "BELEDİYESİ,", "İ!", "ıI$", "Ünlü%", "don't", "e\u0301.", "ǅ,", "ß", "漢字。", "...", "a.b", "\x1cx", "I\u0307."]
+    texts = [*ODD, *parts, *[" ".join(pick.choice(parts) for _ in range(pick.randrange(200))) for _ in range(60)]]
+    got = {}
+    for r in packing.pack_documents(_docs(spark, texts), path, size=64).collect():
+        got.setdefault(r.doc_id, []).append((r.piece, r.start, r.length, r.ids_crc32))
+    for i, text in enumerate(texts):
+        ids = np.array([*whole.encode(text or "", add_special_tokens=False).ids, 1], dtype="<u4")
+        assert sorted(got[i]) == [(k, a, len(ids[a: a + 64]), zlib.crc32(ids[a: a + 64].tobytes())) for k, a in enumerate(range(0, len(ids), 64))]
+
+
 def test_packing_places_every_token_once(spark):
     from tokenizers import Tokenizer
 
@@ -231,3 +289,36 @@ def test_licence_notices_within_longer_texts(spark):
     ]
     got = {r.doc_id: (r.licence, r.n_notices) for r in licences.find_licences(_docs(spark, texts)).collect()}
     assert [got[i] for i in range(len(texts))] == [("MIT", 1), ("GPL-3.0", 1), ("BSD-3-Clause", 1), ("MIT", 1), ("CC-BY-SA-4.0", 2), (None, 0)]
+
+
+def _closest_licence(text, likeness=0.8):
+    """(licence, likeness) by comparing every stretch of lines and windows with every template."""
+    split = lambda t: re.findall(r"[^\W_]+", t.lower())
+    pairs = lambda w: set(zip(w, w[1:]))
+    words, best = split(text), (0, 0, "")
+    for name, notice in licences.TEMPLATES:
+        own = pairs(split(notice))
+        for part in [words, *map(split, text.split("\n")), *(words[i: i + len(split(notice))] for i in range(len(words)))]:
+            found = pairs(part)
+            if found and 2 * len(found & own) / (len(found) + len(own)) >= likeness:
+                best = min(best, (-2 * len(found & own) / (len(found) + len(own)), -len(own), name))
+    return (best[2] or None, -best[0] or None)
+
+
+def test_licences_equal_brute_force_and_keep_every_row(spark):
+    pick = random.Random(9)
+    texts = []
+    for name, notice in licences.TEMPLATES:
+        words = notice.split()
+        for changed in (0, 1, len(words) // 12, len(words) // 6):
+            own = list(words)
+            for _ in range(changed):
+                own[pick.randrange(len(own))] = pick.choice(["the", "license", "other", "word"])
+            texts.append("Copyright 2020 A. Baker\n\n" * (changed % 2) + textwrap.fill(" ".join(own), pick.choice([40, 70, 2000])) + "\n\nTHE SOFTWARE IS PROVIDED AS IS")
+    got = {r.doc_id: r for r in licences.find_licences(_docs(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        licence, likeness = _closest_licence(text)
+        assert got[i].licence == licence and (got[i].likeness or 0) == pytest.approx(likeness or 0)
+    assert [got[4 * i].licence for i in range(len(licences.TEMPLATES))] == [name for name, _ in licences.TEMPLATES]
+    rows = [(1, texts[0]), (1, texts[0]), (1, "x"), (None, texts[0]), (None, None), (2, "")]
+    assert licences.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).count() == 6

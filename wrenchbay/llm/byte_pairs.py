@@ -1,10 +1,11 @@
 """Byte-level BPE: whole texts to token ids and back.
 
 The split pattern never joins a letter or mark to what stands before a single
-space, so a text is cut there and each stretch is encoded once per worker and
-remembered.  Stretches not met before are split by the pattern, and their
-words go through `merge_words`, which replays the merges over all of them
-together.  Neither step needs a shuffle, and the memory per worker is bounded.
+space, so a text is cut there into stretches.  The most common stretches of the
+whole corpus are split by the pattern, and `merge_words` replays the merges over
+all their words together; the ids are shared with every task.  Rarer stretches
+go the same way in the task that meets them, and are remembered for a while.
+The texts themselves are not shuffled, and the memory per worker is bounded.
 
 Ids are stored as little-endian unsigned 32-bit integers in a binary column.
 Defined results: a null or empty text has no ids; null ids decode to null.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import base64
 import re
+import uuid
 import zlib
 
 import numpy as np
@@ -21,13 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wrenchbay.llm.merges import MergeTable, merge_words
+from wrenchbay.llm.vocabulary import WordMemory, encode_common_words
 
 # A contraction, a run of letters, digits or marks with the space before it, or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CACHE = 900_000
+_CACHE = 800_000
 _SPACE_THEN_SPACE = re.compile(r" \s")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
-_encoders: dict[int, "TextEncoder"] = {}
+_encoders: dict[int | str, "TextEncoder"] = {}
+_tokens: dict[int, list[bytes]] = {}
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -36,57 +40,56 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
+def _stretches(text: str) -> tuple[str, list[str]]:
+    """The text up to the first cut, and the later stretches without the space before them."""
+    if _SPACE_THEN_SPACE.search(text):
+        first, *rest = _CUT.split(text)
+        return first, [s[1:] for s in rest]
+    first, *rest = text.split(" ")
+    return first, rest
+
+
+def _later_stretches(text: str) -> list[str]:
+    return _stretches(text)[1]
+
+
 class TextEncoder:
-    """Encodes texts, remembering the ids of up to `_CACHE` stretches."""
+    """Encodes texts, remembering the ids of up to `_CACHE` stretches, at first those in `common`."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], common: dict[str, bytes] | None = None):
         import regex
 
         self.table = MergeTable(ranks)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        # Stretches by what follows the space before them (str), and the words of the split pattern (bytes).
-        self.known: dict[str | bytes, bytes] = {}
-
-    def _stretches(self, text: str) -> tuple[str, list[str]]:
-        """The text up to the first cut, and the later stretches without the space before them."""
-        if _SPACE_THEN_SPACE.search(text):
-            first, *rest = _CUT.split(text)
-            return first, [s[1:] for s in rest]
-        first, *rest = text.split(" ")
-        return first, rest
-
-    def _ids(self, stretches: list[str]) -> list[bytes]:
+        self.memory = WordMemory(_CACHE, common)  # stretches by what follows the space before them
+
+    def ids_of(self, stretches: list[str]) -> list[bytes]:
+        """Ids of stretches that have not been met before."""
+        ranks = self.table.ranks
         pieces = [[p.encode("utf-8", "surrogatepass") for p in self.split(s)] for s in stretches]
-        known, ranks = self.known, self.table.ranks
-        new = {p for own in pieces for p in own if p not in known}
-        whole = {p: ranks[p].to_bytes(4, "little") for p in new if p in ranks}  # a word that is a token is not merged
-        known.update(whole)
-        new = list(new - whole.keys())
-        known.update(zip(new, merge_words(new, self.table)))
+        new = set().union(*pieces)
+        known = {p: ranks[p].to_bytes(4, "little") for p in new if p in ranks}  # a word that is a token is not merged
+        merged = list(new.difference(known))
+        known.update(zip(merged, merge_words(merged, self.table)))
         return [b"".join([known[p] for p in own]) for own in pieces]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text."""
         out = []
         for start in range(0, len(texts), 4000):
-            cut = [self._stretches(t) for t in texts[start: start + 4000]]
-            new: set[str] = set()
-            for _, rest in cut:
-                new.update(s for s in rest if s not in self.known)
-            if len(self.known) + len(new) > _CACHE:
-                self.known.clear()
-                new = {s for _, rest in cut for s in rest}
-            order = sorted(new)
-            known = self.known
-            known.update(zip(order, self._ids([" " + s for s in order])))
-            heads = self._ids([first for first, _ in cut])
+            cut = [_stretches(t) for t in texts[start: start + 4000]]
+            new = self.memory.missing(set().union(*(rest for _, rest in cut)))
+            known = self.memory.known
+            known.update(zip(new, self.ids_of([" " + s for s in new])))
+            heads = self.ids_of([first for first, _ in cut])
             out += [head + b"".join([known[s] for s in rest]) for head, (_, rest) in zip(heads, cut)]
         return out
 
 
-def _encoder(key: int, ranks) -> TextEncoder:
+def _encoder(key: int | str, ranks, common=None) -> TextEncoder:
     if key not in _encoders:
-        _encoders[key] = TextEncoder(ranks.value)
+        _encoders.clear()  # a worker that is used again keeps the words of one corpus
+        _encoders[key] = TextEncoder(ranks.value, common.value if common else None)
     return _encoders[key]
 
 
@@ -99,15 +102,28 @@ def encode_texts(docs: DataFrame, rank_file: str, text: str = "text", into: str
     """`docs` with the token ids of `text` in the binary column `into`."""
     key, ranks = _shared(docs, rank_file)
 
+    def learn(stretches: list[str]) -> list[bytes]:
+        return _encoder(key, ranks).ids_of([" " + s for s in stretches])
+
+    words = encode_common_words(docs, text, _later_stretches, learn)
+    common = docs.sparkSession.sparkContext.broadcast(words)
+    own_key = uuid.uuid4().hex
+
     @F.pandas_udf("binary")
     def encode(texts):
         import pandas as pd
 
-        return pd.Series(_encoder(key, ranks).encode(["" if t is None else t for t in texts]), dtype=object)
+        return pd.Series(_encoder(own_key, ranks, common).encode(["" if t is None else t for t in texts]), dtype=object)
 
     return docs.withColumn(into, encode(F.col(text)))
 
 
+def _token_bytes(key: int, ranks) -> list[bytes]:
+    if key not in _tokens:
+        _tokens[key] = MergeTable(ranks.value).bytes_of
+    return _tokens[key]
+
+
 def decode_ids(docs: DataFrame, rank_file: str, ids: str = "ids", into: str = "decoded") -> DataFrame:
     """`docs` with the bytes that the token ids in the binary column `ids` stand for."""
     key, ranks = _shared(docs, rank_file)
@@ -116,7 +132,7 @@ def decode_ids(docs: DataFrame, rank_file: str, ids: str = "ids", into: str = "d
     def decode(values):
         import pandas as pd
 
-        tokens = _encoder(key, ranks).table.bytes_of
+        tokens = _token_bytes(key, ranks)
         return pd.Series([None if v is None else b"".join([tokens[i] for i in np.frombuffer(v, dtype="<u4").tolist()])
                           for v in values], dtype=object)
 

@@ -28,14 +28,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wrenchbay.llm.vocabulary import WordMemory
 from wrenchbay.session import checkpoint_root
 
 SIZE = 4096
 END_ID = 1
 _SPLITS = 64  # parts that the pieces of one length are numbered in
-_CACHE_WORDS = 1_000_000
+_CACHE_WORDS = 800_000
 _CONTROL = re.compile("[\x1c-\x1f]")
 _TAIL = ".,!|$%&*#"
+# Anything beyond U+017F, and the one letter up to there whose lower case depends on the place.
+_NOT_LATIN = re.compile("[İ\u0180-\U0010ffff]")
 _encoders: dict[int, "WordEncoder"] = {}
 
 
@@ -43,8 +46,7 @@ class WordEncoder:
     """Token ids of whole texts, remembering each word's ids.
 
     The tokenizer drops white space and never joins across it, so a text's ids
-    are those of its words in a row.  A word's closing marks are a unit of
-    their own, and letter case does not count, which keeps the memory small.
+    are those of its words in a row.
     """
 
     def __init__(self, definition: str):
@@ -52,23 +54,24 @@ class WordEncoder:
 
         self.whole = Tokenizer.from_str(definition)
         self.plain = Tokenizer.from_str(definition)
-        self.plain.normalizer = normalizers.Sequence([])  # for ASCII and Latin lower-case words there is nothing to do
+        self.plain.normalizer = normalizers.Sequence([])  # for Latin lower-case words there is nothing to do
         self.last = np.zeros(self.whole.get_vocab_size(), dtype=bool)
         for token, i in self.whole.get_vocab().items():
             self.last[i] = token.endswith("</w>")
-        self.known: dict[str, bytes] = {}
+        self.memory = WordMemory(_CACHE_WORDS)
 
     def _learn(self, words: list[str]) -> None:
-        known, joined = self.known, "\n".join(words)
-        low = joined.lower().split("\n") if _simple(joined) else [w.lower() if _simple(w) else w for w in words]
-        bodies = [w.rstrip(_TAIL) for w in low]
+        """Add words to the memory: their letters and their closing marks are a unit each, and case does not count."""
+        known = self.memory.known
+        latin = [not _NOT_LATIN.search(w) for w in words]
+        low = [w.lower() if simple else w for w, simple in zip(words, latin)]
+        bodies = [w.rstrip(_TAIL) if simple else w for w, simple in zip(low, latin)]
         bodies = [b if b[-1:].isalnum() else w for b, w in zip(bodies, low)]
         tails = [w[len(b):] for b, w in zip(bodies, low)]
         known[""] = b""
         parts = [p for p in {*bodies, *tails} if p not in known]
-        letters = [p for p in parts if p.isalpha()]
+        letters = [p for p in parts if p.isalpha() and not _NOT_LATIN.search(p)]
         groups = [letters[i: i + 1000] for i in range(0, len(letters), 1000)]
-        groups = [g for g in groups if _simple("".join(g))]
         for group, encoded in zip(groups, self.plain.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)):
             ids = np.array(encoded.ids, dtype="<u4")
             ends = ((np.flatnonzero(self.last[ids]) + 1) * 4).tolist()  # a word's last token says that it ends there
@@ -86,15 +89,8 @@ class WordEncoder:
             part = texts[start: start + 1000]
             # Some control characters separate words for Python alone.
             words = [None if _CONTROL.search(t) else t.split() for t in part]
-            new: set[str] = set()
-            for own in words:
-                new.update(w for w in own or () if w not in self.known)
-            if len(self.known) + len(new) > _CACHE_WORDS:
-                self.known.clear()
-                new = {w for own in words for w in own or ()}
-            if new:
-                self._learn(list(new))
-            known = self.known
+            self._learn(self.memory.missing(set().union(*(own for own in words if own))))
+            known = self.memory.known
             for text, own in zip(part, words):
                 if own is None:
                     out.append(np.array(self.whole.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes())
@@ -103,9 +99,11 @@ class WordEncoder:
         return out
 
 
-def _simple(word: str) -> bool:
-    """Whether every character is Latin as far as U+017F, where lower case is the same everywhere and text is composed."""
-    return not word or word.isascii() or (max(word) < "ƀ" and "İ" not in word)
+def _encoder(key: int, definition) -> WordEncoder:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    if key not in _encoders:
+        _encoders[key] = WordEncoder(definition.value)
+    return _encoders[key]
 
 
 def cut_into_pieces(docs: DataFrame, tokenizer_file: str, size: int = SIZE, end_id: int = END_ID) -> DataFrame:
@@ -117,10 +115,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, size: int = SIZE, end_
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        if key not in _encoders:
-            _encoders[key] = WordEncoder(shared.value)
-        encoder = _encoders[key]
+        encoder = _encoder(key, shared)
         for batch in batches:
             rows = []
             texts = [t or "" for t in batch.column(1).to_pylist()]
