@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from wrenchbay.operators import changes as changelog_ops
 from wrenchbay.operators import integrity, mutations
-from wrenchbay.plans import analytics, learn, nightly, operations, reports
+from wrenchbay.plans import analytics, archive, edits, learn, nightly, operations, reports
 from wrenchbay.plans.shop import Shop
 from wrenchbay.schema import BILLS, TABLES, WALK_IN_CUSTOMER
 from wrenchbay.session import checkpoint_root
 from wrenchbay.sources.raw import table_path
 from wrenchbay.sources.store import replace_table, write_versioned
+from wrenchbay.sources.tableset import TableSet
 from wrenchbay.streaming import changelog as stream_log
 from wrenchbay.streaming.keyed import (
     DailyTotals,
@@ -190,20 +191,45 @@ def customer_phone_history(spark, root):
 
 # --- single-row updates and deletes ----------------------------------------
 
-def set_customer_phone(spark, root): return mutations.set_customer_phone(Shop(spark, root)).table
-def rename_mechanic(spark, root): return mutations.rename_mechanic(Shop(spark, root)).table
-def complete_service(spark, root): return mutations.complete_service(Shop(spark, root)).table
-def discount_bill(spark, root): return mutations.discount_bill(Shop(spark, root)).table
-def reschedule_appointment(spark, root): return mutations.reschedule_appointment(Shop(spark, root)).table
-def set_vehicle_year(spark, root): return mutations.set_vehicle_year(Shop(spark, root)).table
-def set_part_price(spark, root): return mutations.set_part_price(Shop(spark, root)).table
-def delete_customer(spark, root): return mutations.delete_customer(Shop(spark, root)).table
-def delete_mechanic(spark, root): return mutations.delete_mechanic(Shop(spark, root)).table
-def delete_services_on(spark, root): return mutations.delete_services_on(Shop(spark, root)).table
-def delete_bills_by_amount(spark, root): return mutations.delete_bills_by_amount(Shop(spark, root)).table
-def delete_appointments_at(spark, root): return mutations.delete_appointments_at(Shop(spark, root)).table
-def delete_vehicles(spark, root): return mutations.delete_vehicles(Shop(spark, root)).table
-def delete_part(spark, root): return mutations.delete_part(Shop(spark, root)).table
+def set_customer_phone(spark, root, **values): return mutations.set_customer_phone(Shop(spark, root), **values).table
+def rename_mechanic(spark, root, **values): return mutations.rename_mechanic(Shop(spark, root), **values).table
+def complete_service(spark, root, **values): return mutations.complete_service(Shop(spark, root), **values).table
+def discount_bill(spark, root, **values): return mutations.discount_bill(Shop(spark, root), **values).table
+def reschedule_appointment(spark, root, **values): return mutations.reschedule_appointment(Shop(spark, root), **values).table
+def set_vehicle_year(spark, root, **values): return mutations.set_vehicle_year(Shop(spark, root), **values).table
+def set_part_price(spark, root, **values): return mutations.set_part_price(Shop(spark, root), **values).table
+def delete_customer(spark, root, **values): return mutations.delete_customer(Shop(spark, root), **values).table
+def delete_mechanic(spark, root, **values): return mutations.delete_mechanic(Shop(spark, root), **values).table
+def delete_services_on(spark, root, **values): return mutations.delete_services_on(Shop(spark, root), **values).table
+def delete_bills_by_amount(spark, root, **values): return mutations.delete_bills_by_amount(Shop(spark, root), **values).table
+def delete_appointments_at(spark, root, **values): return mutations.delete_appointments_at(Shop(spark, root), **values).table
+def delete_vehicles(spark, root, **values): return mutations.delete_vehicles(Shop(spark, root), **values).table
+def delete_part(spark, root, **values): return mutations.delete_part(Shop(spark, root), **values).table
+
+
+def run_shop_edits(spark, root, out: str | None = None, values: dict[str, dict] | None = None):
+    """Store the conformed tables, run the fourteen edits on them in order, and tell what became of each.
+
+    `values` gives an edit's key, date or value by the edit's name, for example
+    `{"delete_customer": {"customer_id": "C-000000123"}}`.
+    """
+    tables = TableSet(spark, out or _work_dir(spark, "edited-tables", root))
+    tables.replace(Shop(spark, root))
+    return edits.run_edits(tables, edits.shop_edits(tables, values or {}))
+
+
+def edit_stored_tables(spark, root, edit: str, **values):
+    """Run one edit on the stored tables in the folder `root` and tell what became of it."""
+    return edits.run_edits(TableSet(spark, root), [(edit, values)])
+
+
+def archive_closed_jobs(spark, root, cutoff="2022-01-01", out: str | None = None):
+    """Store the tables of repair jobs, and move those finished before `cutoff` to an archive beside them."""
+    tables = TableSet(spark, out or _work_dir(spark, "archived-jobs", root))
+    shop = Shop(spark, root)
+    live = {name: shop[name] for name in archive.JOB_TABLES if name != "part_issues"}
+    tables.replace(live | {"part_issues": archive.clean_issues(spark.read.parquet(table_path(root, "part_issues")))})
+    return archive.archive_closed_jobs(tables, cutoff)
 
 
 def insert_appointments_batch(spark, root):
@@ -342,18 +368,18 @@ def service_status_as_of(spark, root, as_of: dt.datetime | None = None):
 
 
 def apply_change_log(spark, root, out: str | None = None):
-    """Apply the whole log to all tables; store them; one summary row per table."""
-    shop = Shop(spark, root).persist()
-    out = out or _work_dir(spark, "apply-log", root)
-    try:
-        merges = changelog_ops.apply_change_log(shop, shop.change_log())
-        rows = []
-        for name, merge in merges.items():
-            stored = replace_table(merge.table, f"{out}/tables/{name}")
-            skipped = spark.read.parquet(write_versioned(merge.skipped, f"{out}/skipped/{name}"))
-            rows.append((name, shop[name].count(), stored.count(), merge.removed.count(), skipped.count()))
-    finally:
-        shop.unpersist()
+    """Apply the whole log to the stored tables, switch all of them at once, and return one summary row per table.
+
+    The edits that were skipped are stored beside the tables as `skipped_*`.
+    """
+    tables = TableSet(spark, out or _work_dir(spark, "logged-tables", root))
+    shop = Shop(spark, root)
+    tables.replace(shop)
+    before = {name: tables[name] for name in shop}
+    merges = changelog_ops.apply_change_log(before, shop.change_log())
+    tables.replace({name: m.table for name, m in merges.items()} | {f"skipped_{name}": m.skipped for name, m in merges.items()})
+    rows = [(name, before[name].count(), tables[name].count(), m.removed.count(), tables[f"skipped_{name}"].count())
+            for name, m in merges.items()]
     return spark.createDataFrame(
         rows, "table_name string, rows_before bigint, rows_after bigint, rows_deleted bigint, changes_skipped bigint"
     )

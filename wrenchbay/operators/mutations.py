@@ -19,9 +19,10 @@ writes a new version and never overwrites the files being read.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from decimal import Decimal, InvalidOperation
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,10 @@ class Outcome:
     applied: bool
     reason: str | None = None
     details: dict = field(default_factory=dict)
+    # Which rows the condition selects, which of them get another value or go, and the change for any part of the table.
+    matched: Column | None = None
+    changes: Column | None = None
+    edit: Callable[[DataFrame], DataFrame] | None = None
 
     def __post_init__(self):
         if not self.applied:
@@ -102,6 +107,20 @@ def update_where(df: DataFrame, where: Column, assignments: Mapping[str, Column]
     return df.withColumns({c: F.when(hit, v).otherwise(F.col(c)) for c, v in assignments.items()})
 
 
+def _updated(df: DataFrame, where: Column, assignments: Mapping[str, Column]) -> Outcome:
+    hit = F.coalesce(where, F.lit(False))
+    other = reduce(Column.__or__, [~F.col(c).eqNullSafe(v) for c, v in assignments.items()])
+
+    def edit(part: DataFrame) -> DataFrame:
+        return update_where(part, where, assignments)
+
+    return Outcome(edit(df), True, matched=hit, changes=hit & other, edit=edit)
+
+
+def _refused(df: DataFrame, where: Column, reason: str, **details) -> Outcome:
+    return Outcome(df, False, reason, details, matched=F.coalesce(where, F.lit(False)))
+
+
 def delete_impact(tables: Tables, table: str, where: Column) -> DataFrame:
     """Per child table: rows that refer to a key matched by `where` in `table`."""
     spec = TABLES[table]
@@ -123,39 +142,39 @@ def delete_where(tables: Tables, table: str, where: Column) -> Outcome:
         blocking = {r.child_table: int(r.referring_rows) for r in delete_impact(tables, table, where).collect()
                     if r.referring_rows}
     if blocking:
-        return Outcome(df, False, f"rows of {sorted(blocking)} refer to the matched {spec.key}", blocking)
-    return Outcome(df.filter(~F.coalesce(where, F.lit(False))), True)
+        return _refused(df, where, f"rows of {sorted(blocking)} refer to the matched {spec.key}", **blocking)
+    hit = F.coalesce(where, F.lit(False))
+
+    def edit(part: DataFrame) -> DataFrame:
+        return part.filter(~hit)
+
+    return Outcome(edit(df), True, matched=hit, changes=hit, edit=edit)
 
 
 # --- the shop's updates ----------------------------------------------------
 
 def set_customer_phone(t: Tables, customer_id: str = "C-000000017", phone: str | None = "(801) 9581563") -> Outcome:
     phone = _text(phone)
-    df = t["customers"]
+    df, where = t["customers"], F.col("customer_id") == F.lit(_key(customer_id))
     if phone is not None and len(phone) > 13:
-        return Outcome(df, False, "telephone_number longer than 13", {"value": phone})
-    where = F.col("customer_id") == F.lit(_key(customer_id))
-    return Outcome(update_where(df, where, {"telephone_number": F.lit(phone).cast("string")}), True)
+        return _refused(df, where, "telephone_number longer than 13", value=phone)
+    return _updated(df, where, {"telephone_number": F.lit(phone).cast("string")})
 
 
 def rename_mechanic(t: Tables, phone: str = "(499) 5731279", new_name: str | None = "Nayo Cöris Lind") -> Outcome:
     name = _text(new_name)
-    df = t["mechanics"]
+    df, where = t["mechanics"], F.col("phone_number") == F.lit(_text(phone))
     if name is None or len(name) > 20:
-        return Outcome(df, False, "mechanic_name is null or longer than 20", {"value": name})
-    where = F.col("phone_number") == F.lit(_text(phone))
-    return Outcome(update_where(df, where, {"mechanic_name": F.lit(name)}), True)
+        return _refused(df, where, "mechanic_name is null or longer than 20", value=name)
+    return _updated(df, where, {"mechanic_name": F.lit(name)})
 
 
 def complete_service(t: Tables, service_id: str = "S-0000000013", finish_date: str = "2021/11/30") -> Outcome:
     day = parse_day(finish_date)
-    df = t["services"]
+    df, where = t["services"], F.col("service_id") == F.lit(_key(service_id))
     if day is None:
-        return Outcome(df, False, "finish_date is not a valid date", {"value": finish_date})
-    where = F.col("service_id") == F.lit(_key(service_id))
-    return Outcome(
-        update_where(df, where, {"service_status": F.lit("Complete"), "finish_date": F.lit(day)}), True
-    )
+        return _refused(df, where, "finish_date is not a valid date", value=finish_date)
+    return _updated(df, where, {"service_status": F.lit("Complete"), "finish_date": F.lit(day)})
 
 
 def discount_bill(t: Tables, bill_number: str = "B-0000000011", factor: str | Decimal = "0.80") -> Outcome:
@@ -164,42 +183,38 @@ def discount_bill(t: Tables, bill_number: str = "B-0000000011", factor: str | De
     The product is computed in decimal arithmetic; if it does not fit
     decimal(7,2) the update is refused (checked by a one-row lookup).
     """
-    df = t["bills"]
-    key = _key(bill_number)
+    df, key = t["bills"], _key(bill_number)
     factor = Decimal(str(factor))
     where = F.col("bill_number") == F.lit(key)
     scaled = F.round(F.col("total_bill") * F.lit(factor), 2)
     too_big = df.filter(where & ~(F.abs(scaled) <= F.lit(Decimal(MONEY_LIMIT)))).limit(1).count()
     if too_big:
-        return Outcome(df, False, "discounted total_bill exceeds 99999.99", {"bill_number": key})
-    return Outcome(update_where(df, where, {"total_bill": scaled.cast(MONEY_TYPE)}), True)
+        return _refused(df, where, "discounted total_bill exceeds 99999.99", bill_number=key)
+    return _updated(df, where, {"total_bill": F.when(where, scaled).cast(MONEY_TYPE)})
 
 
 def reschedule_appointment(t: Tables, appt_number: str = "A000000021", date: str = "2021-04-25") -> Outcome:
     day = parse_day(date)
-    df = t["appointments"]
+    df, where = t["appointments"], F.col("appt_number") == F.lit(_key(appt_number))
     if day is None:
-        return Outcome(df, False, "appt_date is not a valid date", {"value": date})
-    where = F.col("appt_number") == F.lit(_key(appt_number))
-    return Outcome(update_where(df, where, {"appt_date": F.lit(day)}), True)
+        return _refused(df, where, "appt_date is not a valid date", value=date)
+    return _updated(df, where, {"appt_date": F.lit(day)})
 
 
 def set_vehicle_year(t: Tables, vin: str = "1XA0TMYW8AA000718", year: str | None = "2007") -> Outcome:
     year = _text(year)
-    df = t["vehicles"]
+    df, where = t["vehicles"], F.col("vin") == F.lit(_key(vin))
     if year is not None and len(year) > 5:
-        return Outcome(df, False, "year longer than 5", {"value": year})
-    where = F.col("vin") == F.lit(_key(vin))
-    return Outcome(update_where(df, where, {"year": F.lit(year).cast("string")}), True)
+        return _refused(df, where, "year longer than 5", value=year)
+    return _updated(df, where, {"year": F.lit(year).cast("string")})
 
 
 def set_part_price(t: Tables, part_id: str = "P-0000000047", price: str | None = "460.49") -> Outcome:
-    df = t["parts"]
+    df, where = t["parts"], F.col("part_id") == F.lit(_key(part_id))
     value = parse_amount(price) if price is not None else None
     if price is not None and value is None:
-        return Outcome(df, False, "purchase_price is not a valid amount within 99999.99", {"value": price})
-    where = F.col("part_id") == F.lit(_key(part_id))
-    return Outcome(update_where(df, where, {"purchase_price": F.lit(value).cast(MONEY_TYPE)}), True)
+        return _refused(df, where, "purchase_price is not a valid amount within 99999.99", value=price)
+    return _updated(df, where, {"purchase_price": F.lit(value).cast(MONEY_TYPE)})
 
 
 # --- the shop's deletes ----------------------------------------------------
@@ -215,7 +230,7 @@ def delete_mechanic(t: Tables, mechanic_id: str = "M-0000043") -> Outcome:
 def delete_services_on(t: Tables, start_date: str = "2021-01-25") -> Outcome:
     day = parse_day(start_date)
     if day is None:
-        return Outcome(t["services"], False, "start_date is not a valid date", {"value": start_date})
+        return _refused(t["services"], F.lit(False), "start_date is not a valid date", value=start_date)
     return delete_where(t, "services", F.col("start_date") == F.lit(day))
 
 
@@ -223,7 +238,7 @@ def delete_bills_by_amount(t: Tables, amount: str = "40.41") -> Outcome:
     try:
         value = Decimal(amount.strip())
     except (InvalidOperation, AttributeError):
-        return Outcome(t["bills"], False, "amount is not a number", {"value": amount})
+        return _refused(t["bills"], F.lit(False), "amount is not a number", value=amount)
     return delete_where(t, "bills", F.col("total_bill") == F.lit(value))
 
 

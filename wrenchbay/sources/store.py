@@ -23,18 +23,18 @@ def write_versioned(df: DataFrame, location: str, partition_by: list[str] | None
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
-    _set_pointer(df.sparkSession, location, version)
+    write_pointer(df.sparkSession, location, version)
     return version
 
 
-def _set_pointer(spark: SparkSession, location: str, version: str) -> None:
-    """Write the pointer beside the old one and rename it over, so that a reader never finds it empty."""
+def write_pointer(spark: SparkSession, location: str, text: str) -> None:
+    """Write the pointer, one line, beside the old one and rename it over, so that a reader never finds it empty."""
     fs = spark.sparkContext._jvm.org.apache.hadoop.fs
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     target = fs.Path(f"{location.rstrip('/')}/{_POINTER}")
     fresh = fs.Path(f"{location.rstrip('/')}/.{_POINTER}.{uuid.uuid4().hex}")
     out = fresh.getFileSystem(conf).create(fresh, True)
-    out.write(bytearray(version.encode()))
+    out.write(bytearray(text.encode()))
     out.close()
     rename = getattr(fs, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
@@ -43,14 +43,24 @@ def _set_pointer(spark: SparkSession, location: str, version: str) -> None:
     files.rename(files.makeQualified(fresh), files.makeQualified(target), options)
 
 
-def current_version(spark: SparkSession, location: str) -> str:
+def read_pointer(spark: SparkSession, location: str) -> str | None:
+    """The line that the location's pointer holds, or None where there is none yet."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(f"{location.rstrip('/')}/{_POINTER}")
-    stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(path)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream))
-    version = reader.readLine()
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(path), "UTF-8"))
+    line = reader.readLine()
     reader.close()
-    return version.strip()
+    return line.strip()
+
+
+def current_version(spark: SparkSession, location: str) -> str:
+    version = read_pointer(spark, location)
+    if version is None:
+        raise FileNotFoundError(f"no table is stored at {location}")
+    return version
 
 
 def read_current(spark: SparkSession, location: str) -> DataFrame:
