@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wrenchbay.operators import changes as changelog_ops
-from wrenchbay.operators import integrity, mutations
-from wrenchbay.plans import analytics, archive, edits, learn, nightly, operations, reports
+from wrenchbay.operators import integrity, keys, mutations
+from wrenchbay.plans import analytics, archive, demand, edits, learn, nightly, operations, reports
 from wrenchbay.plans.shop import Shop
 from wrenchbay.schema import BILLS, TABLES, WALK_IN_CUSTOMER
 from wrenchbay.session import checkpoint_root
-from wrenchbay.sources.raw import table_path
+from wrenchbay.sources.raw import read_raw, table_path
 from wrenchbay.sources.store import replace_table, write_versioned
 from wrenchbay.sources.tableset import TableSet
 from wrenchbay.streaming import changelog as stream_log
@@ -49,17 +49,22 @@ def _raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 # --- conform ---------------------------------------------------------------
 
-def conform_customers(spark, root): return Shop(spark, root)["customers"]
-def conform_appointments(spark, root): return Shop(spark, root)["appointments"]
-def conform_vehicles(spark, root): return Shop(spark, root)["vehicles"]
-def conform_bills(spark, root): return Shop(spark, root)["bills"]
-def conform_services(spark, root): return Shop(spark, root)["services"]
-def conform_mechanics(spark, root): return Shop(spark, root)["mechanics"]
-def conform_parts(spark, root): return Shop(spark, root)["parts"]
-def conform_service_cost(spark, root): return Shop(spark, root)["service_cost"]
-def conform_vehicle_receives(spark, root): return Shop(spark, root)["vehicle_receives"]
-def conform_mechanic_uses(spark, root): return Shop(spark, root)["mechanic_uses"]
-def conform_mechanic_performs(spark, root): return Shop(spark, root)["mechanic_performs"]
+def _conform(spark, root, name: str, out: str | None) -> DataFrame:
+    """One conformed table; it is stored, with the rows that were dropped and why."""
+    return nightly.conform_and_store(read_raw(spark, root, name), TABLES[name], out or _work_dir(spark, f"conform-{name}", root))
+
+
+def conform_customers(spark, root, out=None): return _conform(spark, root, "customers", out)
+def conform_appointments(spark, root, out=None): return _conform(spark, root, "appointments", out)
+def conform_vehicles(spark, root, out=None): return _conform(spark, root, "vehicles", out)
+def conform_bills(spark, root, out=None): return _conform(spark, root, "bills", out)
+def conform_services(spark, root, out=None): return _conform(spark, root, "services", out)
+def conform_mechanics(spark, root, out=None): return _conform(spark, root, "mechanics", out)
+def conform_parts(spark, root, out=None): return _conform(spark, root, "parts", out)
+def conform_service_cost(spark, root, out=None): return _conform(spark, root, "service_cost", out)
+def conform_vehicle_receives(spark, root, out=None): return _conform(spark, root, "vehicle_receives", out)
+def conform_mechanic_uses(spark, root, out=None): return _conform(spark, root, "mechanic_uses", out)
+def conform_mechanic_performs(spark, root, out=None): return _conform(spark, root, "mechanic_performs", out)
 
 
 # --- nightly load, publishing, report run ----------------------------------
@@ -98,6 +103,14 @@ def validate_shop_tables(spark, root, max_violations=None, out: str | None = Non
     return stored
 
 
+def _raw_with_logs(spark, root) -> dict[str, DataFrame]:
+    return _raw(spark, root) | {name: spark.read.parquet(table_path(root, name)) for name in ("change_log", "part_issues")}
+
+
+def suggest_key_repairs(spark, root): return keys.suggest_key_repairs(_raw_with_logs(spark, root))
+def find_undeclared_references(spark, root): return keys.find_references(_raw_with_logs(spark, root))
+
+
 def delete_impact_customers(spark, root): return integrity.delete_impact_customers(Shop(spark, root))
 
 
@@ -184,6 +197,16 @@ def forecast_daily_appointments(spark, root, out: str | None = None):
     return replace_table(result.forecast, f"{out}/forecast")
 
 
+def parts_reorder_forecast(spark, root, first_week="2023-11-06", weeks=8, out: str | None = None):
+    """Weekly demand for parts per category; the error of the forecast and of last
+    year's demand (where the actual demand is known) are stored next to it."""
+    result = demand.forecast_parts(Shop(spark, root)["parts"], spark.read.parquet(table_path(root, "part_issues")), first_week, int(weeks))
+    out = out or _work_dir(spark, "parts-forecast", root)
+    stored = replace_table(result, f"{out}/forecast")
+    write_versioned(demand.forecast_errors(stored), f"{out}/evaluation")
+    return stored.drop("units")
+
+
 def customer_phone_history(spark, root):
     shop = Shop(spark, root)
     return analytics.customer_phone_history(shop, shop.change_log())

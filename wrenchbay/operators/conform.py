@@ -184,14 +184,10 @@ def kept_rows(raw: DataFrame, table: Table) -> DataFrame:
     typed = typed_rows(raw, table).filter(F.col(REASON).isNull()).select(*table.column_names)
     if table.key is None:
         return typed
-    others = [c for c in table.column_names if c != table.key]
-    version = F.struct(*[F.col(c) for c in others])
-    return (
-        typed.groupBy(table.key)
-        .agg(F.min(version).alias("_lo"), F.max(version).alias("_hi"))
-        .filter(F.col("_lo").eqNullSafe(F.col("_hi")))
-        .select(table.key, *[F.col(f"_lo.{c}").alias(c) for c in others])
-    )
+    # Rows go to their key's task once; repeats are dropped there, and a key that then has one row has one version.
+    versions = typed.repartition(table.key).dropDuplicates()
+    alone = F.count(F.lit(1)).over(Window.partitionBy(table.key)) == 1
+    return versions.withColumn("_alone", alone).filter("_alone").drop("_alone")
 
 
 def label_rows(raw: DataFrame, table: Table) -> DataFrame:

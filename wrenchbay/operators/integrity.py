@@ -53,28 +53,35 @@ def check_primary_keys(raw: Raw) -> DataFrame:
     return _union(frames)
 
 
+# The declared references as (child table, child column, parent table, parent column).
+REFERENCES = [(spec.name, r.column, r.parent, r.parent_column) for spec in SHOP_TABLES for r in spec.references]
+
+
+def orphan_references(raw: Raw, references: list[tuple[str, str, str, str]]) -> DataFrame:
+    """(child_table, child_column, parent_table, key_value, orphan_rows): references that match no parent key.
+
+    Every table is read once, however many references it has or receives.
+    """
+    children = []
+    for child in dict.fromkeys(r[0] for r in references):
+        named = F.array(*[F.struct(F.lit(c).alias("child_column"), F.lit(p).alias("parent_table"), clean_key(c).alias("key_value"))
+                          for name, c, p, _ in references if name == child])
+        children.append(raw[child].select(F.lit(child).alias("child_table"), F.explode(named).alias("r")).select("child_table", "r.*"))
+    counts = _union(children).filter("key_value IS NOT NULL").groupBy(
+        "child_table", "child_column", "parent_table", "key_value").agg(F.count(F.lit(1)).alias("orphan_rows"))
+    # Keys pack so well in a shuffle that they pass for a small side, which they are not in memory.
+    return counts.join(parent_keys(raw, references).hint("merge"), ["parent_table", "key_value"], "left_anti")
+
+
+def parent_keys(raw: Raw, references: list[tuple[str, str, str, str]]) -> DataFrame:
+    """(parent_table, key_value) for every row of the tables that are referred to."""
+    return _union([raw[parent].select(F.lit(parent).alias("parent_table"), clean_key(column).alias("key_value"))
+                   for parent, column in dict.fromkeys(r[2:] for r in references)])
+
+
 def check_foreign_keys(raw: Raw) -> DataFrame:
     """Non-null references (trimmed, upper case) that match no raw parent key."""
-    frames = []
-    for spec in SHOP_TABLES:
-        for ref in spec.references:
-            child = (
-                raw[spec.name]
-                .select(clean_key(ref.column).alias("key_value"))
-                .filter(F.col("key_value").isNotNull())
-                .groupBy("key_value")
-                .agg(F.count(F.lit(1)).alias("orphan_rows"))
-            )
-            parents = raw[ref.parent].select(clean_key(ref.parent_column).alias("key_value"))
-            frames.append(
-                child.join(parents, "key_value", "left_anti").select(
-                    F.lit(spec.name).alias("child_table"),
-                    F.lit(ref.column).alias("child_column"),
-                    "key_value",
-                    "orphan_rows",
-                )
-            )
-    return _union(frames)
+    return orphan_references(raw, REFERENCES).select("child_table", "child_column", "key_value", "orphan_rows")
 
 
 def check_not_null(raw: Raw) -> DataFrame:
