@@ -27,7 +27,7 @@ from wrenchbay.llm.vocabulary import WordMemory, encode_common_words
 
 # A contraction, a run of letters, digits or marks with the space before it, or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CACHE = 600_000
+_CACHE = 450_000
 _SPACE_THEN_SPACE = re.compile(r" \s")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 _encoders: dict[int | str, "TextEncoder"] = {}
@@ -76,8 +76,8 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text."""
         out = []
-        for start in range(0, len(texts), 2000):
-            cut = [_stretches(t) for t in texts[start: start + 2000]]
+        for start in range(0, len(texts), 1000):
+            cut = [_stretches(t) for t in texts[start: start + 1000]]
             new = self.memory.missing(set().union(*(rest for _, rest in cut)))
             known = self.memory.known
             known.update(zip(new, self.ids_of([" " + s for s in new])))

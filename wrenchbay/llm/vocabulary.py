@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 SHARED_WORDS = 200_000
 # Words that a task counts before it hands on those met more than once.
-_COUNTED = 1_000_000
+_COUNTED = 300_000
 
 
 class WordMemory:
@@ -52,8 +52,8 @@ def encode_common_words(
             for value in batch.column(0).to_pylist():
                 if value:
                     counts.update(words_of(value))
-            if len(counts) > _COUNTED:
-                yield flush()
+                if len(counts) > _COUNTED:
+                    yield flush()
         yield flush()
 
     def learn(batches) -> Iterator[pa.RecordBatch]:
