@@ -27,7 +27,7 @@ from wrenchbay.llm.vocabulary import WordMemory, encode_common_words
 
 # A contraction, a run of letters, digits or marks with the space before it, or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CACHE = 450_000
+_CACHE = 550_000
 _SPACE_THEN_SPACE = re.compile(r" \s")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 _encoders: dict[int | str, "TextEncoder"] = {}
@@ -76,13 +76,14 @@ class TextEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text."""
         out = []
-        for start in range(0, len(texts), 1000):
-            cut = [_stretches(t) for t in texts[start: start + 1000]]
-            new = self.memory.missing(set().union(*(rest for _, rest in cut)))
+        for start in range(0, len(texts), 4000):
+            part = texts[start: start + 4000]
+            # Texts are cut twice, as all their stretches together would take much more memory than the texts.
+            new = self.memory.missing({s for t in part for s in _later_stretches(t)})
             known = self.memory.known
             known.update(zip(new, self.ids_of([" " + s for s in new])))
-            heads = self.ids_of([first for first, _ in cut])
-            out += [head + b"".join([known[s] for s in rest]) for head, (_, rest) in zip(heads, cut)]
+            heads = self.ids_of([_stretches(t)[0] for t in part])
+            out += [head + b"".join([known[s] for s in _later_stretches(t)]) for head, t in zip(heads, part)]
         return out
 
 
