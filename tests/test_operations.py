@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duck
 from wrenchbay import jobs
-from wrenchbay.plans import operations_sql
+from wrenchbay.plans import operations, operations_sql, privacy_sql
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -13,12 +13,27 @@ from wrenchbay.plans import operations_sql
     (jobs.job_margins, operations_sql.JOB_MARGINS_SQL),
     (jobs.appointment_outcomes, operations_sql.APPOINTMENT_OUTCOMES_SQL),
     (jobs.mechanic_peak_jobs, operations_sql.MECHANIC_PEAK_JOBS_SQL),
+    (jobs.job_part_kits, operations_sql.JOB_PART_KITS_SQL),
+    (jobs.vehicle_service_books, operations_sql.VEHICLE_SERVICE_BOOKS_SQL),
+    (jobs.anonymise_inactive_customers, privacy_sql.ANONYMISE_INACTIVE_CUSTOMERS_SQL),
 ])
 def test_report_equals_sql(spark, data_dir, folder, job, sql):
     root = f"{data_dir}/{folder}"
     assert assert_same_rows(job(spark, root), duck(root), sql) > 0
 
 
+def test_part_kits_of_a_few_jobs(spark):
+    parts = spark.createDataFrame([("P1", "Oil"), ("P2", "oil"), ("P3", "Filter"), ("P4", "Belt")], "part_id string, part_category string")
+    issues = spark.createDataFrame(
+        [("S1", "P1"), ("s1 ", "P3"), ("S1", "P2"), ("S2", "p3"), ("S2", "P1"), ("S2", "P4"), ("S3", "P4"), ("S4", "P4"), (None, "P1"),
+         ("S5", "P9")], "service_id string, part_id string")
+    got = {r.categories: (r.set_size, r.jobs, r.lift) for r in operations.job_part_kits({"parts": parts}, issues, one_in=2).collect()}
+    assert got == {"filter + oil": (2, 2, pytest.approx(2.0))}  # 2 of 4 jobs, where half of a half was expected
+    every = operations.job_part_kits({"parts": parts}, issues, one_in=4).collect()
+    assert sorted(r.categories for r in every) == ["belt + filter", "belt + filter + oil", "belt + oil", "filter + oil"]
+    assert operations.job_part_kits({"parts": parts}, issues.limit(0)).count() == 0
+
+
 def test_new_jobs_take_the_default_status(spark, data_dir, tmp_path):
     root = f"{data_dir}/sf0.01"
     got = {r.service_id: r for r in jobs.insert_new_jobs(spark, root, out=str(tmp_path)).collect()}

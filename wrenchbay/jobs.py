@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wrenchbay.operators import changes as changelog_ops
 from wrenchbay.operators import integrity, keys, mutations
-from wrenchbay.plans import analytics, archive, demand, edits, learn, nightly, operations, reports
+from wrenchbay.plans import analytics, archive, current, demand, edits, learn, nightly, operations, privacy, reports
 from wrenchbay.plans.shop import Shop
 from wrenchbay.schema import BILLS, TABLES, WALK_IN_CUSTOMER
 from wrenchbay.session import checkpoint_root
@@ -165,7 +165,12 @@ def approx_turnaround_percentiles(spark, root): return analytics.approx_turnarou
 def approx_bill_quantiles(spark, root): return analytics.approx_bill_quantiles(Shop(spark, root))
 
 
-def job_margins(spark, root): return operations.job_margins(Shop(spark, root), spark.read.parquet(table_path(root, "part_issues")))
+def _part_issues(spark, root): return spark.read.parquet(table_path(root, "part_issues"))
+
+
+def job_margins(spark, root): return operations.job_margins(Shop(spark, root), _part_issues(spark, root))
+def job_part_kits(spark, root, one_in=500): return operations.job_part_kits(Shop(spark, root), _part_issues(spark, root), int(one_in))
+def vehicle_service_books(spark, root): return operations.vehicle_service_books(Shop(spark, root), _part_issues(spark, root))
 def appointment_outcomes(spark, root, days=7): return operations.appointment_outcomes(Shop(spark, root), days)
 def mechanic_peak_jobs(spark, root): return operations.mechanic_peak_jobs(Shop(spark, root))
 
@@ -255,6 +260,13 @@ def archive_closed_jobs(spark, root, cutoff="2022-01-01", out: str | None = None
     return archive.archive_closed_jobs(tables, cutoff)
 
 
+def anonymise_inactive_customers(spark, root, cutoff="2022-01-01", out: str | None = None):
+    """Store the customers and the change log without the names and phones of customers not seen since `cutoff`."""
+    shop = Shop(spark, root)
+    store = TableSet(spark, out or _work_dir(spark, "anonymised", root))
+    return privacy.anonymise_customers(store, shop, shop.change_log(), cutoff)
+
+
 def insert_appointments_batch(spark, root):
     """Append two batches of the shop's own later appointments, all or nothing each.
 
@@ -408,6 +420,14 @@ def apply_change_log(spark, root, out: str | None = None):
     )
 
 
+def keep_reports_current(spark, root, out: str | None = None):
+    """Payment, turnaround and part price reports after every month of the change log."""
+    shop = Shop(spark, root)
+    store = TableSet(spark, out or _work_dir(spark, "current-reports", root))
+    current.start_reports(store, shop)
+    return current.update_reports(store, shop.change_log())
+
+
 # --- streams ---------------------------------------------------------------
 
 def _arriving(root: str, table: str) -> str:
