@@ -12,8 +12,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import normalised
+from wrenchbay import jobs
 from wrenchbay.jobs import appointment_demand_totals, daily_revenue_totals
-from wrenchbay.operators.conform import kept_rows
+from wrenchbay.operators.conform import REASON, kept_rows, typed_rows
 from wrenchbay.schema import CHANGE_LOG_SCHEMA, TABLES
 from wrenchbay.sources.raw import read_change_log, read_raw
 from wrenchbay.streaming import changelog as stream_log
@@ -73,6 +74,19 @@ def test_keyed_ingest_survives_restart(spark, data_dir, dirs, table, totals):
     _same(daily_table(spark, dirs["out"], daily), measures)
     quarantined = spark.read.parquet(os.path.join(dirs["out"], "quarantine")).count()
     assert quarantined > 0
+    valid = typed_rows(read_raw(spark, root, table), spec).filter(F.col(REASON).isNull())
+    disagreeing = valid.select(spec.key).distinct().join(expected, spec.key, "left_anti")
+    _same(spark.read.parquet(os.path.join(dirs["out"], "conflicts")).select(spec.key).distinct(), disagreeing)
+
+
+def test_replaced_export_is_read_again(spark, data_dir, dirs):
+    bills = pq.read_table(f"{data_dir}/sf0.001/bills.parquet")
+    target = os.path.join(dirs["in"], "bills.parquet")
+    for rows in (100, 100, bills.num_rows):  # the second run finds nothing new
+        if rows != 100 or not os.path.exists(target):
+            pq.write_table(bills.slice(0, rows), target)
+        got = jobs.stream_bills_ingest(spark, dirs["in"])
+        _same(got, kept_rows(read_raw(spark, dirs["in"], "bills"), TABLES["bills"]))
 
 
 def test_change_log_landing_and_status(spark, data_dir, dirs):

@@ -31,6 +31,7 @@ from wrenchbay.streaming.keyed import (
     run_to_end,
     start_daily_totals,
     start_keyed_ingest,
+    stream_folder,
     typed_table,
 )
 
@@ -435,13 +436,13 @@ def _arriving(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parque[t]"
 
 
-def _stream_dirs(spark, job, root):
-    base = _work_dir(spark, f"stream-{job}", root)
-    return f"{base}/out", f"{base}/checkpoint"
+def _stream_dirs(spark, job, root, table):
+    folder = stream_folder(spark, _work_dir(spark, f"stream-{job}", root), _arriving(root, table))
+    return f"{folder}/out", f"{folder}/checkpoint"
 
 
 def stream_bills_ingest(spark, root):
-    out, ckpt = _stream_dirs(spark, "bills", root)
+    out, ckpt = _stream_dirs(spark, "bills", root, "bills")
     run_to_end(start_keyed_ingest(spark, _arriving(root, "bills"), "bills", out, ckpt))
     return typed_table(spark, out, BILLS)
 
@@ -457,7 +458,7 @@ def daily_revenue_totals() -> DailyTotals:
 
 
 def stream_daily_revenue(spark, root):
-    out, ckpt = _stream_dirs(spark, "daily-revenue", root)
+    out, ckpt = _stream_dirs(spark, "daily-revenue", root, "bills")
     totals = daily_revenue_totals()
     run_to_end([start_daily_totals(spark, _arriving(root, "bills"), "bills", out, ckpt, totals)])
     table = daily_table(spark, out, totals)
@@ -480,7 +481,7 @@ def appointment_demand_totals() -> DailyTotals:
 
 
 def stream_appointment_demand(spark, root):
-    out, ckpt = _stream_dirs(spark, "appointment-demand", root)
+    out, ckpt = _stream_dirs(spark, "appointment-demand", root, "appointments")
     totals = appointment_demand_totals()
     run_to_end([start_daily_totals(spark, _arriving(root, "appointments"), "appointments", out, ckpt, totals)])
     table = daily_table(spark, out, totals)
@@ -490,12 +491,12 @@ def stream_appointment_demand(spark, root):
 
 
 def stream_change_log_dedupe(spark, root):
-    out, ckpt = _stream_dirs(spark, "change-log", root)
+    out, ckpt = _stream_dirs(spark, "change-log", root, "change_log")
     run_to_end([stream_log.start_change_log_landing(spark, _arriving(root, "change_log"), out, ckpt)])
     return stream_log.landed_changes(spark, out)
 
 
 def stream_service_status(spark, root):
-    out, ckpt = _stream_dirs(spark, "service-status", root)
+    out, ckpt = _stream_dirs(spark, "service-status", root, "change_log")
     run_to_end([stream_log.start_service_status(spark, _arriving(root, "change_log"), out, ckpt)])
     return stream_log.service_status_table(spark, out)

@@ -11,7 +11,8 @@ streaming aggregation keeps, per key, the least and greatest version seen
 (`min`/`max` of the row struct; equal means one version) in the checkpointed
 state store.  Each micro-batch emits only the keys it changed; `foreachBatch`
 writes them to a folder named by the batch id (rewritten whole if the batch
-is retried).  Readers take the newest row per key.
+is retried).  Readers take the newest row per key.  Keys whose versions disagree
+are written to `conflicts` too, with their least and greatest version.
 
 Daily totals use a second stateful step per key (`applyInPandasWithState`)
 that remembers the first version and whether another arrived, and emits the
@@ -26,6 +27,7 @@ and in the checkpoint rather than in the JVM heap.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -34,6 +36,7 @@ from pyspark.sql import functions as F
 
 from wrenchbay.operators.conform import RAW, REASON, quarantine_rows, typed_rows
 from wrenchbay.schema import TABLES, Table
+from wrenchbay.sources.store import read_current, read_pointer, write_pointer, write_versioned
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -58,6 +61,27 @@ def read_stream(
     return reader.parquet(source)
 
 
+def stream_folder(spark: SparkSession, base: str, source: str) -> str:
+    """The folder under `base` where a stream over `source` keeps its output and progress.
+
+    A stream never reads a file again that was replaced under its old name.  So
+    the files are noted at every start, and once one of them has changed since,
+    the stream gets a new folder and reads everything afresh.  Files that were
+    taken away change nothing.
+    """
+    files = spark.read.format("binaryFile").load(source).select("path", F.struct("modificationTime", "length").alias("stamp"))
+    folder = read_pointer(spark, base)
+    if folder is not None:
+        known = read_current(spark, f"{folder}/files").withColumnRenamed("stamp", "known")
+        if not known.join(files, "path").filter(F.col("known") != F.col("stamp")).isEmpty():
+            folder = None
+    if folder is None:
+        folder = f"{base}/{uuid.uuid4().hex}"
+    write_versioned(files, f"{folder}/files")
+    write_pointer(spark, base, folder)
+    return folder
+
+
 @dataclass(frozen=True)
 class DailyTotals:
     """Per-day totals of a keyed table: the day column and, per measure, the
@@ -144,7 +168,11 @@ def start_keyed_ingest(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/keys/batch={batch_id}")
+        path = f"{out}/keys/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        # Read back, so that the state is not computed twice.
+        disagreeing = spark.read.schema(batch.schema).parquet(path).filter(~F.col("lo").eqNullSafe(F.col("hi")))
+        disagreeing.select(F.inline(F.array("lo", "hi"))).write.mode("overwrite").parquet(f"{out}/conflicts/batch={batch_id}")
 
     keyed = (
         states.writeStream.outputMode("update")
@@ -277,5 +305,5 @@ def run_to_end(queries) -> None:
 
 __all__ = [
     "DailyTotals", "start_keyed_ingest", "start_daily_totals", "typed_table", "daily_table", "run_to_end",
-    "key_states", "use_rocksdb_state", "read_stream",
+    "key_states", "use_rocksdb_state", "read_stream", "stream_folder",
 ]
