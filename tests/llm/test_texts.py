@@ -10,6 +10,7 @@ import zlib
 
 import numpy as np
 import pytest
+import xxhash
 
 from wrenchbay.llm import byte_pairs, language, licences, near_text, packing, personal_data, quality, secret_scan
 from wrenchbay.llm.merges import MergeTable, merge_one, merge_words
@@ -92,6 +93,19 @@ def test_quality_keeps_prose_and_drops_junk(spark):
     assert quality.keep_good_documents(docs, labels.limit(0)).columns == docs.columns
 
 
+def _fingerprint_bit_by_bit(text):
+    words = re.findall("[^\\x20\\x09-\\x0D]+", re.sub("[A-Z]", lambda m: chr(ord(m[0]) + 32), text or ""))
+    shingles = [" ".join(words[i: i + 3]) for i in range(max(1, len(words) - 2))] if words else []
+    hashes = [xxhash.xxh64(s.encode(), seed=42).intdigest() for s in shingles]
+    return sum(1 << bit for bit in range(64) if sum(h >> bit & 1 for h in hashes) * 2 > len(hashes))
+
+
+def test_fingerprints_equal_those_taken_bit_by_bit(spark):
+    texts = [*ODD, "ÀB c", "one two", "A\u00a0b\x1cc d\x0be f", *[_prose(["Oak", "elm", "ÄSH", "\u2003", "fir"], n, n) for n in range(1, 40)]]
+    got = {r.doc_id: r.bits % (1 << 64) for r in near_text.fingerprints(_docs(spark, texts)).collect()}
+    assert got == {i: _fingerprint_bit_by_bit(t) for i, t in enumerate(texts)}
+
+
 def test_simhash_groups_equal_brute_force(spark):
     pick = random.Random(5)
     words = [f"w{i}" for i in range(300)]
@@ -254,6 +268,26 @@ def test_secrets(spark):
     assert all(got[i].spans == "" for i in range(10, 10 + len(ODD)))
 
 
+def _secrets_one_by_one(text):
+    letter = lambda word: "".join(f"[{c}{c.upper()}]" if c.isalpha() else c for c in word)
+    names = "|".join(map(letter, ("password", "passwd", "secret", "token"))) + f"|{letter('api')}_?{letter('key')}"
+    rules = [("assign", f"({names})[\"']?\\x20*[:=]\\x20*[\"']?([A-Za-z0-9+/_.=-]+)", lambda m: len(m[2]) >= 8),
+             ("access", "AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 16), ("hex", "[0-9a-f]+", lambda m: len(m[0]) >= 32)]
+    found = [(m.start(), k, m.end()) for k, (_, rule, holds) in enumerate(rules) for m in re.finditer(rule, text or "") if holds(m)]
+    return ",".join(f"{rules[k][0]}:{start}:{end}" for start, k, end in sorted(found))
+
+
+def test_exact_secrets_equal_brute_force(spark):
+    # Made-up fragments of credentials, put together at random.
+    pieces = ["password", "PassWd", "secret", "toKen", "api_key", "APIKEY", "\u212aey", "to\u212aen", "=", ":", " ", "  ", "'", '"', "\t", "\n", "\x01",
+              "é", "\U0001f600", "abcdefgh", "AKIA", "AKIA0123456789AB", "0" * 31, "f" * 33, "x", "-", "a1b2"]
+    pick = random.Random(11)
+    texts = [*ODD, *["".join(pick.choice(pieces) for _ in range(pick.randint(1, 30))) for _ in range(1500)]]
+    got = {r.doc_id: r.base_sha256 for r in secret_scan.find_secrets(_docs(spark, texts)).collect()}
+    wrong = [t for i, t in enumerate(texts) if got[i] != hashlib.sha256(_secrets_one_by_one(t).encode()).hexdigest()]
+    assert not wrong, wrong[:3]
+
+
 def test_secret_copied_widely_by_one_owner_is_an_example(spark):
     # Made-up credentials.
     example, own = "Zz9" + "aB3" * 12, "Qq7" + "xY5" * 12
