@@ -2,6 +2,8 @@
 and restarts.  Files are cut from the raw tables here, shuffled so that old
 rows arrive late, with some rows delivered twice."""
 
+import datetime
+import decimal
 import os
 import random
 import tempfile
@@ -79,6 +81,29 @@ def test_keyed_ingest_survives_restart(spark, data_dir, dirs, table, totals):
     _same(spark.read.parquet(os.path.join(dirs["out"], "conflicts")).select(spec.key).distinct(), disagreeing)
 
 
+def test_daily_totals_count_each_key_once(spark, dirs, capsys):
+    """Made-up bills: a key leaves its day for good once its versions disagree, however many more arrive."""
+    daily, schema = daily_revenue_totals(), TABLES["bills"].raw_schema
+    day, later = datetime.date(2021, 3, 1), datetime.date(2021, 3, 2)
+    batches = [
+        ([("B1", "5.00"), ("B2", "7.00"), ("B3", "1.00"), ("B3", "2.00")], {day: (12, 2)}),
+        ([("B1", "5.00"), ("B2", "9.00"), ("B3", "1.00")], {day: (5, 1)}),
+        ([("B2", "8.00"), ("B2", "7.00"), ("B4", "3.00")], {day: (8, 2)}),
+        ([("B1", "4.00"), ("B4", "3.00"), ("B5", "6.00")], {day: (3, 1), later: (6, 1)}),
+    ]
+    for i, (bills, expected) in enumerate(batches):
+        rows = [tuple({
+            "bill_number": number, "customer_id": "C-000000001", "payment_type": "Cash", "total_bill": decimal.Decimal(total),
+            "payment_date": str(later if number == "B5" else day)}[c] for c in schema.fieldNames()) for number, total in bills]
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(dirs["in"])
+        query = start_daily_totals(spark, dirs["in"], "bills", dirs["out"], dirs["ckpt"], daily)
+        run_to_end([query])
+        query.explain()
+        assert "Pandas" not in capsys.readouterr().out, "the state of each key stays in Spark"
+        got = {r.payment_date: (r.revenue, r.bill_count) for r in daily_table(spark, dirs["out"], daily).collect()}
+        assert got == expected, i
+
+
 def test_replaced_export_is_read_again(spark, data_dir, dirs):
     bills = pq.read_table(f"{data_dir}/sf0.001/bills.parquet")
     target = os.path.join(dirs["in"], "bills.parquet")

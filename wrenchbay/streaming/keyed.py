@@ -14,10 +14,12 @@ writes them to a folder named by the batch id (rewritten whole if the batch
 is retried).  Readers take the newest row per key.  Keys whose versions disagree
 are written to `conflicts` too, with their least and greatest version.
 
-Daily totals use a second stateful step per key (`applyInPandasWithState`)
-that remembers the first version and whether another arrived, and emits the
-key's signed contribution only when it starts or stops counting.  A batch
-adds those contributions to the totals of the days it touched, so its cost
+Daily totals keep, per key, the same least and greatest version, when its first
+and its latest row arrived, and what the first one adds to its day.  Spark's
+aggregation holds all of this, so no key costs a call into Python.  A batch
+adds the keys that start to count to the totals of their days, and takes off
+those that stop because a disagreeing version came.  The keys that disagree are
+noted by batch, as a key is taken off only once; apart from them, a batch's cost
 grows with the batch, not with the history.
 
 State grows with the number of distinct keys, because copies and conflicts
@@ -33,6 +35,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from wrenchbay.operators.conform import RAW, REASON, quarantine_rows, typed_rows
 from wrenchbay.schema import TABLES, Table
@@ -184,48 +187,6 @@ def start_keyed_ingest(
     return quarantine, keyed
 
 
-def _contribution_tracker(measures: list[str]):
-    """Per key: remember the first version seen and whether another arrived.
-
-    Emits the key's contribution to its day when it starts to count, and the
-    negated contribution when a disagreeing version makes it stop counting.
-    Identical copies change nothing.  Runs once per key and micro-batch on
-    that key's new rows only.
-    """
-    import pandas as pd
-
-    columns = ["day", *measures, "_rows"]
-
-    def plain(x):
-        return x.item() if hasattr(x, "item") else x
-
-    def step(key, batches, state):
-        if state.exists:
-            version, day, *values, conflict = state.get
-        else:
-            version, day, values, conflict = None, None, [None] * len(measures), False
-        was_counted = version is not None and not conflict
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            seen = pdf["_0"].tolist()
-            if version is None:
-                version, day = seen[0], plain(pdf["_1"].iloc[0])
-                values = [plain(pdf[f"_{i + 2}"].iloc[0]) for i in range(len(measures))]
-            if any(v != version for v in seen):
-                conflict = True
-        state.update((version, day, *values, conflict))
-        counted = version is not None and not conflict
-        out = []
-        if counted and not was_counted:
-            out.append([day, *values, 1])
-        if was_counted and not counted:
-            out.append([day, *[-v for v in values], -1])
-        yield pd.DataFrame(out, columns=columns)
-
-    return step
-
-
 def start_daily_totals(
     spark: SparkSession,
     source: str,
@@ -239,57 +200,55 @@ def start_daily_totals(
 ):
     """Keep per-day totals of a keyed table up to date as its rows arrive.
 
-    Rows are typed and checked; per key, a stateful step tracks whether the
-    key counts (exactly one version seen) and emits signed contributions
-    only when that changes.  Each micro-batch adds its contributions to the
-    totals of the days it touched and writes those days' new totals under
-    its batch id, so a batch reads and writes only its own days.
+    Rows are typed and checked; per key, an aggregation tells whether the key
+    counts (exactly one version seen) and whether it is new in this batch.  Each
+    micro-batch changes the totals of the days it touched and writes those
+    days' new totals under its batch id.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
     spec = TABLES[table] if isinstance(table, str) else table
     use_rocksdb_state(spark)
     trigger = {"availableNow": True} if available_now else {"processingTime": "10 seconds"}
-    contributions = totals.contributions()
-    names = list(contributions)
+    names = list(totals.types)
     typed = typed_rows(read_stream(spark, source, spec.raw_schema, max_files, file_glob), spec)
-    valid = typed.filter(F.col(REASON).isNull())
-    rows = valid.select(
-        F.col(spec.key).alias("_key"),
-        F.to_json(F.struct(*[F.col(c) for c in spec.column_names])).alias("_0"),
-        F.col(totals.day).alias("_1"),
-        *[expr.cast(totals.types[n]).alias(f"_{i + 2}") for i, (n, expr) in enumerate(contributions.items())],
-    )
-    day_type = spec.column(totals.day).output_type.simpleString()
-    measure_fields = ", ".join(f"{n} {totals.types[n]}" for n in names)
-    deltas = rows.groupBy("_key").applyInPandasWithState(
-        _contribution_tracker(names),
-        f"day {day_type}, {measure_fields}, _rows bigint",
-        f"version string, day {day_type}, {measure_fields}, conflict boolean",
-        "append",
-        GroupStateTimeout.NoTimeout,
+    version = F.struct(*[F.col(c) for c in spec.column_names if c != spec.key])
+    adds = [expr.cast(totals.types[n]).alias(n) for n, expr in totals.contributions().items()]
+    states = (
+        typed.filter(F.col(REASON).isNull())
+        # In a stream this is the start of the micro-batch, which a retried batch keeps.
+        .withColumn("_arrived", F.current_timestamp())
+        .select(spec.key, "_arrived", version.alias("_version"),
+                F.struct("_arrived", F.col(totals.day).alias("day"), *adds).alias("_first"))
+        .groupBy(F.col(spec.key).alias("key"))
+        .agg(F.min("_version").alias("lo"), F.max("_version").alias("hi"),
+             F.min("_first").alias("first"), F.max("_arrived").alias("latest"))
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         day = totals.day
-        change = batch.groupBy(F.col("day").alias(day)).agg(
-            *[F.sum(n).alias(n) for n in names], F.sum("_rows").alias("_rows")
-        )
-        path = f"{out}/{totals.name}"
-        parts = [change]
+        path, changes_path = f"{out}/{totals.name}", f"{out}/{totals.name}_changes"
+        new, disagrees = F.col("first._arrived") == F.col("latest"), ~F.col("lo").eqNullSafe(F.col("hi"))
+        # One row per day for the keys that start to count, and one per key that disagrees; copies of known keys change nothing.
+        changes = batch.filter(new | disagrees).groupBy(
+            F.col("first.day").alias(day), F.when(disagrees, F.col("key")).alias("disagreeing"), new.alias("new")
+        ).agg(*[F.sum(f"first.{n}").cast(totals.types[n]).alias(n) for n in names], F.count(F.lit(1)).alias("_rows"))
+        changes.write.mode("overwrite").parquet(f"{changes_path}/batch={batch_id}")
+        written = session.read.schema(StructType([*changes.schema, StructField("batch", LongType())])).parquet(changes_path)
+        now = written.filter(F.col("batch") == batch_id)
+        earlier = written.filter((F.col("batch") < batch_id) & F.col("disagreeing").isNotNull()).select("disagreeing")
+        stopped = now.filter(F.col("disagreeing").isNotNull() & ~F.col("new")).join(earlier, "disagreeing", "left_anti")
+        change = now.filter(F.col("disagreeing").isNull()).select(day, *names, "_rows").unionByName(
+            stopped.select(day, *[(-F.col(n)).alias(n) for n in [*names, "_rows"]]))
         if _exists(session, path):
             previous = _latest(session.read.parquet(path).filter(F.col("batch") < batch_id), day)
-            parts.append(previous.join(change.select(day), day, "left_semi").select(day, *names, "_rows"))
-        merged = (
-            parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0]
-        ).groupBy(day).agg(*[F.sum(n).cast(totals.types[n]).alias(n) for n in names], F.sum("_rows").alias("_rows"))
+            change = change.unionByName(previous.join(change.select(day), day, "left_semi").select(day, *names, "_rows"))
+        merged = change.groupBy(day).agg(*[F.sum(n).cast(totals.types[n]).alias(n) for n in names], F.sum("_rows").alias("_rows"))
         merged.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     return (
-        deltas.writeStream.outputMode("append")
+        states.writeStream.outputMode("update")
         .foreachBatch(write_batch)
-        .option("checkpointLocation", f"{checkpoint}/daily")
+        .option("checkpointLocation", f"{checkpoint}/{totals.name}")
         .trigger(**trigger)
         .start()
     )
