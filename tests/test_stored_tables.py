@@ -9,6 +9,7 @@ from wrenchbay.operators import mutations
 from wrenchbay.operators.integrity import ConstraintViolation
 from wrenchbay.plans import nightly, reports
 from wrenchbay.plans.shop import Shop
+from wrenchbay.sources.raw import read_raw
 from wrenchbay.sources.store import read_current
 
 
@@ -64,3 +65,12 @@ def test_stream_over_a_folder_that_grows(spark, data_dir, tmp_path, stream, batc
         got = getattr(jobs, stream)(spark, str(tmp_path / "export"))
         expected = getattr(jobs, batch)(spark, str(tmp_path / "export"))
         assert got.count() == expected.count() > 0 and got.exceptAll(expected.select(got.columns)).count() == 0
+
+
+def test_tasks_stay_small_unless_the_session_says_otherwise(spark, data_dir):
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    fresh, chosen = spark.newSession(), spark.newSession()
+    chosen.conf.set(size, "32MB")
+    for session, want in ((fresh, "8MB"), (chosen, "32MB")):
+        read_raw(session, f"{data_dir}/sf0.001", "bills")
+        assert session.conf.get(size) == want
