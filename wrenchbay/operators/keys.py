@@ -21,41 +21,66 @@ ISSUE_REFERENCES = [
     ("part_issues", "part_id", "parts", "part_id"),
 ]
 
-# Up to so many mistyped keys, about twenty short texts each, are sent to every task.
-_FEW = 50_000
+# The keys that so many mistyped ones may stand for, about a hundred short texts each, are sent to every task.
+_FEW = 2_000
 
 
-def _shortened(key: str) -> Column:
-    """The key itself (at 0) and the key without each of its characters (at 1, 2, ...)."""
-    text = F.col(key)
-    return F.transform(F.sequence(F.lit(0), F.length(text)), lambda i: F.struct(
-        i.alias("at"), F.when(i == 0, text).otherwise(F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text)))).alias("rest")))
+def _letters(known: DataFrame) -> DataFrame:
+    """(parent_table, size, letters): the characters that keys of this length have, with their places."""
+    places = known.select("parent_table", "parent_key", F.length("parent_key").alias("size"),
+                          F.explode(F.sequence(F.lit(1), F.greatest(F.length("parent_key"), F.lit(1)))).alias("at"))
+    found = places.select("parent_table", "size", "at", F.substring("parent_key", F.col("at"), F.lit(1)).alias("letter")).distinct()
+    return found.groupBy("parent_table", "size").agg(F.collect_list(F.struct("at", "letter")).alias("letters"))
+
+
+def _one_mistake_away(typed: DataFrame, letters: DataFrame) -> DataFrame:
+    """(parent_table, key_value, parent_key): every text that one typing mistake turns into key_value and that can be a key.
+
+    A replaced or missing character can only be one that some key of the right
+    length has at that place.
+    """
+    text, size = F.col("key_value"), F.length("key_value")
+
+    def part(start: Column | int, length: Column | int) -> Column:
+        return F.substring(text, F.lit(start) if isinstance(start, int) else start, F.lit(length) if isinstance(length, int) else length)
+
+    def without(i: Column) -> Column:
+        return F.concat(part(1, i - 1), part(i + 1, size))
+
+    def swapped(i: Column) -> Column:
+        return F.concat(part(1, i - 1), part(i + 1, 1), part(i, 1), part(i + 2, size))
+
+    places = F.sequence(F.lit(1), size)
+    shorter = typed.filter(size > 0).select("parent_table", "key_value", F.explode(F.concat(
+        F.transform(places, without), F.transform(F.filter(places, lambda i: i < size), swapped))).alias("parent_key"))
+    at = F.col("l.at")
+    # One row per table and length of its keys.
+    longer = typed.withColumn("size", F.explode(F.array(size, size + 1))).join(F.broadcast(letters), ["parent_table", "size"]).select(
+        "parent_table", "key_value", "size", F.explode("letters").alias("l")).select(
+        "parent_table", "key_value",
+        F.concat(part(1, at - 1), F.col("l.letter"), part(F.when(F.col("size") == size, at + 1).otherwise(at), size)).alias("parent_key"))
+    return shorter.unionByName(longer)
 
 
 def suggest_key_repairs(raw: Raw) -> DataFrame:
     """For every reference without a parent, the parent keys that one typing mistake would turn into it.
 
-    Two keys that are one mistake apart agree once at most one character is
-    taken out of each.  So keys meet by what is left of them, in one join, and
-    the places of the missing characters tell which pairs are such a mistake.
-    The suggestion is the only candidate; of several none is guessed.
+    Mistyped keys are few beside the parent keys.  So each of them is spelt in
+    all the ways that a mistake may have come from, and those spellings meet the
+    parent keys, which stay one row each.  The suggestion is the only candidate;
+    of several none is guessed.
     """
     references = REFERENCES + ISSUE_REFERENCES
     orphans = orphan_references(raw, references)
     checkpoint_root(orphans.sparkSession)
     orphans = orphans.checkpoint()
-    wanted = orphans.select("parent_table", "key_value").distinct().select("parent_table", "key_value", F.explode(_shortened("key_value")).alias("k")).select(
-        "parent_table", "key_value", F.col("k.at").alias("k_at"), F.col("k.rest").alias("rest"))
+    known = parent_keys(raw, references).filter("key_value IS NOT NULL").withColumnRenamed("key_value", "parent_key")
+    spelt = _one_mistake_away(orphans.select("parent_table", "key_value").distinct(), _letters(known))
     if orphans.count() <= _FEW:
-        wanted = F.broadcast(wanted)
-    known = parent_keys(raw, references).filter("key_value IS NOT NULL").withColumnRenamed("key_value", "parent_key").select(
-        "parent_table", "parent_key", F.explode(_shortened("parent_key")).alias("p"))
-    met = known.select("parent_table", "parent_key", F.col("p.at").alias("p_at"), F.col("p.rest").alias("rest")).join(
-        wanted, ["parent_table", "rest"])
-    k, p = F.col("k_at"), F.col("p_at")
-    swapped = (F.abs(k - p) == 1) & (F.substring("key_value", k, F.lit(1)) == F.substring("parent_key", p, F.lit(1)))
-    mistake = F.when((k == 0) | (p == 0), k != p).otherwise((k == p) | swapped)
-    found = met.filter(mistake).select("parent_table", "key_value", "parent_key").distinct().groupBy("parent_table", "key_value").agg(
+        spelt = F.broadcast(spelt)
+    else:
+        known = known.hint("merge")  # keys pass for a small side, see orphan_references
+    found = known.join(spelt, ["parent_table", "parent_key"]).distinct().groupBy("parent_table", "key_value").agg(
         F.count(F.lit(1)).alias("candidates"), F.min("parent_key").alias("parent_key"))
     return orphans.join(found, ["parent_table", "key_value"], "left").select(
         "child_table", "child_column", "key_value", "orphan_rows", F.coalesce("candidates", F.lit(0).cast("bigint")).alias("candidates"),
