@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 
 import duckdb
 import numpy as np
@@ -38,6 +39,17 @@ def test_each_kind_of_typing_mistake_is_found(spark, monkeypatch):
         assert {r.key_value: (r.candidates, r.suggested_key) for r in keys.suggest_key_repairs(raw).collect()} == want
 
 
+def test_keys_are_compared_without_multiplying_them(spark, data_dir, monkeypatch, capsys):
+    monkeypatch.setattr(keys, "_FEW", 0)
+    jobs.suggest_key_repairs(spark, f"{data_dir}/sf0.001").explain()
+    plan = capsys.readouterr().out
+    # Parent keys are shuffled as they are: their hashed columns hold no shortened key.
+    assert "hashpartitioning(parent_table" in plan and "rest#" not in plan
+    jobs.find_undeclared_references(spark, f"{data_dir}/sf0.001").explain()
+    # Values are shuffled once, for all columns together.
+    assert re.search(r"hashpartitioning\(table_name#\d+, column_name#\d+, value", capsys.readouterr().out) is None
+
+
 def test_forecast_beats_last_year(spark, data_dir, tmp_path):
     got = jobs.parts_reorder_forecast(spark, f"{data_dir}/sf0.01", out=str(tmp_path))
     assert got.columns == ["part_category", "week_start", "last_year_units", "forecast_units"]

@@ -90,27 +90,39 @@ def suggest_key_repairs(raw: Raw) -> DataFrame:
 def find_references(raw: Raw) -> DataFrame:
     """Which text columns hold keys of which tables, and whether the schema says so.
 
-    Every table is read once.  Its text values are reduced to the different ones
-    of each column before they meet the keys.
+    Every table is read once.  Each different value is reduced to the set of
+    columns that hold it, one bit per column, so values are shuffled once and
+    only the few different sets are compared.
     """
+    columns = [(name, f.name) for name, df in raw.items() for f in df.schema if f.dataType.typeName() == "string"]
+    place = {column: divmod(i, 63) for i, column in enumerate(columns)}  # which number, and which of its bits
     values = []
     for name, df in raw.items():
-        columns = [f.name for f in df.schema if f.dataType.typeName() == "string"]
-        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), clean_key(c).alias("value")) for c in columns])
-        values.append(df.select(F.lit(name).alias("table_name"), F.explode(cells).alias("cell")).select("table_name", "cell.*"))
-    distinct = reduce(DataFrame.unionByName, values).filter("value <> ''").distinct()
-    # A key is one of the columns, so values meet keys within the same groups of equal values.
+        cells = [F.struct(F.lit(place[t, c][0]).alias("number"), F.lit(1 << place[t, c][1]).cast("bigint").alias("bit"), clean_key(c).alias("value"))
+                 for t, c in columns if t == name]
+        values.append(df.select(F.explode(F.array(*cells)).alias("cell")).select("cell.*"))
+    numbers = [f"_{i}" for i in range(len(columns) // 63 + 1)]
+    sets = reduce(DataFrame.unionByName, values).filter("value <> ''").groupBy("value").agg(
+        *[F.bit_or(F.when(F.col("number") == i, F.col("bit")).otherwise(F.lit(0).cast("bigint"))).alias(n) for i, n in enumerate(numbers)]
+    ).groupBy(*numbers).agg(F.count(F.lit(1)).alias("n"))
+
+    def held(column: tuple[str, str]) -> Column:
+        number, bit = place[column]
+        return F.col(numbers[number]).bitwiseAND(F.lit(1 << bit).cast("bigint")) != 0
+
+    def present(items: list[Column]) -> Column:
+        return F.filter(F.array(*items), lambda x: x.isNotNull())
+
     own = {spec.name: spec.key for spec in ENTITY_TABLES}
-    is_key = reduce(Column.__or__, [(F.col("table_name") == t) & (F.col("column_name") == k) for t, k in own.items()])
-    holders = distinct.groupBy("value").agg(
-        F.collect_list(F.struct("table_name", "column_name")).alias("columns"),  # at most one entry per column of the schema
-        F.collect_list(F.when(is_key, F.col("table_name"))).alias("keys"))
-    matched = holders.select(F.explode("columns").alias("c"), "keys").select("c.*", F.explode_outer("keys").alias("key_table")).groupBy(
-        "table_name", "column_name", "key_table").agg(F.count(F.lit(1)).alias("matched_values"))
-    totals = holders.select(F.explode("columns").alias("c")).groupBy("c.table_name", "c.column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+    holders = sets.select(
+        "n", present([F.when(held(c), F.struct(F.lit(c[0]).alias("table_name"), F.lit(c[1]).alias("column_name"))) for c in columns]).alias("columns"),
+        present([F.when(held(k), F.lit(k[0])) for k in own.items()]).alias("keys"))
+    matched = holders.select("n", F.explode("columns").alias("c"), "keys").select("n", "c.*", F.explode("keys").alias("key_table")).groupBy(
+        "table_name", "column_name", "key_table").agg(F.sum("n").alias("matched_values"))
+    totals = holders.select("n", F.explode("columns").alias("c")).groupBy("c.table_name", "c.column_name").agg(F.sum("n").alias("distinct_values"))
     itself = reduce(Column.__or__, [(F.col("table_name") == t) & (F.col("column_name") == k) & (F.col("key_table") == t) for t, k in own.items()])
     declared = reduce(Column.__or__, [
         (F.col("table_name") == t) & (F.col("column_name") == c) & (F.col("key_table") == p) for t, c, p, _ in REFERENCES])
-    return matched.filter(F.col("key_table").isNotNull() & ~itself).join(totals, ["table_name", "column_name"]).select(
+    return matched.filter(~itself).join(totals, ["table_name", "column_name"]).select(
         "table_name", "column_name", "key_table", "distinct_values", "matched_values",
         (F.col("matched_values") / F.col("distinct_values")).alias("coverage"), declared.alias("declared"))
