@@ -6,6 +6,7 @@ from decimal import Decimal
 
 import pytest
 
+from wrenchbay import jobs
 from wrenchbay.operators.changes import apply_change_log, merge_changes, service_status_as_of
 from wrenchbay.plans.shop import Shop
 from wrenchbay.schema import TABLES
@@ -153,3 +154,9 @@ def test_whole_log_equals_global_replay(shop):
     merges = apply_change_log(shop, shop.change_log())
     for table in TARGET:
         assert _as_rows(merges[table].table, table) == state[table], table
+
+
+def test_phone_history_never_sends_all_customer_ids_to_every_task(spark, data_dir, capsys):
+    jobs.customer_phone_history(spark, f"{data_dir}/sf0.001").explain()
+    plan = capsys.readouterr().out
+    assert "LeftSemi" in plan and not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "LeftSemi" in line]

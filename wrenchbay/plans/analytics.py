@@ -427,7 +427,8 @@ def customer_phone_history(t: Tables, change_log: DataFrame) -> DataFrame:
             F.col("changed_at").alias("valid_from"),
             "change_id",
         )
-        .join(customers.select("customer_id"), "customer_id", "left_semi")
+        # Ids pack so well in a shuffle that they pass for a small side, which they are not in memory.
+        .join(customers.select("customer_id").hint("merge"), "customer_id", "left_semi")
     )
     events = base.unionByName(changes)
     order = ["valid_from", "change_id"]
