@@ -20,7 +20,8 @@ aggregation holds all of this, so no key costs a call into Python.  A batch
 adds the keys that start to count to the totals of their days, and takes off
 those that stop because a disagreeing version came.  The keys that disagree are
 noted by batch, as a key is taken off only once; apart from them, a batch's cost
-grows with the batch, not with the history.
+grows with the batch, not with the history.  Batches are told apart by their
+start times, so the clock must not go back between them.
 
 State grows with the number of distinct keys, because copies and conflicts
 may arrive arbitrarily late; the RocksDB state store keeps it on local disk
