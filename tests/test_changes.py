@@ -160,3 +160,10 @@ def test_phone_history_never_sends_all_customer_ids_to_every_task(spark, data_di
     jobs.customer_phone_history(spark, f"{data_dir}/sf0.001").explain()
     plan = capsys.readouterr().out
     assert "LeftSemi" in plan and not [line for line in plan.splitlines() if "BroadcastHashJoin" in line and "LeftSemi" in line]
+
+
+def test_changes_meet_each_table_once(spark, data_dir, capsys):
+    shop = Shop(spark, f"{data_dir}/sf0.001")
+    for merge in apply_change_log(shop, shop.change_log()).values():
+        merge.removed.explain()
+        assert "Join" not in capsys.readouterr().out

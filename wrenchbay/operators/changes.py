@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from wrenchbay.functions import clean_key, clean_text, parse_date, parse_price
 from wrenchbay.operators.integrity import reference_counts
 from wrenchbay.schema import CHANGE_TARGETS, TABLES
+from wrenchbay.session import checkpoint_root
 
 Tables = Mapping[str, DataFrame]
 
@@ -95,6 +96,7 @@ def merge_changes(
     table: str,
     as_of: dt.datetime | None = None,
     delete_gate: DataFrame | None = None,
+    keep: bool = False,
 ) -> Merge:
     """The table after applying its logged changes, and the changes skipped (with reason).
 
@@ -102,27 +104,29 @@ def merge_changes(
     `delete_gate` (row_key, clear_at, never) replaces that rule when child
     rows are themselves removed over time: a delete takes effect only after
     `clear_at`, the moment the last referring row was removed, and never if
-    some referring row stays.
+    some referring row stays.  With `keep` the changes are stored in the
+    checkpoint folder once they have met the tables, for callers that use more
+    than one part of the result.
     """
     spec = TABLES[table]
     editable = editable_columns(table)
     base = tables[table]
     changes = changes_for(change_log, table, as_of)
-    existing = base.select(F.col(spec.key).alias("row_key"))
-    known = changes.join(existing, "row_key", "left_semi")
-
-    deletes = known.filter(F.col("op") == "delete")
-    if delete_gate is None:
-        blocked = _blocked_keys(tables, table)
-        if blocked is not None:
-            deletes = deletes.join(blocked, "row_key", "left_anti")
+    existing = base.select(F.col(spec.key).alias("row_key"), F.lit(True).alias("_exists")).distinct()
+    changes = changes.join(existing, "row_key", "left")
+    free = F.col("_blocked").isNull()
+    if delete_gate is not None:
+        changes = changes.join(delete_gate.select("row_key", "clear_at", "never"), "row_key", "left").withColumn(
+            "_blocked", F.when(F.col("never"), True))
+        free = F.col("never").isNull() | (~F.col("never") & (F.struct(*_ORDER) > F.col("clear_at")))
+    elif (blocked := _blocked_keys(tables, table)) is not None:
+        changes = changes.join(blocked.withColumn("_blocked", F.lit(True)), "row_key", "left")
     else:
-        blocked = delete_gate.filter(F.col("never")).select("row_key")
-        gate = delete_gate.select("row_key", "clear_at", "never")
-        deletes = deletes.join(gate, "row_key", "left").filter(
-            F.col("never").isNull()
-            | (~F.col("never") & (F.struct(*_ORDER) > F.col("clear_at")))
-        ).drop("clear_at", "never")
+        changes = changes.withColumn("_blocked", F.lit(None).cast("boolean"))
+    if keep:
+        changes = changes.checkpoint()
+    known = changes.filter("_exists")
+    deletes = known.filter((F.col("op") == "delete") & free)
     removed = deletes.groupBy("row_key").agg(F.min(F.struct(*_ORDER)).alias("removed_at"))
 
     updates = known.filter((F.col("op") == "update") & F.col("column_name").isin(*editable))
@@ -133,7 +137,7 @@ def merge_changes(
         ]
     )
     merged = _apply_latest(base, removed, latest, spec, editable)
-    return Merge(merged, _skipped(changes, existing, blocked, removed, editable), removed)
+    return Merge(merged, _skipped(changes, removed, editable), removed)
 
 
 def _apply_latest(base: DataFrame, removed: DataFrame, latest: DataFrame, spec, editable) -> DataFrame:
@@ -153,14 +157,9 @@ def _apply_latest(base: DataFrame, removed: DataFrame, latest: DataFrame, spec,
     return joined.select(*out)
 
 
-def _skipped(changes, existing, blocked, removed, editable) -> DataFrame:
+def _skipped(changes, removed, editable) -> DataFrame:
     """Every change that did not take effect, with the reason."""
-    c = changes.join(existing.withColumn("_exists", F.lit(True)), "row_key", "left")
-    if blocked is not None:
-        c = c.join(blocked.withColumn("_blocked", F.lit(True)), "row_key", "left")
-    else:
-        c = c.withColumn("_blocked", F.lit(None).cast("boolean"))
-    c = c.join(removed, "row_key", "left")
+    c = changes.join(removed, "row_key", "left")
     valid = F.lit(False)
     for name, e in editable.items():
         valid = valid | ((F.col("column_name") == name) & e.valid)
@@ -195,7 +194,8 @@ def apply_change_log(tables: Tables, change_log: DataFrame) -> dict[str, Merge]:
     delete earlier, so a customer delete takes effect once every referring
     row is gone by then.
     """
-    merges = {name: merge_changes(tables, change_log, name) for name in TARGET_OF if name != "customers"}
+    checkpoint_root(change_log.sparkSession)
+    merges = {name: merge_changes(tables, change_log, name, keep=True) for name in TARGET_OF if name != "customers"}
     referring = None
     for child in ("appointments", "vehicles", "bills", "mechanics"):
         rows = (
@@ -209,7 +209,7 @@ def apply_change_log(tables: Tables, change_log: DataFrame) -> dict[str, Merge]:
         F.max("removed_at").alias("clear_at"),
         (F.count_if(F.col("removed_at").isNull()) > 0).alias("never"),
     )
-    merges["customers"] = merge_changes(tables, change_log, "customers", delete_gate=gate)
+    merges["customers"] = merge_changes(tables, change_log, "customers", delete_gate=gate, keep=True)
     return merges
 
 
