@@ -54,6 +54,8 @@ def test_batches_for_all_tables(spark, data_dir, tmp_path):
         rows = getattr(jobs, f"conform_{name}")(spark, root)
         assert r.rows_before + r.appended + r.rejected == rows.count()
         assert r.rows_after == r.rows_before + r.appended
+        # Every stored row is written once, however many batches follow it.
+        assert spark.read.parquet(f"{tmp_path}/tables/{name}/*").count() == r.rows_after
     # Customers refer to nothing, so all new ones go in.
     new = jobs.conform_customers(spark, root).filter(F.col("customer_id").endswith("7")).count()
     assert (got["customers"].appended, got["customers"].rejected) == (new, 0)
