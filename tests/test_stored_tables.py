@@ -74,3 +74,12 @@ def test_tasks_stay_small_unless_the_session_says_otherwise(spark, data_dir):
     for session, want in ((fresh, "8MB"), (chosen, "32MB")):
         read_raw(session, f"{data_dir}/sf0.001", "bills")
         assert session.conf.get(size) == want
+
+
+def test_files_are_read_in_small_parts_unless_the_session_says_otherwise(spark, data_dir):
+    size = "spark.sql.files.maxPartitionBytes"
+    fresh, chosen = spark.newSession(), spark.newSession()
+    chosen.conf.set(size, "64MB")
+    for session, want in ((fresh, "16MB"), (chosen, "64MB")):
+        read_raw(session, f"{data_dir}/sf0.001", "bills")
+        assert session.conf.get(size) == want
