@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from wrenchbay.llm import repeats
@@ -70,6 +71,13 @@ def test_repeated_ids_missing_ids_and_empty_tables(spark):
     assert repeats.repeat_figures(docs.limit(0)).count() == 0
 
 
+def test_texts_of_a_batch_are_copied_in_small_parts():
+    batch = pa.RecordBatch.from_pydict({"text": [str(i) for i in range(1_000)]})
+    parts = list(repeats._small_batches([batch, batch.slice(0, 0), batch.slice(0, 3)]))
+    assert max(p.num_rows for p in parts) <= 256
+    assert [t for p in parts for t in p.column(0).to_pylist()] == [str(i) for i in [*range(1_000), 0, 1, 2]]
+
+
 @pytest.mark.parametrize("collide", [False, True])
 def test_windows_that_share_a_hash_are_told_apart(monkeypatch, collide):
     if collide:

@@ -45,7 +45,7 @@ _CODEC = "zstd"
 class Sizes:
     """How the work is spread; results are the same whatever these are."""
 
-    pack: int = 16 << 20  # bytes of text that a task sends off together
+    pack: int = 8 << 20  # bytes of text that a task sends off together
     slice: int = 1 << 20  # bytes of text whose windows are named together
     part: int = 16 << 20  # bytes of segments meant for one part
     sampled: int = 64  # one in so many documents is searched for common names
@@ -156,6 +156,13 @@ def _ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, sizes) + np.arange(int(sizes.sum()))
 
 
+def _small_batches(batches, rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """The batches in slices, so that not all of their texts are copied at once."""
+    for batch in batches:
+        for low in range(0, batch.num_rows, rows):
+            yield batch.slice(low, rows)
+
+
 def _send(parts: int, common, length: int, sizes: Sizes):
     """Documents (id, mark, text) to packed segments (part, segments, size, packed)."""
     def pack(ids: list[int], marks: list[int], texts: list[bytes]) -> Iterator[tuple[int, int, int, bytes]]:
@@ -199,7 +206,7 @@ def _send(parts: int, common, length: int, sizes: Sizes):
             for own in held:
                 own.clear()
 
-        for batch in batches:
+        for batch in _small_batches(batches):
             for doc_id, mark, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 if len(text) >= length:
                     for own, value in zip(held, (doc_id, mark, text)):
@@ -247,7 +254,9 @@ def earlier_matches(text: np.ndarray, at: np.ndarray, owner: np.ndarray, before:
     # Only windows whose hash stands twice go into the index.  The upper bits, with the window's number in the
     # lower ones, find nearly all of the others in a plain sort.
     low = np.uint64((1 << max(1, len(at).bit_length())) - 1)
-    keys = np.sort((h & ~low) | np.arange(len(at), dtype=np.uint64))
+    keys = h & ~low  # changed in place, as these arrays are the largest ones of a task
+    keys |= np.arange(len(at), dtype=np.uint64)
+    keys.sort()
     same = (keys[1:] ^ keys[:-1]) <= low
     own = np.sort((keys[np.r_[same, False] | np.r_[False, same]] & low).astype(np.int64))
     del keys, same
@@ -266,7 +275,7 @@ def earlier_matches(text: np.ndarray, at: np.ndarray, owner: np.ndarray, before:
     string = rank[group]
 
     # The transform: the bytes before the windows, in the order of the windows, earlier owners first.
-    order = _sorted_by(string, owner[own])
+    order = _sorted_by(string, owner[own].astype(np.int64))
     own, string = own[order], string[order]
     ends = np.flatnonzero(np.r_[True, (before[own][1:] != before[own][:-1]) | (string[1:] != string[:-1])])
     run_string, sample = string[ends], owner[own[ends]]  # a run's sample is the first owner in it
@@ -294,8 +303,8 @@ def _find(length: int):
         before = text[at - 1].copy()
         heads = np.cumsum(sizes) - sizes
         before[heads] = 0
-        segment = np.repeat(sent, sizes)
-        owner = np.unique(ids, return_inverse=True)[1]
+        segment = np.repeat(sent.astype(np.int32), sizes)
+        owner = np.unique(ids, return_inverse=True)[1].astype(np.int32)
         matched = earlier_matches(text, at, owner[segment], before, length)
         # A match goes on from window to window of a segment; only its first window and its length are returned.
         begins, goes_on = matched.copy(), np.r_[False, matched[:-1]]
@@ -337,7 +346,7 @@ def _common_names(rows: DataFrame, length: int, sizes: Sizes) -> list[np.ndarray
 
 def _pack_texts(batches) -> Iterator[pa.RecordBatch]:
     codec = pa.Codec(_CODEC, 3)
-    for batch in batches:
+    for batch in _small_batches(batches):
         texts = batch.column(2).to_pylist()
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), batch.column(1), pa.array(map(len, texts), pa.int64()),
