@@ -53,6 +53,19 @@ def test_byte_pairs_equal_tiktoken_and_round_trip(spark):
     assert byte_pairs.encoding_digests(_docs(spark, []), path).count() == 0
 
 
+def test_encoder_keeps_its_memory_small_and_its_ids_right(monkeypatch):
+    monkeypatch.setattr(byte_pairs, "_CACHE", 60)
+    monkeypatch.setattr(byte_pairs, "_TEXTS", 5)
+    ranks = {bytes([i]): i for i in range(256)} | {b" a": 256, b"ab": 257, b" ab": 258, b"ba": 259}
+    pick = random.Random(4)
+    texts = [" ".join("".join(pick.choice("abé") for _ in range(pick.randrange(6))) for _ in range(12)) for _ in range(100)]
+    encoder = byte_pairs.TextEncoder(ranks)
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        words = [w.encode() for w in encoder.split(text)]
+        assert np.frombuffer(ids, dtype="<u4").tolist() == [i for w in words for i in ([ranks[w]] if w in ranks else merge_one(w, encoder.table))]
+    assert len(encoder.numbers) == len(encoder.known) <= 60 + 5 * 12
+
+
 def test_language_on_held_out_texts(spark):
     words = {"aa": ["lorem", "ipsum", "dolor"], "bb": ["kva", "zhe", "tri"], "cc": ["où", "être", "ça"]}
     texts = [_prose(words[k], 12, i) for i in range(60) for k in words]

@@ -17,21 +17,24 @@ import base64
 import re
 import uuid
 import zlib
+from collections.abc import Collection, Iterable
+from itertools import chain, islice
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wrenchbay.llm.merges import MergeTable, merge_words
-from wrenchbay.llm.vocabulary import WordMemory, encode_common_words
+from wrenchbay.llm.vocabulary import encode_common_words
 
 # A contraction, a run of letters, digits or marks with the space before it, or white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_CACHE = 550_000
+_CACHE = 400_000
+_TEXTS = 2000  # texts whose new words are merged together
 _SPACE_THEN_SPACE = re.compile(r" \s")
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 _encoders: dict[int | str, "TextEncoder"] = {}
-_tokens: dict[int, list[bytes]] = {}
+_tokens: dict[int, Runs] = {}
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -53,37 +56,102 @@ def _later_stretches(text: str) -> list[str]:
     return _stretches(text)[1]
 
 
+class Numbers(dict):
+    """Numbers for keys, from 0 in the order in which they were first asked for."""
+
+    def __missing__(self, key) -> int:
+        self[key] = number = len(self)
+        return number
+
+
+class Runs:
+    """Numbered short arrays that lie in one long array."""
+
+    def __init__(self, values: np.ndarray, sizes: np.ndarray):
+        self.values, self.sizes = values, sizes
+        self.starts = np.cumsum(sizes) - sizes
+
+    @classmethod
+    def of(cls, items: Collection[bytes], dtype: str) -> "Runs":
+        sizes = np.fromiter(map(len, items), dtype=np.int64, count=len(items))
+        return cls(np.frombuffer(b"".join(items), dtype=dtype), sizes // np.dtype(dtype).itemsize)
+
+    def __len__(self) -> int:
+        return len(self.sizes)
+
+    def __add__(self, other: "Runs") -> "Runs":
+        return Runs(np.concatenate([self.values, other.values]), np.concatenate([self.sizes, other.sizes]))
+
+    def take(self, numbers: np.ndarray) -> "Runs":
+        """The runs with these numbers, in this order."""
+        parts, step = [self.values[:0]], 1 << 17  # places take much more memory than what lies there
+        for low in range(0, len(numbers), step):
+            own = numbers[low: low + step]
+            sizes = self.sizes[own]
+            ends = np.cumsum(sizes)
+            parts.append(self.values[np.repeat(self.starts[own] - ends + sizes, sizes) + np.arange(ends[-1])])
+        return Runs(np.concatenate(parts), self.sizes[numbers])
+
+    def joined(self, counts: np.ndarray) -> "Runs":
+        """Runs that consist of so many of these each."""
+        ends = np.concatenate([[0], np.cumsum(self.sizes)])[np.cumsum(counts)]
+        return Runs(self.values, np.diff(ends, prepend=0))
+
+    def each(self) -> list[bytes]:
+        data, wide = self.values.tobytes(), self.values.itemsize
+        return [data[a:b] for a, b in zip((self.starts * wide).tolist(), ((self.starts + self.sizes) * wide).tolist())]
+
+
 class TextEncoder:
-    """Encodes texts, remembering the ids of up to `_CACHE` stretches, at first those in `common`."""
+    """Encodes texts, remembering the ids of about `_CACHE` stretches, at first those in `common`."""
 
     def __init__(self, ranks: dict[bytes, int], common: dict[str, bytes] | None = None):
         import regex
 
         self.table = MergeTable(ranks)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.memory = WordMemory(_CACHE, common)  # stretches by what follows the space before them
+        common = common or {}
+        self.numbers = Numbers(zip(common, range(len(common))))  # stretches by what follows the space before them
+        self.known = Runs.of(common.values(), "<u4")
 
-    def ids_of(self, stretches: list[str]) -> list[bytes]:
+    def ids_of(self, stretches: Iterable[str]) -> Runs:
         """Ids of stretches that have not been met before."""
         ranks = self.table.ranks
-        pieces = [[p.encode("utf-8", "surrogatepass") for p in self.split(s)] for s in stretches]
-        new = set().union(*pieces)
-        known = {p: ranks[p].to_bytes(4, "little") for p in new if p in ranks}  # a word that is a token is not merged
-        merged = list(new.difference(known))
-        known.update(zip(merged, merge_words(merged, self.table)))
-        return [b"".join([known[p] for p in own]) for own in pieces]
+        numbers, pieces, counts = Numbers(), [], []
+        for stretch in stretches:
+            own = self.split(stretch)
+            counts.append(len(own))
+            pieces += map(numbers.__getitem__, own)
+        words = [w.encode("utf-8", "surrogatepass") for w in numbers]
+        whole = {i: ranks[w].to_bytes(4, "little") for i, w in enumerate(words) if w in ranks}  # a word that is a token is not merged
+        ids = merge_words([b"" if i in whole else w for i, w in enumerate(words)], self.table)
+        for i, own in whole.items():
+            ids[i] = own
+        return Runs.of(ids, "<u4").take(np.array(pieces, dtype=np.int64)).joined(np.array(counts, dtype=np.int64))
+
+    def _forget(self) -> None:
+        """Keep the shorter half of the stretches: common ones are short."""
+        words = list(self.numbers)
+        kept = sorted(range(len(words)), key=lambda i: len(words[i]))[: _CACHE // 2]
+        self.numbers = Numbers(zip([words[i] for i in kept], range(len(kept))))
+        self.known = self.known.take(np.array(kept, dtype=np.int64))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of every text."""
         out = []
-        for start in range(0, len(texts), 4000):
-            part = texts[start: start + 4000]
-            # Texts are cut twice, as all their stretches together would take much more memory than the texts.
-            new = self.memory.missing({s for t in part for s in _later_stretches(t)})
-            known = self.memory.known
-            known.update(zip(new, self.ids_of([" " + s for s in new])))
-            heads = self.ids_of([_stretches(t)[0] for t in part])
-            out += [head + b"".join([known[s] for s in _later_stretches(t)]) for head, t in zip(heads, part)]
+        for start in range(0, len(texts), _TEXTS):
+            if len(self.numbers) > _CACHE:
+                self._forget()
+            number, heads, later = self.numbers.__getitem__, [], []
+            for text in texts[start: start + _TEXTS]:
+                head, rest = _stretches(text)
+                heads.append(head)
+                later.append(np.fromiter(map(number, rest), dtype=np.int32, count=len(rest)))
+            new, total = islice(self.numbers, len(self.known), None), len(self.numbers)
+            known = self.known + self.ids_of(chain((" " + s for s in new), heads))
+            order = np.concatenate([part for i, rest in enumerate(later) for part in ([total + i], rest)])
+            out += known.take(order).joined(np.array([1 + len(rest) for rest in later])).each()
+            self.known = Runs(known.values[: known.starts[total]], known.sizes[:total])
         return out
 
 
@@ -104,7 +172,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text: str = "text", into: str
     key, ranks = _shared(docs, rank_file)
 
     def learn(stretches: list[str]) -> list[bytes]:
-        return _encoder(key, ranks).ids_of([" " + s for s in stretches])
+        return _encoder(key, ranks).ids_of(" " + s for s in stretches).each()
 
     words = encode_common_words(docs, text, _later_stretches, learn)
     common = docs.sparkSession.sparkContext.broadcast(words)
@@ -119,9 +187,12 @@ def encode_texts(docs: DataFrame, rank_file: str, text: str = "text", into: str
     return docs.withColumn(into, encode(F.col(text)))
 
 
-def _token_bytes(key: int, ranks) -> list[bytes]:
+def _token_bytes(key: int, ranks) -> Runs:
     if key not in _tokens:
-        _tokens[key] = MergeTable(ranks.value).bytes_of
+        tokens = [b""] * (max(ranks.value.values(), default=-1) + 1)
+        for token, rank in ranks.value.items():
+            tokens[rank] = token
+        _tokens[key] = Runs.of(tokens, "u1")
     return _tokens[key]
 
 
@@ -134,8 +205,7 @@ def decode_ids(docs: DataFrame, rank_file: str, ids: str = "ids", into: str = "d
         import pandas as pd
 
         tokens = _token_bytes(key, ranks)
-        return pd.Series([None if v is None else b"".join([tokens[i] for i in np.frombuffer(v, dtype="<u4").tolist()])
-                          for v in values], dtype=object)
+        return pd.Series([None if v is None else tokens.take(np.frombuffer(v, dtype="<u4")).values.tobytes() for v in values], dtype=object)
 
     return docs.withColumn(into, decode(F.col(ids)))
 

@@ -69,6 +69,7 @@ def merge_words(words: list[bytes], table: MergeTable) -> list[bytes]:
     rank = np.full(n + 1, _NONE)
     rank[:n] = np.where(after[:n] < n, table.rank_of(token[:n], token[after[:n]]), _NONE)
 
+    small = np.min_scalar_type(len(table.bytes_of))
     index: dict[int, list[np.ndarray]] = {}
     queue: list[int] = []
     odd: list[np.ndarray] = []
@@ -78,7 +79,7 @@ def merge_words(words: list[bytes], table: MergeTable) -> list[bytes]:
         there = own < _NONE
         places, own = places[there], own[there]
         if len(places) > 1:
-            order = np.argsort(own, kind="stable")
+            order = np.argsort(own.astype(small), kind="stable")  # small numbers sort in linear time
             places, own = places[order], own[order]
             cuts = np.flatnonzero(own[1:] != own[:-1]) + 1
             parts, values = np.split(places, cuts), own[np.concatenate([[0], cuts])].tolist()
@@ -100,7 +101,8 @@ def merge_words(words: list[bytes], table: MergeTable) -> list[bytes]:
         if not len(place):
             continue
         if len(place) > 1:
-            place = np.unique(place)
+            place = np.sort(place)
+            place = place[np.concatenate([[True], place[1:] != place[:-1]])]
         right = after[place]
         if len(place) > 1:
             chained = np.concatenate([[False], right[:-1] == place[1:]])
