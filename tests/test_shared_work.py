@@ -1,13 +1,32 @@
 """Work that a run does once, and rows that it holds only once (all names and numbers are made up)."""
 
+import datetime as dt
+
+from pyspark.sql import functions as F
+
 from wrenchbay.operators.conform import kept_rows
+from wrenchbay.plans import privacy
 from wrenchbay.schema import TABLES
+from wrenchbay.sources.tableset import TableSet
+
+DAY = dt.date
 
 
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _counted(df, column):
+    """The same rows, and how many of them were read so far."""
+    seen = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(value):
+        seen.add(1)
+        return value
+
+    return df.withColumn(column, F.udf(count, "string").asNondeterministic()(column)), seen
+
+
 def test_conformed_rows_are_held_once_while_versions_are_compared(spark):
     raw = spark.createDataFrame(
         [("C-1", "Ana", None), ("c-1 ", "Ana", None), ("C-2", "Bo", None), ("C-2", "Bo", "(555) 1000002"), ("C-3", "Cy", "1")],
@@ -16,3 +35,19 @@ def test_conformed_rows_are_held_once_while_versions_are_compared(spark):
     plan = _plan(kept)
     assert sorted(tuple(r) for r in kept.collect()) == [("C-1", "Ana", None), ("C-3", "Cy", "1")]
     assert "HashAggregate" not in plan and "Window" not in plan and plan.count("Sort [") == 1
+
+
+def test_customers_and_visits_are_read_once_to_anonymise(spark, tmp_path):
+    people = spark.createDataFrame([("C-1", "Ana", "1"), ("C-2", "Bo", "2")], TABLES["customers"].output_schema)
+    visits = spark.createDataFrame(
+        [("A1", "C-1", DAY(2020, 1, 1), "9:00 AM"), ("A2", "C-2", DAY(2023, 1, 1), "9:00 AM")], TABLES["appointments"].output_schema)
+    bills = spark.createDataFrame([], TABLES["bills"].output_schema)
+    log = spark.createDataFrame(
+        [(1, "customer", "C-1", "update", "telephone_number", "3", dt.datetime(2020, 1, 2))],
+        "change_id long, target_table string, row_key string, op string, field string, new_value string, changed_at timestamp")
+    people, people_read = _counted(people, "customer_name")
+    visits, visits_read = _counted(visits, "customer_id")
+    done = privacy.anonymise_customers(
+        TableSet(spark, str(tmp_path)), {"customers": people, "appointments": visits, "bills": bills}, log)
+    assert sorted(tuple(r) for r in done.collect()) == [("C-1", "removed", None, 1), ("C-2", "Bo", "2", 0)]
+    assert (people_read.value, visits_read.value) == (2, 2)

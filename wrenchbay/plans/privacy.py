@@ -38,15 +38,16 @@ def anonymise_customers(
     Both tables switch at once, and no file written here holds a removed value.
     Where `store` held these tables before, `store.unused_folders` names the older
     files, which keep the values until they are deleted.  Returns the customers,
-    each with the number of its logged changes that lost their value.
+    each with the number of its logged changes that lost their value.  The inactive
+    ids and the new customers are made once and kept while the tables are written.
     """
-    inactive = inactive_customers(tables, cutoff)
+    inactive = inactive_customers(tables, cutoff).persist()
     gone = F.col("_inactive").isNotNull()
     people = tables["customers"]
     customers = people.join(inactive, "customer_id", "left").select(
         "customer_id",
         F.when(gone, F.lit(REMOVED_NAME)).otherwise(F.col("customer_name")).alias("customer_name"),
-        F.when(~gone, F.col("telephone_number")).alias("telephone_number"))
+        F.when(~gone, F.col("telephone_number")).alias("telephone_number")).persist()
     # Only changes of customers meet the join; the others pass as they are.
     of_customer = F.coalesce(F.col("target_table") == TARGET_OF["customers"], F.lit(False))
     edits = change_log.filter(of_customer).withColumn("customer_id", clean_key("row_key")).join(inactive, "customer_id", "left")
@@ -56,5 +57,9 @@ def anonymise_customers(
         edits.withColumn("new_value", F.when(~gone, F.col("new_value"))).select(*change_log.columns))
     counted = customers.join(cleared, "customer_id", "left").withColumn(
         "cleared_changes", F.coalesce("cleared_changes", F.lit(0).cast("bigint")))
-    store.replace({"customers": customers, "change_log": clean_log, "anonymised": counted})
+    try:
+        store.replace({"customers": customers, "change_log": clean_log, "anonymised": counted})
+    finally:
+        customers.unpersist()
+        inactive.unpersist()
     return store["anonymised"]
