@@ -1,15 +1,17 @@
 """Work that a run does once, and rows that it holds only once (all names and numbers are made up)."""
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from wrenchbay.operators.conform import kept_rows
-from wrenchbay.plans import privacy
+from wrenchbay.operators.conform import kept_rows, label_rows
+from wrenchbay.plans import nightly, privacy, reports
 from wrenchbay.schema import TABLES
+from wrenchbay.sources.store import current_version
 from wrenchbay.sources.tableset import TableSet
 
-DAY = dt.date
+D, DAY = Decimal, dt.date
 
 
 def _plan(df):
@@ -37,6 +39,13 @@ def test_conformed_rows_are_held_once_while_versions_are_compared(spark):
     assert "HashAggregate" not in plan and "Window" not in plan and plan.count("Sort [") == 1
 
 
+def test_rows_are_shuffled_as_they_came_when_labelled(spark):
+    raw = spark.createDataFrame([("B1", "C-1", "2021/01/25", "Cash", D("14.12"))], TABLES["bills"].raw_schema)
+    before, after = _plan(label_rows(raw, TABLES["bills"])).split("Exchange ")
+    assert "named_struct" in before or "struct(" in before
+    assert "struct(" not in after and "RLIKE" not in after
+
+
 def test_customers_and_visits_are_read_once_to_anonymise(spark, tmp_path):
     people = spark.createDataFrame([("C-1", "Ana", "1"), ("C-2", "Bo", "2")], TABLES["customers"].output_schema)
     visits = spark.createDataFrame(
@@ -51,3 +60,35 @@ def test_customers_and_visits_are_read_once_to_anonymise(spark, tmp_path):
         TableSet(spark, str(tmp_path)), {"customers": people, "appointments": visits, "bills": bills}, log)
     assert sorted(tuple(r) for r in done.collect()) == [("C-1", "removed", None, 1), ("C-2", "Bo", "2", 0)]
     assert (people_read.value, visits_read.value) == (2, 2)
+
+
+def _shop(spark):
+    rows = {
+        "customers": [("C-1", "Ana", "1")],
+        "vehicles": [("V1", "C-1", "Ford", "Ka", "2001"), ("V2", "C-1", "Ford", "Ka", "2002"), ("V3", "C-1", "Fiat", "500", None)],
+        "appointments": [("A1", "C-1", DAY(2021, 8, 2), "9:00 AM")],
+        "services": [("S1", DAY(2021, 1, 1), DAY(2021, 1, 3), "Complete")],
+        "bills": [("B1", "C-1", DAY(2021, 1, 3), "cash", D("70.00")), ("B2", "C-1", DAY(2021, 1, 4), "cash", D("90.00"))],
+        "vehicle_receives": [("V1", "S1")],
+        "mechanics": [("M1", "C-1", "Max", "2")],
+        "parts": [("P1", "Brakes", "2", D("10.00")), ("P2", "Brakes", "2", D("10.00")), ("P3", "Oil", None, None)],
+        "mechanic_uses": [("M1", "P1"), ("M1", "P2"), ("M1", "P3")],
+        "mechanic_performs": [("M1", "S1")],
+    }
+    return {name: spark.createDataFrame(own, TABLES[name].output_schema) for name, own in rows.items()}
+
+
+def test_reports_share_their_joins_and_write_equal_rows_in_full(spark, tmp_path):
+    tables = _shop(spark)
+    tables["mechanic_uses"], uses_read = _counted(tables["mechanic_uses"], "mechanic_id")
+    counts = {r.report_name: r.row_count for r in nightly.run_shop_reports(spark, tables, str(tmp_path)).collect()}
+    assert uses_read.value == 3
+    assert counts["parts_usage_detail"] == counts["service_margin"] == 3 * 3 * 2
+    written = spark.read.parquet(current_version(spark, f"{tmp_path}/reports/parts_usage_detail"))
+    expected = [("Max", c, q, make, "Ana", D(bill)) for bill in ("90.00", "70.00")
+                for c, q, times in (("Brakes", "2", 2), ("Oil", None, 1))
+                for make, cars in (("Fiat", 1), ("Ford", 2)) for _ in range(times * cars)]
+    assert [tuple(r) for r in written.coalesce(1).collect()] == expected
+    margins = [tuple(r) for r in reports.service_margin(_shop(spark)).collect()]
+    assert margins == [(D("10.00"), D("90.00"), D("80.00"))] * 6 + [(D("10.00"), D("70.00"), D("60.00"))] * 6 + [
+        (None, D("90.00"), None)] * 3 + [(None, D("70.00"), None)] * 3

@@ -17,6 +17,10 @@ Scale notes, shared by all reports:
   a join into a broadcast once the real size of a side is known to be small.
   Where a hot key (the walk-in account, busy mechanics) meets a lookup side,
   adaptive execution splits the hot key's rows over tasks.
+* Joins that several reports start from are in `SHARED_JOINS`; a run of all
+  reports makes each of them once.
+* Where a report repeats equal rows, they are sorted as one row with a count
+  and written out in full afterwards.
 * Reports that list rows end in a global sort; ties are broken by the other
   output columns so that reruns give the same order.
 """
@@ -52,6 +56,47 @@ def _mechanic_customers(t: Tables) -> DataFrame:
     return mech.join(cust, "customer_id")
 
 
+def _join_part_uses(t: Tables) -> DataFrame:
+    """Each part use with its mechanic and what the part is."""
+    parts = t["parts"].select("part_id", "part_category", "part_quantity", "purchase_price")
+    return t["mechanic_uses"].join(parts, "part_id").drop("part_id")
+
+
+def _join_job_mechanics(t: Tables) -> DataFrame:
+    """Each repair job once per mechanic who worked it."""
+    return t["mechanic_performs"].join(t["services"], "service_id").drop("service_id")
+
+
+def _join_vehicle_jobs(t: Tables) -> DataFrame:
+    """One row per vehicle link of a complete job, with its make and days."""
+    jobs = t["services"].filter(equals_ignore_case("service_status", COMPLETE))
+    return (
+        t["vehicle_receives"]
+        .join(jobs.select("service_id", whole_days("finish_date", "start_date").alias("days")), "service_id")
+        .join(t["vehicles"].select("vin", "make"), "vin")
+        .select(F.lower("make").alias("make"), "days")
+    )
+
+
+def _join_owner_bills(t: Tables) -> DataFrame:
+    """Each mechanic with every bill of the customer tied to it."""
+    return _mechanic_customers(t).join(t["bills"].select("customer_id", "total_bill"), "customer_id")
+
+
+# Joins that more than one report starts from.
+SHARED_JOINS = {
+    "part_uses": _join_part_uses,
+    "job_mechanics": _join_job_mechanics,
+    "vehicle_jobs": _join_vehicle_jobs,
+    "owner_bills": _join_owner_bills,
+}
+
+
+def _shared(t: Tables, name: str) -> DataFrame:
+    """A shared join: the one kept among the tables, else made here."""
+    return t[name] if name in t else SHARED_JOINS[name](t)
+
+
 def mechanic_parts_spend(t: Tables) -> DataFrame:
     """Quantity and price of parts drawn, per mechanic name and part category.
 
@@ -59,17 +104,10 @@ def mechanic_parts_spend(t: Tables) -> DataFrame:
     mechanic names are attached, so the skewed mechanic key is combined
     map-side and the name join sees one row per mechanic and category.
     """
-    parts = t["parts"].select(
-        "part_id",
-        F.lower("part_category").alias("part_category"),
-        parse_number("part_quantity").alias("qty"),
-        "purchase_price",
-    )
     per_mechanic = (
-        t["mechanic_uses"]
-        .join(parts, "part_id")
-        .groupBy("mechanic_id", "part_category")
-        .agg(F.sum("qty").alias("qty"), F.sum("purchase_price").alias("cost"))
+        _shared(t, "part_uses")
+        .groupBy("mechanic_id", F.lower("part_category").alias("part_category"))
+        .agg(F.sum(parse_number("part_quantity")).alias("qty"), F.sum("purchase_price").alias("cost"))
     )
     mech = t["mechanics"].select("mechanic_id", "mechanic_name")
     return (
@@ -117,8 +155,7 @@ def category_usage(t: Tables) -> DataFrame:
 
 
 def _jobs_with_mechanic_customer(t: Tables, status: str) -> DataFrame:
-    jobs = t["services"].filter(equals_ignore_case("service_status", status))
-    links = t["mechanic_performs"].join(jobs, "service_id")
+    links = _shared(t, "job_mechanics").filter(equals_ignore_case("service_status", status))
     # A few mechanics work most jobs: their rows are spread over tasks.
     return links.join(_mechanic_customers(t), "mechanic_id")
 
@@ -132,54 +169,44 @@ def open_services(t: Tables, status: str = OPEN) -> DataFrame:
     )
 
 
-def _complete_vehicle_jobs(t: Tables) -> DataFrame:
-    """One row per vehicle link of a complete job, with its make and days."""
-    jobs = t["services"].filter(equals_ignore_case("service_status", COMPLETE))
-    return (
-        t["vehicle_receives"]
-        .join(jobs, "service_id")
-        .join(t["vehicles"].select("vin", "make"), "vin")
-        .select(F.lower("make").alias("make"), whole_days("finish_date", "start_date").alias("days"))
-    )
-
-
 def avg_turnaround(t: Tables) -> DataFrame:
     """Mean days from start to finish over complete jobs, per vehicle link."""
-    return _complete_vehicle_jobs(t).agg(F.avg("days").alias("avg_days"))
+    return _shared(t, "vehicle_jobs").agg(F.avg("days").alias("avg_days"))
 
 
 def turnaround_by_make(t: Tables) -> DataFrame:
     """Mean days to complete a job, per vehicle make."""
     return (
-        _complete_vehicle_jobs(t)
+        _shared(t, "vehicle_jobs")
         .groupBy("make")
         .agg(F.avg("days").alias("avg_days"))
         .orderBy(F.desc_nulls_last("avg_days"), "make")
     )
 
 
-def _usage_combinations(t: Tables) -> DataFrame:
+def _usage_combinations(t: Tables, of_part: list[str], of_vehicle: list[str]) -> DataFrame:
     """Every (part use, vehicle, bill) of the customer tied to the mechanic.
 
     Vehicles and bills are not matched to each other; the fan-out is the
-    report's meaning.  The per-mechanic (vehicle x bill) list is built from
-    the small mechanic table first, then joined to the uses once.
+    report's meaning.  Uses and vehicles that are equal in the named columns
+    are one row, and `copies` tells how many combinations a row stands for.
     """
-    owners = _mechanic_customers(t)
-    vehicles = t["vehicles"].select("customer_id", "make")
-    bills = t["bills"].select("customer_id", "total_bill")
-    combos = owners.join(vehicles, "customer_id").join(bills, "customer_id")
-    uses = t["mechanic_uses"].join(
-        t["parts"].select("part_id", "part_category", "part_quantity", "purchase_price"), "part_id"
-    )
-    return uses.join(combos, "mechanic_id")
+    vehicles = t["vehicles"].groupBy("customer_id", *of_vehicle).agg(F.count(F.lit(1)).alias("vehicles"))
+    uses = _shared(t, "part_uses").groupBy("mechanic_id", *of_part).agg(F.count(F.lit(1)).alias("uses"))
+    combos = _shared(t, "owner_bills").join(vehicles, "customer_id")
+    return uses.join(combos, "mechanic_id").withColumn("copies", (F.col("uses") * F.col("vehicles")).cast("int"))
+
+
+def _all_copies(rows: DataFrame) -> DataFrame:
+    """Each row `copies` times, in the same order."""
+    return rows.withColumn("copies", F.explode(F.expr("array_repeat(true, copies)"))).drop("copies")
 
 
 def parts_usage_detail(t: Tables) -> DataFrame:
     """Each part use with its mechanic and the mechanic's customer's vehicles and bills."""
-    return (
-        _usage_combinations(t)
-        .select("mechanic_name", "part_category", "part_quantity", "make", "customer_name", "total_bill")
+    return _all_copies(
+        _usage_combinations(t, ["part_category", "part_quantity"], ["make"])
+        .select("mechanic_name", "part_category", "part_quantity", "make", "customer_name", "total_bill", "copies")
         .orderBy(
             F.desc("total_bill"), "mechanic_name", "part_category", "part_quantity", "make", "customer_name"
         )
@@ -188,13 +215,10 @@ def parts_usage_detail(t: Tables) -> DataFrame:
 
 def service_margin(t: Tables) -> DataFrame:
     """Bill total minus part price over the parts_usage_detail combinations."""
-    return (
-        _usage_combinations(t)
-        .select(
-            "purchase_price",
-            "total_bill",
-            (F.col("total_bill") - F.col("purchase_price")).cast("decimal(8,2)").alias("margin"),
-        )
+    margin = (F.col("total_bill") - F.col("purchase_price")).cast("decimal(8,2)")
+    return _all_copies(
+        _usage_combinations(t, ["purchase_price"], [])
+        .select("purchase_price", "total_bill", margin.alias("margin"), "copies")
         .orderBy(F.desc_nulls_last("margin"), F.desc("total_bill"), "purchase_price")
     )
 
