@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from wrenchbay.operators import mutations
 from wrenchbay.operators.conform import kept_rows, label_rows
 from wrenchbay.plans import nightly, privacy, reports
 from wrenchbay.schema import TABLES
@@ -92,3 +93,24 @@ def test_reports_share_their_joins_and_write_equal_rows_in_full(spark, tmp_path)
     margins = [tuple(r) for r in reports.service_margin(_shop(spark)).collect()]
     assert margins == [(D("10.00"), D("90.00"), D("80.00"))] * 6 + [(D("10.00"), D("70.00"), D("60.00"))] * 6 + [
         (None, D("90.00"), None)] * 3 + [(None, D("70.00"), None)] * 3
+
+
+def test_a_batch_is_read_once_to_find_all_its_problems(spark):
+    shop = _shop(spark)
+    odd = [("A1", "C-1", "2021-08-02", "9:00 AM"), ("A2", "C-9", "2021-08-02", "9:00 AM"), (None, None, "2021-08-02", "9:00 AM"),
+           ("A3", None, "2021-08-02", "9:00 AM"), ("A3", None, "2021-08-02", "9:00 AM")]
+    batch, read = _counted(spark.createDataFrame(odd, TABLES["appointments"].raw_schema), "customer_id")
+    refused = mutations.insert_batch(shop["appointments"], batch, "appointments", shop)
+    assert refused.reason == "batch rejected: quarantined rows, keys already stored, unknown customer_id"
+    assert read.value == len(odd)
+
+
+def test_batches_without_problems_or_rows_go_in(spark):
+    shop, schema = _shop(spark), TABLES["appointments"].raw_schema
+    twice = spark.createDataFrame([("A3", None, "2021-08-02", "9:00 AM"), ("a3 ", None, "2021/08/02", "9:00 AM")], schema)
+    done = mutations.insert_batch(shop["appointments"], twice, "appointments", shop)
+    assert done.applied and [tuple(r) for r in done.added.collect()] == [("A3", None, DAY(2021, 8, 2), "9:00 AM")]
+    none = mutations.insert_batch(shop["appointments"], twice.limit(0), "appointments", shop)
+    assert none.applied and none.added.count() == 0
+    links = spark.createDataFrame([(None, "S1"), ("M1", "S1"), ("M1", "S1")], TABLES["mechanic_performs"].raw_schema)
+    assert mutations.insert_batch(shop["mechanic_performs"], links, "mechanic_performs", shop).added.count() == 3
