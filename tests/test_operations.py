@@ -46,10 +46,15 @@ def test_new_jobs_take_the_default_status(spark, data_dir, tmp_path):
             assert (got[r.service_id].finish_date, got[r.service_id].service_status) == (None, "incomeplete")
 
 
-def test_batches_for_all_tables(spark, data_dir, tmp_path):
+def test_batches_for_all_tables(spark, data_dir, tmp_path, monkeypatch):
     root = f"{data_dir}/sf0.001"
-    got = {r.table_name: r for r in jobs.insert_shop_batch(spark, root, out=str(tmp_path)).collect()}
+    frame, counted = type(spark.range(0)), []
+    with monkeypatch.context() as patched:
+        count = frame.count
+        patched.setattr(frame, "count", lambda self: counted.append(self) or count(self))
+        got = {r.table_name: r for r in jobs.insert_shop_batch(spark, root, out=str(tmp_path)).collect()}
     assert len(got) == 11
+    assert len(counted) == 11  # each table is read back once, when all its batches are in
     for name, r in got.items():
         rows = getattr(jobs, f"conform_{name}")(spark, root)
         assert r.rows_before + r.appended + r.rejected == rows.count()

insert_shop_batch: count stored and new rows of a table in one pass

Symptom: Inserting new rows into the eleven tables read the stored tables more often than needed.
Evidence: On tables ten times sf0.1 it read 68.1 million rows and 3,074 MB in 434 stages. Each table was read back to count it before any insert, and its new rows were gone through twice more to count the batches.
Fix: One grouped count of the rows that are kept for the run gives all three numbers. The table is still read back once, after its inserts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4825 -> 4476 s, shuffle 9.43 -> 9.33 GB, spill 0.00 -> 0.00 GB, read 37.39 -> 24.71 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 12711 -> 13050 s, shuffle 52.81 -> 52.59 GB, spill 0.00 -> 0.00 GB, read 214.26 -> 138.62 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 4522 -> 4591 s, shuffle 9.23 -> 9.14 GB, spill 0.00 -> 0.00 GB, read 36.25 -> 24.06 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -355,10 +355,11 @@ def insert_shop_batch(spark, root, ending: str = "7", out: str | None = None):
                 "_known", F.col("_known") & (F.col(ref.column).isNull() | F.col("_found").isNotNull())).drop("_found")
         marked = marked.select(*spec.column_names, "_new", "_known").persist()
         tables.replace({name: marked.filter(~F.col("_new")).select(*spec.column_names)})
-        before, rejected = tables[name].count(), 0
+        sizes = {(r["_new"], r["_known"]): r["count"] for r in marked.groupBy("_new", "_known").count().collect()}
+        before, rejected = sum(size for (new, _), size in sizes.items() if not new), 0
         for known in (True, False):
             batch = marked.filter(F.col("_new") & (F.col("_known") == known)).select(*reversed(spec.column_names))
-            size = batch.count()
+            size = sizes.get((True, known), 0)
             if not size:
                 continue
             outcome = mutations.insert_batch(tables[name], batch, name, stored)
