@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from wrenchbay.operators import mutations
@@ -95,6 +96,20 @@ def test_reports_share_their_joins_and_write_equal_rows_in_full(spark, tmp_path)
         (None, D("90.00"), None)] * 3 + [(None, D("70.00"), None)] * 3
 
 
+@pytest.mark.parametrize("empty", [False, True])
+def test_reports_are_counted_while_they_are_written(spark, tmp_path, monkeypatch, empty):
+    tables = {name: df.limit(0) if empty else df for name, df in _shop(spark).items()}
+    reader, read = type(spark.read), []
+    with monkeypatch.context() as patched:
+        parquet = reader.parquet
+        patched.setattr(reader, "parquet", lambda self, *paths, **options: read.append(paths) or parquet(self, *paths, **options))
+        counts = {r.report_name: r.row_count for r in nightly.run_shop_reports(spark, tables, str(tmp_path)).collect()}
+    assert read == []
+    assert counts == {
+        name: spark.read.parquet(current_version(spark, f"{tmp_path}/reports/{name}")).count() for name in reports.REPORTS}
+    assert counts["avg_turnaround"] == 1 and counts["open_services"] == 0
+
+
 def test_a_batch_is_read_once_to_find_all_its_problems(spark):
     shop = _shop(spark)
     odd = [("A1", "C-1", "2021-08-02", "9:00 AM"), ("A2", "C-9", "2021-08-02", "9:00 AM"), (None, None, "2021-08-02", "9:00 AM"),
