insert_shop_batch: compare the keys of a batch apart from its other checks

Symptom: Checking a batch in one pass made a task hold the stored keys beside whole rows of the batch.
Evidence: On sf0.01 one task took up to 52 MB of execution memory, 35 MB before the checks were joined.
Fix: Repeated keys are looked for with the keys alone; dropped rows and unknown parents still take one pass.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4825 -> 4476 s, shuffle 9.43 -> 9.33 GB, spill 0.00 -> 0.00 GB, read 37.39 -> 24.71 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 12711 -> 13050 s, shuffle 52.81 -> 52.59 GB, spill 0.00 -> 0.00 GB, read 214.26 -> 138.62 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 4522 -> 4591 s, shuffle 9.23 -> 9.14 GB, spill 0.00 -> 0.00 GB, read 36.25 -> 24.06 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -292,11 +292,12 @@ def insert_batch(stored: DataFrame, batch_raw: DataFrame, table: str, parents: T
     spec = TABLES[table]
     batch = apply_defaults(batch_raw, table)
     labelled = label_rows(batch, spec)
-    # One pass over the batch finds every kind of problem; conformed tables have one row per key.
+    # One pass finds dropped rows and unknown parents. Keys are compared apart from it, as tasks would else hold
+    # the stored keys beside whole rows.
     checked, problems = labelled, {"quarantined rows": ~F.col(STATUS).isin(KEPT, COLLAPSED)}
     if spec.key:  # link tables have none; their rows may repeat
-        checked = checked.join(stored.select(spec.key, F.lit(True).alias("_stored")), spec.key, "left")
-        problems["keys already stored"] = F.col("_stored")
+        repeated = labelled.select(spec.key).join(stored.select(spec.key), spec.key, "left_semi").limit(1).count()
+        problems["keys already stored"] = F.lit(repeated > 0)
     for ref in spec.references:
         if parents is not None and ref.parent in parents:
             found = f"_found_{ref.column}"
